@@ -1,0 +1,79 @@
+"""The training side of every series: the split, smoothing, differences and stationarity tests."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillcast.operators import series, stationarity
+from tillcast.operators.series import ITEM
+from tillcast.plans.stages import Stages
+from tillcast.timeline import DEFAULT_TIMELINE, MONTHS_PER_YEAR, Timeline
+
+
+def train_test_split(
+    spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
+) -> DataFrame:
+    """Every month of every series, marked as a training month or as held out."""
+    marked = series.with_split(Stages(spark, data_dir, timeline).history(), timeline.train_end)
+    return marked.select("item_id", "month_start", "y", "split", "horizon")
+
+
+def split_lengths(
+    spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
+) -> DataFrame:
+    """The whole, training and test length of every series, to check before fitting."""
+    return series.lengths(Stages(spark, data_dir, timeline).series(), ITEM, timeline.horizon)
+
+
+def moving_average(
+    spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
+) -> DataFrame:
+    """Centred averages over three and twelve months of every training series."""
+    averages = {f"ma{order}": series.centred_average(ITEM, order) for order in (3, MONTHS_PER_YEAR)}
+    return _training_months(Stages(spark, data_dir, timeline)).withColumns(averages)
+
+
+def series_differences(
+    spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
+) -> DataFrame:
+    """First, second, seasonal and seasonal-then-first differences of every training series."""
+    first = {
+        "diff1": series.difference("y", ITEM),
+        "diff12": series.difference("y", ITEM, MONTHS_PER_YEAR),
+    }
+    second = {"diff2": series.difference("diff1", ITEM), "diff12_1": series.difference("diff12", ITEM)}
+    months = _training_months(Stages(spark, data_dir, timeline))
+    differenced = months.withColumns(first).withColumns(second)
+    return differenced.select(*months.columns, "diff1", "diff2", "diff12", "diff12_1")
+
+
+def seasonal_diff_order(
+    spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
+) -> DataFrame:
+    """The seasonal strength of every training series, and whether it needs a seasonal difference."""
+    measured = stationarity.with_seasonal_order(Stages(spark, data_dir, timeline).training())
+    return measured.select("item_id", "n", "strength", "seasonal_d")
+
+
+def kpss_diff_order(
+    spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
+) -> DataFrame:
+    """How many ordinary differences every training series needs, by repeated KPSS tests."""
+    tested = stationarity.with_differencing(_testable(Stages(spark, data_dir, timeline)))
+    return tested.select("item_id", "n", "seasonal_d", "kpss", "d")
+
+
+def series_autocorrelation(
+    spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
+) -> DataFrame:
+    """Autocorrelations and partial autocorrelations, to judge seasonality and ARIMA orders."""
+    return stationarity.correlogram(_testable(Stages(spark, data_dir, timeline)), ITEM)
+
+
+def _training_months(stages: Stages) -> DataFrame:
+    return series.unpack(stages.training()).select("item_id", "month_start", "y")
+
+
+def _testable(stages: Stages) -> DataFrame:
+    return stages.training().where(F.col("n") >= stationarity.MIN_MONTHS)
