@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -86,6 +87,28 @@ def by_key(result: DataFrame, *keys: str) -> dict:
     return keyed
 
 
+def months_of(values: Sequence) -> list[date]:
+    """The months of a series that ends in the last month."""
+    return [add_months(DEFAULT_TIMELINE.last_month, step) for step in range(1 - len(values), 1)]
+
+
+def fits_with_paths(result: DataFrame, first_month: date = date(2021, 10, 1)) -> dict:
+    """Per item, the first of its three forecast rows and every column across the three."""
+    rows, fits = by_key(result, "item_id", "horizon"), {}
+    for item in {item for item, _ in rows}:
+        months = [rows[item, horizon] for horizon in (1, 2, 3)]
+        paths = {name: [month[name] for month in months] for name in months[0].asDict()}
+        assert paths["month_start"] == [add_months(first_month, step) for step in range(3)]
+        fits[item] = months[0].asDict(), paths
+    assert len(rows) == 3 * len(fits)
+    return fits
+
+
+def close(expected):
+    """Equal up to rounding, for use with ``==``."""
+    return pytest.approx(expected, rel=1e-7, abs=1e-6)
+
+
 def assert_same_rows(actual, expected) -> None:
     """Equal as multisets of rows, with doubles equal up to rounding."""
     got, wanted = (sorted(rows_of(rows), key=_order) for rows in (actual, expected))
@@ -109,7 +132,7 @@ def physical_plan(frame: DataFrame) -> str:
 
 
 def _order(row: tuple) -> tuple[str, list[float]]:
-    exact = [value for value in row if not isinstance(value, float | list) and value is not None]
+    exact = [... if isinstance(value, float | list) else value for value in row]
     return repr(exact), [value for value in row if isinstance(value, float)]
 
 

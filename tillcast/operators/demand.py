@@ -33,21 +33,28 @@ def with_store_name(frame: DataFrame, stores: DataFrame) -> DataFrame:
     return lookup(frame, stores.select("store_id", "store_name"), "store_id", "left")
 
 
+def monthly_totals(
+    clean: DataFrame, measures: Sequence[Column] = (), by: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Sum the units of each item id per calendar month. Months without sales are absent.
+
+    ``measures`` are further aggregates and ``by`` further grouping columns.
+    """
+    months = clean.groupBy("item_id", month_of("sale_date").alias("month_start"), *by)
+    return months.agg(F.sum("item_count").alias("units"), *measures)
+
+
 def monthly_units(
     clean: DataFrame,
     items: DataFrame,
     measures: Sequence[Column] = (),
     by: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Sum the units of each menu item per calendar month. Months without sales are absent.
+    """The :func:`monthly_totals` of menu items, with their store.
 
-    ``measures`` are further aggregates and ``by`` further grouping columns. The sum comes before
-    the join, so that even the best seller reaches it as one row per month.
+    The sum comes before the join, so that even the best seller reaches it as one row per month.
     """
-    totals = clean.groupBy("item_id", month_of("sale_date").alias("month_start"), *by).agg(
-        F.sum("item_count").alias("units"), *measures
-    )
-    return totals.join(items.select("item_id", "store_id"), "item_id")
+    return monthly_totals(clean, measures, by).join(items.select("item_id", "store_id"), "item_id")
 
 
 def to_demand_table(monthly: DataFrame, narrow: bool = True) -> DataFrame:

@@ -60,11 +60,9 @@ def reconcile(forecasts: DataFrame) -> DataFrame:
     excess = F.element_at(excesses, F.col("horizon"))
 
     move = F.struct("horizon", (gap - excess) / (1 + n_items))
-    moves = stores.groupBy("store_id", "n_items").agg(
-        F.map_from_entries(F.collect_list(move)).alias("moves")
-    )
+    moves = stores.groupBy("store_id").agg(F.map_from_entries(F.collect_list(move)).alias("moves"))
     item_move = F.col("moves")[F.col("horizon")]
-    shift = F.when(_is("item"), item_move).when(_is("store"), n_items * item_move).otherwise(excess)
+    shift = F.when(_is("item"), item_move).when(_is("store"), -item_move - excess).otherwise(excess)
     return lookup(forecasts, moves, "store_id", "left").select(
         *NODE, "month_start", yhat.alias("base_yhat"), (yhat + shift).alias("yhat")
     )

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillcast.session import local_frame
 
-# A key counts as hot from this share of the rows, so there are at most 1 / share of them.
-HOT_KEY_SHARE = 0.001
+# Hot keys are cut into pieces this many times smaller than a shuffle partition's fair share.
+PIECES_PER_PARTITION = 16
 
 # About 7,000 series of five years' sales: a few minutes of the costliest model search.
 INPUT_BYTES_PER_FITTING_TASK = 16 * 2**20
@@ -16,21 +21,24 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     """Join ``facts``, in which any key may be hot, to a ``dimension`` with one row per key.
 
     ``how`` is ``inner`` or ``left``. A dimension within the session's broadcast threshold is
-    broadcast. Beyond it, the rows of hot keys are salted over all shuffle partitions, and only the
-    dimension rows of those keys are replicated.
+    broadcast. Beyond it, each hot key is salted in proportion to its share of the rows, and only
+    the dimension rows of those keys are replicated.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A lookup is an inner or a left join, not {how!r}")
     if _fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), key, how)
 
-    (frequent,) = facts.select(key).dropna().freqItems([key], HOT_KEY_SHARE).first()
-    is_hot = F.col(key).isNull() | F.col(key).isin(frequent)
-    salts = F.when(is_hot, _shuffle_partitions(facts.sparkSession)).otherwise(1)
+    hot_keys = F.broadcast(_hot_keys(facts, key))
+    is_hot, salts = F.col(key).eqNullSafe(F.col("_hot_key")), F.coalesce("_salts", F.lit(1))
     # The partition number spreads identical rows too, and is the same when a task is retried.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
-    replicated = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return facts.withColumn("_salt", salt).join(replicated, [key, "_salt"], how).drop("_salt")
+    own_salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    salted, replicated = (
+        side.join(hot_keys, is_hot, "left").select(*side.columns, salt.alias("_salt"))
+        for side, salt in ((facts, own_salt), (dimension, every_salt))
+    )
+    return salted.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
 def fitting_tasks(frame: DataFrame) -> int:
@@ -44,6 +52,20 @@ def fitting_tasks(frame: DataFrame) -> int:
     return max(wanted, spark.sparkContext.defaultParallelism)
 
 
+def _hot_keys(facts: DataFrame, key: str) -> DataFrame:
+    """The keys that are larger than one piece, null included, with the number of pieces they fill.
+
+    There are fewer of them than there are pieces, however large the data.
+    """
+    spark = facts.sparkSession
+    pieces = PIECES_PER_PARTITION * _shuffle_partitions(spark)
+    counts = facts.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+    largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).limit(pieces).collect()
+    sizes = [(row[key], math.ceil(pieces * row["rows"] / largest[0]["rows"])) for row in largest[1:]]
+    schema = StructType().add("_hot_key", facts.schema[key].dataType).add("_salts", "integer")
+    return local_frame(spark, [size for size in sizes if size[1] > 1], schema)
+
+
 def _shuffle_partitions(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().numShufflePartitions()
 

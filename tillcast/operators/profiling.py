@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillcast.operators.ranking import rank_rows
+from tillcast.session import local_frame
 
 
 def column_profile(frame: DataFrame) -> DataFrame:
@@ -74,8 +75,8 @@ def numeric_summary(frame: DataFrame) -> DataFrame:
         return below + F.max(position - F.floor(position)) * (above - below)
 
     # A placeholder per column keeps its row in the summary of an empty table.
-    placeholders = frame.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(names)).alias("column_name"), F.lit(0).alias("missing")
+    placeholders = local_frame(
+        frame.sparkSession, [(name, 0) for name in names], "column_name string, missing bigint"
     )
     return (
         ranked.join(F.broadcast(extents), "column_name")

@@ -74,9 +74,8 @@ def history_table(
 ) -> DataFrame:
     """The labelled history of every item for charts, beside the same month a year earlier."""
     stages = Stages(spark, data_dir, timeline)
-    named = stages.series().join(stages.items().select("item_id", "item_name"), "item_id")
     return (
-        unpack(demand.with_store_name(named, stages.stores()))
+        unpack(demand.with_store_name(stages.series("item_name"), stages.stores()))
         .select(
             "item_id",
             item_label(),

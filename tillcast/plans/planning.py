@@ -100,10 +100,10 @@ def store_plan_value(
     """Planned units, revenue at current prices and cost, per restaurant and month."""
     stages = Stages(spark, data_dir)
     latest_price = F.max(pricing.dated_price()).alias("dated_price")
-    monthly = demand.monthly_units(stages.clean(), stages.items(), [latest_price])
+    monthly = demand.monthly_totals(stages.clean(), [latest_price])
     series = (
-        pack(monthly, ITEM, timeline.last_month, attributes=["store_id", "dated_price"])
-        .join(stages.items().select("item_id", "unit_cost"), "item_id")
+        pack(monthly, ITEM, timeline.last_month, attributes=["dated_price"])
+        .join(stages.items().select("item_id", "store_id", "unit_cost"), "item_id")
         .withColumn("price", pricing.price_of(F.col("dated_price")))
     )
     plan = planning.plan_rows(planning.refit_chosen(series, ITEM, timeline.horizon))

@@ -5,13 +5,12 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from tillcast.operators import demand, quality
 from tillcast.operators.cleaning import keep_clean, type_sales
 from tillcast.operators.ranking import rank_rows
 from tillcast.plans.stages import Stages
-from tillcast.session import run_together
+from tillcast.session import local_frame, run_together
 from tillcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -65,13 +64,8 @@ def store_clean_sales(stages: Stages, warehouse: Warehouse) -> tuple[DataFrame,
     """
     typed, checks = stages.typed(), Observation()
     clean = warehouse.replace("clean_sales", keep_clean(typed.observe(checks, *quality.row_checks())))
-    found = checks.get
-    checked = warehouse.spark.range(1, numPartitions=1).select(
-        *(
-            F.lit(found[field.name]).cast(field.dataType).alias(field.name)
-            for field in typed.agg(*quality.row_checks()).schema
-        )
-    )
+    schema = typed.agg(*quality.row_checks()).schema
+    checked = local_frame(warehouse.spark, [[checks.get[name] for name in schema.names]], schema)
     return clean, quality.quality_report(typed, stages.items(), stages.stores(), checked)
 
 

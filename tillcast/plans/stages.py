@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.cleaning import keep_clean, type_sales
-from tillcast.operators.demand import monthly_units, to_demand_table
+from tillcast.operators.demand import monthly_totals, monthly_units, to_demand_table
 from tillcast.operators.series import ITEM, hold_out, pack, unpack
 from tillcast.operators.smoothing import tune_on_grid, with_models
 from tillcast.sources.inputs import Inputs
@@ -56,9 +56,13 @@ class Stages:
     def demand_table(self) -> DataFrame:
         return to_demand_table(self.monthly())
 
-    def series(self) -> DataFrame:
-        """Packed series through the timeline's last month."""
-        return item_series(self.monthly(), self.timeline)
+    def series(self, *menu_columns: str) -> DataFrame:
+        """Packed series through the timeline's last month, with ``store_id`` and ``menu_columns``.
+
+        The menu is joined after packing: to one row per item, and on the same partitioning.
+        """
+        sold = pack(monthly_totals(self.clean()), ITEM, self.timeline.last_month)
+        return sold.join(self.items().select("item_id", "store_id", *menu_columns), "item_id")
 
     def history(self) -> DataFrame:
         """The long form of :meth:`series`, with ``is_filled``."""

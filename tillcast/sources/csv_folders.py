@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 # Quotes are doubled, outer spaces are data, and timestamps carry microseconds.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -25,15 +27,23 @@ def write_csv(frame: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, line_ending: str | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    line_ending: str | None = None,
+    header: Sequence[str] | None = None,
 ) -> DataFrame:
     """Read CSV files under ``schema``. A header or a value that does not fit stops the job.
 
+    ``header`` gives the files' own names for the first columns of the schema, if they differ; the
+    result then has only those columns.
+
     An empty field is null and ``""`` is empty text. Quoted fields may hold line breaks, so each
     file is read by one task. Without ``line_ending`` it is detected per file, and line breaks of
     that kind inside fields become LF.
     """
-    reader = spark.read.schema(schema).options(
+    columns = [StructField(name, field.dataType) for name, field in zip(header or schema.names, schema)]
+    reader = spark.read.schema(StructType(columns)).options(
         **_DIALECT,
         multiLine=True,
         enforceSchema=False,
@@ -41,4 +51,4 @@ def read_csv(
         # Spark nulls every field equal to this marker, quoted or not, so it must never occur.
         nullValue=uuid.uuid4().hex,
     )
-    return reader.csv(path, lineSep=line_ending)
+    return reader.csv(path, lineSep=line_ending).toDF(*schema.names[: len(columns)])

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillcast.session import new_work_folder, run_together
+from tillcast.session import local_frame, new_work_folder, run_together
 from tillcast.sources import filesystem
 
 COMPLETION_MARKER = "_SUCCESS"
@@ -72,7 +72,7 @@ class Warehouse:
     def read_batches(self, name: str, schema: str) -> DataFrame:
         """All rows appended to a table, without their batch numbers."""
         if not filesystem.exists(self.spark, self.path(name)):
-            return self.spark.createDataFrame([], schema)
+            return local_frame(self.spark, [], schema)
         return self.read(name, schema).drop("batch")
 
 
