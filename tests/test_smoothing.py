@@ -128,7 +128,7 @@ def test_standard_errors_match_simulated_futures(spark, spec):
         "spec string, alpha double, beta double, gamma double, phi double, "
         "level double, trend double, season array<double>, sigma2 double",
     )
-    result = operators.with_forecast(fit, horizon).first()
+    result = operators.with_standard_errors(operators.with_forecast(fit, horizon)).first()
 
     level, slope, seasons, futures = 100.0, 20 * beta, list(pattern), []
     for t, noise in enumerate(np.random.default_rng(1).normal(0, sigma, (horizon, 200_000))):
@@ -145,7 +145,8 @@ def test_standard_errors_match_simulated_futures(spark, spec):
 
 def test_even_moving_average_weights_its_ends_by_half(spark):
     y = np.random.default_rng(2).poisson(50, 20)
-    fit = operators.smooth_then_choose_ets(packed(spark, {1: y}), ["item_id"], 2, order=4).first()
+    fits = operators.smooth_then_choose_ets(packed(spark, {1: y}), ["item_id"], 2, order=4)
+    fit = operators.with_standard_errors(fits).first()
     assert fit["smoothed"] == close(np.convolve(y, [1, 2, 2, 2, 1], "valid") / 8)
     assert len(fit["yhat_path"]) == len(fit["se_path"]) == 2
 

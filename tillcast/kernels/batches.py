@@ -36,8 +36,6 @@ def apply_kernel(kernel: Callable[..., Fields], schema: str, *columns: Column |
         for rows, width in _groups_by_length(lengths):
             arguments = [_to_numpy(column.take(rows)) for column in others]
             with np.errstate(all="ignore"):
-                # Rows are long enough to loop over directly, without copying them to buffers.
-                np.setbufsize(128)
                 fields = kernel(_to_numpy(series.take(rows), width), lengths[rows], *arguments)
             source[rows] = sum(map(len, results)) + np.arange(len(rows))
             results.append(pa.StructArray.from_arrays([_to_arrow(fields[n]) for n in names], names))

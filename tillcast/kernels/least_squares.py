@@ -13,10 +13,11 @@ import numpy as np
 Residuals = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # A search ends when a step promises less than this share of the sum of squares.
-TOLERANCE = 1e-8
+TOLERANCE = 1e-7
 MAX_STEPS = 100
 
 _LONGEST_STEP = 0.5
+_SLOW_PROGRESS = 0.003
 _PROBE = 1e-7
 _BLOCK = 1024
 _LANES = 8
@@ -100,7 +101,7 @@ def minimise(
 
         moved = active[better]
         slope, bend = _linearise(residuals, trial[better], moved, errors[better], free[moved])
-        slow = gain[better] < 0.01 * cost[moved]
+        slow = gain[better] < _SLOW_PROGRESS * cost[moved]
         bend[slow] = _bfgs(curvature[moved[slow]], step[better][slow], (slope - gradient[moved])[slow])
         points[moved], cost[moved] = trial[better], trial_cost[better]
         gradient[moved], curvature[moved] = slope, bend

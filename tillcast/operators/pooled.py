@@ -6,16 +6,18 @@ scaled by how those recent months compare with the same stretch then. It learns
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import indices, mean, total
-from tillcast.functions.reuse import let, once
+from tillcast.operators.series import in_time_order, unpack
 from tillcast.timeline import MONTHS_PER_YEAR
 
-# How many recent months each pair of inputs looks at.
+# How many recent months each pair of inputs looks at, and over how many earlier years.
 WINDOWS = (1, 6, 12)
+YEARS = (1, 2, 3, 4)
 N_INPUTS = 2 * len(WINDOWS)
 
 # An earlier year counts once the series had this many months by the same point of that year.
@@ -23,63 +25,65 @@ _MIN_MONTHS_THEN = 3
 _MAX_GROWTH = 3.0
 
 
-def learn_blend(series: DataFrame, horizon: int, origins: int = MONTHS_PER_YEAR) -> list[float]:
-    """The blend that best forecasts the last ``origins`` months of all series, at every horizon.
+def forecast_inputs(series: DataFrame, keys: Sequence[str], horizon: int, origins: int = 12) -> DataFrame:
+    """One row per series, ``horizon`` and origin month, with the ``inputs`` known at that origin.
 
-    Examples are weighted by the inverse of their size, so that best sellers count in proportion to
-    their units and not to their square. Spark sums the normal equations in one pass.
+    The origins are the series' last month, where ``target`` is null, and the ``origins`` latest ones
+    whose target lies within the series.
     """
-    target, inputs = F.col("target"), F.col("inputs")
-    examples = (
-        series.withColumn("step", F.explode(indices(horizon)))
-        .withColumn("age", F.explode(indices(origins)))
-        .withColumn("known", F.col("n") - 1 - F.col("age") - F.col("step"))
-        .where(F.col("known") >= 1)
-        .select(
-            F.col("ys")[F.col("known") + F.col("step")].alias("target"),
-            once(_inputs(F.col("known"), F.col("step"))).alias("inputs"),
-        )
-        .withColumn("weight", 1 / (1 + F.array_max(inputs)))
-    )
-    columns = [*(inputs[index] for index in range(N_INPUTS)), target]
-    sums = [F.sum(F.col("weight") * left * right) for left in columns[:-1] for right in columns]
-    equations = np.nan_to_num(np.array(examples.agg(*sums).first(), dtype=float)).reshape(N_INPUTS, -1)
-    # A light pull towards equal shares keeps the blend defined when there are few examples.
-    gram, moments = equations[:, :-1] + np.eye(N_INPUTS), equations[:, -1] + 1 / N_INPUTS
-    return np.linalg.solve(gram, moments).round(6).tolist()
-
-
-def with_blended_forecast(series: DataFrame, blend: list[float], horizon: int) -> DataFrame:
-    """Add ``yhat_path``, never below 0."""
-
-    def forecast(step: Column) -> Column:
-        shares = F.zip_with(_inputs(F.col("n"), step), F.lit(blend), lambda value, share: value * share)
-        return F.greatest(total(shares), F.lit(0.0))
+    months, position, ahead = in_time_order(keys), F.col("position"), F.col("horizon")
+    years_seen = F.floor((position + 1 - _MIN_MONTHS_THEN) / MONTHS_PER_YEAR)
 
-    return series.withColumn("yhat_path", F.transform(indices(horizon), forecast))
+    def mean_of_earlier_years(value) -> Column:
+        terms = (F.when(years_seen >= year, value(MONTHS_PER_YEAR * year)).otherwise(0) for year in YEARS)
+        return F.when(years_seen >= 1, sum(terms) / F.least(years_seen, F.lit(len(YEARS))))
 
+    def earlier(column: str) -> Column:
+        return mean_of_earlier_years(lambda lag: F.lag(column, lag).over(months))
 
-def _inputs(known: Column, step: Column) -> Column:
-    """The simple forecasts, from the first ``known`` months, of the month ``step + 1`` after them."""
-    ys = F.col("ys")
+    def pair(window: int) -> tuple[Column, Column]:
+        now, then, season = F.col(f"now{window}"), F.col(f"then{window}"), F.col("season")
+        cushion = 0.1 * (season + 1)
+        return now, F.coalesce(season * F.least((now + cushion) / (then + cushion), F.lit(_MAX_GROWTH)), now)
 
-    def recent(end: Column, months: int) -> Column:
-        count = F.least(end, F.lit(months))
-        return total(F.slice(ys, end - count + 1, count)) / count
+    within_year = position + (ahead - 1) % MONTHS_PER_YEAR + 1
+    same_month = mean_of_earlier_years(lambda lag: F.get("ys", within_year - lag))
+    # An item that has sold nothing for a year has no season left to repeat.
+    is_alive = F.col(f"now{MONTHS_PER_YEAR}") > 0
+    months_left = F.col("n") - 1 - position
+    return (
+        unpack(series)
+        .withColumns({f"now{w}": F.avg("y").over(months.rowsBetween(1 - w, 0)) for w in WINDOWS})
+        .withColumns({f"then{w}": earlier(f"now{w}") for w in WINDOWS})
+        .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .where((months_left == 0) | (months_left - ahead).between(0, origins - 1))
+        .withColumn("season", F.when(is_alive, same_month))
+        .withColumns(
+            {
+                "month_start": F.add_months("month_start", ahead),
+                "target": F.get("ys", position + ahead),
+                "inputs": F.array(*(value for window in WINDOWS for value in pair(window))),
+            }
+        )
+    )
 
-    years = indices(F.floor((known - _MIN_MONTHS_THEN) / MONTHS_PER_YEAR).cast("int"))
-    earlier_ends = F.transform(years, lambda year: known - MONTHS_PER_YEAR * (year + 1))
 
-    def given(same_month: Column) -> Column:
-        cushion = 0.1 * (same_month + 1)
+def learn_blend(examples: DataFrame) -> list[float]:
+    """The shares of the ``inputs`` that best predict ``target``.
 
-        def pair(months: int) -> Column:
-            now, then = recent(known, months), mean(earlier_ends, lambda end: recent(end, months))
-            growth = F.least((now + cushion) / (then + cushion), F.lit(_MAX_GROWTH))
-            return F.array(now, F.coalesce(same_month * growth, now))
+    Examples are weighted by the inverse of their size, so that best sellers count in proportion to
+    their units and not to their square. Spark sums the normal equations in one pass.
+    """
+    inputs = [F.col("inputs")[index] for index in range(N_INPUTS)]
+    weighted = examples.withColumn("weight", 1 / (1 + F.array_max("inputs")))
+    sums = [F.sum(F.col("weight") * a * b) for a in inputs for b in (*inputs, F.col("target"))]
+    equations = np.nan_to_num(np.array(weighted.agg(*sums).first(), dtype=float)).reshape(N_INPUTS, -1)
+    # A light pull towards equal shares keeps the blend defined when there are few examples.
+    gram, moments = equations[:, :-1] + np.eye(N_INPUTS), equations[:, -1] + 1 / N_INPUTS
+    # Rounding hides the order in which tasks were summed, so that a rerun gives the same blend.
+    return np.linalg.solve(gram, moments).round(6).tolist()
 
-        return F.concat(*map(pair, WINDOWS))
 
-    # An item that has sold nothing for a year has no season left to repeat.
-    is_alive = recent(known, MONTHS_PER_YEAR) > 0
-    return let(F.when(is_alive, mean(earlier_ends, lambda end: ys[end + step % MONTHS_PER_YEAR])), given)
+def blended(blend: Sequence[float]) -> Column:
+    """The forecast of a row of :func:`forecast_inputs`, never below 0."""
+    return F.greatest(sum(share * F.col("inputs")[index] for index, share in enumerate(blend)), F.lit(0.0))

@@ -50,22 +50,13 @@ def rank_rows(
     return ranked.drop("_range", "_position")
 
 
-def first_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The row of each key that comes first in ``order``; nulls sort first.
+def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The row of each key that comes last in ``order``; nulls sort first.
 
     This is an aggregate and not a window, so a hot key is reduced before the shuffle.
     """
-    return _pick(frame, keys, F.min_by, order)
-
-
-def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The row of each key that comes last in ``order``; see :func:`first_per_key`."""
-    return _pick(frame, keys, F.max_by, order)
-
-
-def _pick(frame: DataFrame, keys: Sequence[str], extreme, order: Sequence[Column | str]) -> DataFrame:
     rest = F.struct(*(name for name in frame.columns if name not in keys))
-    picked = frame.groupBy(*keys).agg(extreme(rest, F.struct(*order)).alias("_row"))
+    picked = frame.groupBy(*keys).agg(F.max_by(rest, F.struct(*order)).alias("_row"))
     return picked.select(*keys, "_row.*")
 
 

@@ -56,19 +56,23 @@ def pack(
     )
 
 
-def hold_out(series: DataFrame, months: Column | int) -> DataFrame:
+def set_apart(series: DataFrame, months: Column | int) -> DataFrame:
     """Move the last ``months`` of each packed series to the array ``actuals``.
 
-    Models read only ``ys``, so held-out values cannot reach a fit. Series with nothing left to
-    train on are dropped.
+    Models read only ``ys``, so held-out values cannot reach a fit.
     """
     remaining = F.greatest(F.col("n") - months, F.lit(0))
     parts = {"ys": F.slice("ys", 1, remaining), "actuals": F.slice("ys", remaining + 1, months)}
-    return series.where(remaining >= 1).withColumns({"n": remaining, **parts}).drop("filled")
+    return series.withColumns({"n": remaining, **parts}).drop("filled")
+
+
+def hold_out(series: DataFrame, months: Column | int) -> DataFrame:
+    """:func:`set_apart` for the series that have something left to train on."""
+    return set_apart(series.where(F.col("n") > months), months)
 
 
 def restore(training: DataFrame) -> DataFrame:
-    """Undo :func:`hold_out`."""
+    """Undo :func:`set_apart`."""
     whole = {"n": F.col("n") + F.array_size("actuals"), "ys": F.concat("ys", "actuals")}
     return training.withColumns(whole).drop("actuals")
 

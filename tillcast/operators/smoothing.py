@@ -2,18 +2,19 @@
 
 A smoothing fit has the weights ``alpha``, ``beta``, ``gamma`` and ``phi``, the starting states
 ``level0``, ``trend0`` and ``season0``, and the final states ``level``, ``trend`` and ``season``, the
-last beginning with the next month. What a model lacks is null, or empty for the seasons.
+last beginning with the next month. What a model lacks is null, or empty for the seasons. A
+series that is too short keeps its row, with the ``status`` ``too_short`` and nulls.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import indices, square, tail, total
+from tillcast.functions.arrays import indices, square, total
 from tillcast.functions.reuse import fields_once, let, once
 from tillcast.kernels import smoothing as kernel
 from tillcast.kernels.batches import apply_kernel
@@ -54,13 +55,17 @@ def with_models(series: DataFrame, models: Sequence[SmoothingModel] = CLASSIC_MO
     return series.withColumn("model", F.explode(F.lit([model.name for model in models])))
 
 
+def with_feasible_models(series: DataFrame, models: Sequence[SmoothingModel] = CLASSIC_MODELS) -> DataFrame:
+    """One row per series and ``model`` that it is long enough for."""
+    return with_models(series, models).where(F.col("n") >= _of_model("min_months"))
+
+
 def tune_on_grid(series: DataFrame, horizon: int) -> DataFrame:
-    """Fit each row's classic ``model`` by a fixed grid, and drop rows that are too short for it.
+    """Fit each row's classic ``model`` by a fixed grid of weights, from fixed starting states.
 
     Unlike :func:`estimate`, the result does not depend on an optimiser, and it costs far less.
     """
-    fits = _fit(_with_spec(series).where(is_fitted()), kernel.fit_on_grid, "ys")
-    return with_forecast(fits, horizon)
+    return with_forecast(_fit(_with_spec(series), kernel.fit_on_grid, "ys"), horizon)
 
 
 def estimate(series: DataFrame, horizon: int) -> DataFrame:
@@ -91,48 +96,37 @@ def smooth_then_choose_ets(
     smoothed = series.withColumn("status", status(ETS_MIN_MONTHS + 2 * reach)).withColumn(
         "smoothed", once(F.transform(indices(F.col("n") - 2 * reach), average))
     )
-    fits = with_forecast(_best_ets(smoothed, keys, "smoothed"), horizon + reach)
-    return fits.withColumns({path: tail(F.col(path), horizon) for path in ("yhat_path", "se_path")})
-
+    return with_forecast(_best_ets(smoothed, keys, "smoothed"), horizon, skipped=reach)
 
-def with_forecast(fits: DataFrame, horizon: int) -> DataFrame:
-    """Add ``yhat_path`` and ``se_path`` from the final states.
-
-    With a multiplicative season, standard errors beyond twelve months are approximate.
-    """
-    steps, sigma2 = F.lit(list(range(1, horizon + 1))), F.col("sigma2")
-    season_multiplies = F.col("spec").endswith("M")
 
-    def season(step: Column) -> Column:
-        return F.zeroifnull(F.get("season", (step - 1) % MONTHS_PER_YEAR))
+def with_forecast(fits: DataFrame, horizon: int, skipped: int = 0) -> DataFrame:
+    """Add ``yhat_path``, the forecasts that lie the array ``steps`` of months after the final states."""
+    steps = F.sequence(F.lit(skipped + 1), F.lit(skipped + horizon))
+    path = F.transform(steps, lambda step: _additive_part(step) * _seasonal_factor(step))
+    return fits.withColumns({"steps": steps, "yhat_path": path})
 
-    def base(step: Column) -> Column:
-        line = F.col("level") + _trend_reach(step) * F.zeroifnull("trend")
-        return line + F.when(season_multiplies, 0).otherwise(season(step))
 
-    def factor(step: Column) -> Column:
-        return F.when(season_multiplies, season(step)).otherwise(1)
+def with_standard_errors(fits: DataFrame) -> DataFrame:
+    """Add ``se_path``. With a multiplicative season, entries beyond twelve months are approximate."""
 
     def add_month(months: Column, step: Column) -> Column:
         """Append the variances of this month's own shock and of its whole forecast error."""
 
         def with_inherited(inherited: Column) -> Column:
             is_relative = F.col("spec").startswith("M")
-            shock = sigma2 * F.when(is_relative, square(base(step)) + inherited).otherwise(1)
-            month = F.struct(shock.alias("shock"), (shock + inherited).alias("error"))
-            return F.array_append(months, month)
+            size = F.when(is_relative, square(_additive_part(step)) + inherited).otherwise(1)
+            shock = F.col("sigma2") * size
+            return F.array_append(months, F.struct(shock.alias("shock"), (shock + inherited).alias("error")))
 
-        passed_on = F.transform(months, lambda m, j: m["shock"] * square(shock_weight(step - j - 1)))
+        passed_on = F.transform(months, lambda month, j: month["shock"] * square(shock_weight(step - j - 1)))
         return let(total(passed_on), with_inherited)
 
+    def at_steps(months: Column) -> Column:
+        return F.transform("steps", lambda step: F.sqrt(months[step - 1]["error"]) * F.abs(_seasonal_factor(step)))
+
+    every_step = F.sequence(F.lit(1), F.array_max("steps"))
     no_months = F.array().cast("array<struct<shock: double, error: double>>")
-    variances = F.aggregate(steps, no_months, add_month)["error"]
-    return fits.withColumns(
-        {
-            "yhat_path": F.transform(steps, lambda step: base(step) * factor(step)),
-            "se_path": F.zip_with(variances, steps, lambda v, step: F.sqrt(v) * F.abs(factor(step))),
-        }
-    )
+    return fits.withColumn("se_path", F.aggregate(every_step, no_months, add_month, at_steps))
 
 
 def shock_weight(months_later: Column) -> Column:
@@ -200,17 +194,27 @@ def _trend_reach(steps: Column) -> Column:
     return F.coalesce(phi * (1 - F.pow(phi, steps)) / (1 - phi), steps)
 
 
-def _of_model(values: Mapping[str, object]) -> Column:
-    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[F.col("model")]
+def _seasonal_state(step: Column) -> Column:
+    return F.zeroifnull(F.get("season", (step - 1) % MONTHS_PER_YEAR))
+
+
+def _additive_part(step: Column) -> Column:
+    line = F.col("level") + _trend_reach(step) * F.zeroifnull("trend")
+    return line + F.when(F.col("spec").endswith("A"), _seasonal_state(step)).otherwise(0)
+
+
+def _seasonal_factor(step: Column) -> Column:
+    return F.when(F.col("spec").endswith("M"), _seasonal_state(step)).otherwise(1)
+
+
+def _of_model(attribute: str) -> Column:
+    """An attribute of the classic model that a row names; null for any other model."""
+    entries = (F.lit(part) for model in CLASSIC_MODELS for part in (model.name, getattr(model, attribute)))
+    return F.create_map(*entries)[F.col("model")]
 
 
 def _with_spec(series: DataFrame) -> DataFrame:
-    return series.withColumns(
-        {
-            "spec": _of_model({model.name: model.spec for model in CLASSIC_MODELS}),
-            "status": status(_of_model({model.name: model.min_months for model in CLASSIC_MODELS})),
-        }
-    )
+    return series.withColumns({"spec": _of_model("spec"), "status": status(_of_model("min_months"))})
 
 
 def _fit(series: DataFrame, method: Callable, values: str) -> DataFrame:

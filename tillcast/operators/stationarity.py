@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import lag_differences, squared_deviations, subtract, tail
+from tillcast.functions.arrays import indices, lag_differences, squared_deviations, subtract, tail
 from tillcast.functions.reuse import let, once
 from tillcast.functions.statistics import (
     NO_VARIATION,
@@ -45,16 +45,18 @@ def with_seasonal_order(series: DataFrame) -> DataFrame:
 def with_differencing(series: DataFrame) -> DataFrame:
     """Add the seasonal order, the first ``kpss`` statistic, ``d`` and the ``differenced`` values."""
     ordered = with_seasonal_order(series)
-    deseasoned = _difference_if(F.col("seasonal_d") == 1, F.col("ys"), MONTHS_PER_YEAR)
+    yearly_changes = lag_differences(F.col("ys"), MONTHS_PER_YEAR)
+    deseasoned = F.when(F.col("seasonal_d") == 1, yearly_changes).otherwise(F.col("ys"))
     values = F.col("differenced")
-    needs_second = kpss_statistic(lag_differences(values)) > KPSS_CRITICAL_VALUE
-    d = F.when(F.col("kpss") > KPSS_CRITICAL_VALUE, F.when(needs_second, 2).otherwise(1))
+    tests = F.transform(F.array(values, lag_differences(values)), kpss_statistic)
+    first_fails, second_fails = (F.col("tests")[d] > KPSS_CRITICAL_VALUE for d in (0, 1))
+    d = F.when(first_fails & second_fails, 2).when(first_fails, 1).otherwise(0)
+    stationary = F.aggregate(indices(d), values, lambda earlier, _: lag_differences(earlier))
     return (
         ordered.withColumn("differenced", deseasoned)
-        .withColumn("kpss", once(kpss_statistic(values)))
-        .withColumn("d", once(d.otherwise(0)))
-        .withColumn("differenced", _difference_if(F.col("d") >= 1, values))
-        .withColumn("differenced", once(_difference_if(F.col("d") == 2, values)))
+        .withColumn("tests", once(tests))
+        .withColumns({"kpss": F.col("tests")[0], "d": d, "differenced": once(stationary)})
+        .drop("tests")
     )
 
 
@@ -88,7 +90,3 @@ def correlogram(series: DataFrame, keys: Sequence[str], max_lag: int = 24) -> Da
     return series.select(*keys, "n", F.posexplode(pairs).alias("position", "pair")).select(
         *keys, (F.col("position") + 1).alias("lag_months"), "n", "pair.*"
     )
-
-
-def _difference_if(condition: Column, values: Column, lag: int = 1) -> Column:
-    return F.when(condition, lag_differences(values, lag)).otherwise(values)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import evaluation, planning, smoothing
-from tillcast.operators.forecasts import forecast_rows, per_horizon
+from tillcast.operators.forecasts import per_horizon
 from tillcast.operators.series import ITEM
 from tillcast.plans.stages import Stages
 from tillcast.timeline import DEFAULT_TIMELINE, MONTHS_PER_YEAR, Timeline
@@ -53,8 +53,8 @@ def select_baseline(
     spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """For each item, the simplest model whose held-out error is close to the best."""
-    series = Stages(spark, data_dir, timeline).series()
-    return planning.choose_models(series, ITEM, timeline.horizon).select(
+    chosen = planning.choose_models(Stages(spark, data_dir, timeline).training(), ITEM, timeline.horizon)
+    return chosen.where("is_baseline").select(
         *("item_id", "n_models", "model", "rmse", "best_rmse"),
         *per_horizon("yhat_path", "yhat", timeline.horizon),
     )
@@ -88,4 +88,5 @@ def rolling_origin_backtest(
 
 
 def _aligned(stages: Stages) -> DataFrame:
-    return evaluation.align(forecast_rows(stages.grid_fits()), stages.history(), ITEM)
+    held_out = stages.history().where(F.col("month_start") > stages.timeline.train_end)
+    return evaluation.align(stages.grid_forecasts(), held_out, ITEM)

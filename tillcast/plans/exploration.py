@@ -74,8 +74,9 @@ def history_table(
 ) -> DataFrame:
     """The labelled history of every item for charts, beside the same month a year earlier."""
     stages = Stages(spark, data_dir, timeline)
+    names = demand.with_store_name(stages.items(), stages.stores())
     return (
-        unpack(demand.with_store_name(stages.series("item_name"), stages.stores()))
+        unpack(stages.series(names))
         .select(
             "item_id",
             item_label(),

@@ -142,7 +142,7 @@ def model_state_update(
 
     if len(applied) < len(months):
         training = warehouse.replace("series", hold_out(stages.series(), timeline.horizon))
-        fits = smoothing.tune_on_grid(smoothing.with_models(training), timeline.horizon)
+        fits = smoothing.tune_on_grid(smoothing.with_feasible_models(training), timeline.horizon)
         states.rewrite(timeline.train_end, fits.withColumn("last_month", F.lit(timeline.train_end)))
         for step, month in enumerate(timeline.held_out_months):
             closed = training.select("item_id", F.col("actuals")[step].alias("y"))

@@ -55,7 +55,7 @@ def baseline_plan(
         table = demand.to_demand_table(demand.monthly_units(clean, stages.items()), narrow=False)
         series = item_series(demand.from_demand_table(run.store_once("monthly_demand", table)), timeline)
         fits = smoothing.estimate(smoothing.with_models(series, [smoothing.SES]), timeline.horizon)
-        return run.store_once("models", fits)
+        return run.store_once("models", smoothing.with_standard_errors(fits))
 
     models, _ = run_together(spark, store_models, lambda: run.store_once("quality_report", report))
     plan.rewrite(f"{name}_{len(versions)}", forecast_rows(demand.with_store_name(models, stages.stores())))
@@ -108,7 +108,7 @@ def store_plan_value(
     )
     plan = planning.plan_rows(planning.refit_chosen(series, ITEM, timeline.horizon))
     values = planning.value_by_store(plan)
-    named = demand.with_store_name(values, stages.stores())
+    named = values.join(stages.stores(), "store_id", "left")
     return named.select("store_id", "store_name", *values.drop("store_id").columns)
 
 

@@ -30,7 +30,8 @@ def clean_sales(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 def attach_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean sale of a menu item with its store, year and month."""
     stages = Stages(spark, data_dir)
-    sales = demand.with_store(stages.clean().drop("loaded_at"), stages.items())
+    # Joining first lets a search for hot items read nothing but their ids.
+    sales = keep_clean(demand.with_store(stages.typed().drop("loaded_at"), stages.items()))
     return demand.with_year_and_month(sales, "sale_date").select(
         "sale_date", "year", "month", "item_id", "store_id", "price", "item_count"
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import indices
 from tillcast.operators import smoothing
-from tillcast.operators.forecasts import BOUNDS, forecast_rows, is_fitted
+from tillcast.operators.forecasts import BOUNDS, is_fitted, point_forecast_rows
 from tillcast.operators.series import ITEM, unpack
 from tillcast.plans.stages import Stages
 from tillcast.timeline import DEFAULT_TIMELINE, MONTHS_PER_YEAR, Timeline
@@ -43,7 +43,7 @@ def auto_ets_forecast(
 ) -> DataFrame:
     """The best of up to 15 exponential smoothing state space models, chosen by AICc."""
     fits = smoothing.choose_ets(Stages(spark, data_dir, timeline).training(), ITEM, timeline.horizon)
-    return forecast_rows(fits).select(*_FORECAST, *_ets_description(), "yhat")
+    return point_forecast_rows(fits).select(*_FORECAST, *_ets_description(), "yhat")
 
 
 def ma_forecast(
@@ -53,7 +53,7 @@ def ma_forecast(
     training = Stages(spark, data_dir, timeline).training()
     fits = smoothing.smooth_then_choose_ets(training, ITEM, timeline.horizon, order)
     last_smoothed = F.when(is_fitted(), F.element_at("smoothed", -1)).alias("last_smoothed")
-    return forecast_rows(fits).select(*_FORECAST, last_smoothed, *_ets_description(), "yhat")
+    return point_forecast_rows(fits).select(*_FORECAST, last_smoothed, *_ets_description(), "yhat")
 
 
 def smoothing_grid_fit(
@@ -68,7 +68,7 @@ def prediction_intervals(
     spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Forecasts of the grid-tuned models with their 80% and 95% bounds."""
-    forecasts = forecast_rows(Stages(spark, data_dir, timeline).grid_fits())
+    forecasts = Stages(spark, data_dir, timeline).grid_forecasts()
     return forecasts.select("item_id", "model", "month_start", "horizon", "yhat", "se", *BOUNDS)
 
 
@@ -83,7 +83,7 @@ def model_residuals(
 
 def _classic(stages: Stages, model: smoothing.SmoothingModel, *estimates: str) -> DataFrame:
     fits = smoothing.estimate(smoothing.with_models(stages.training(), [model]), stages.timeline.horizon)
-    return forecast_rows(fits).select(*_FORECAST, *estimates, "sse", "yhat")
+    return point_forecast_rows(fits).select(*_FORECAST, *estimates, "sse", "yhat")
 
 
 def _ets_description() -> list[Column]:

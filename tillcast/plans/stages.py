@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillcast.operators.cleaning import keep_clean, type_sales
 from tillcast.operators.demand import monthly_totals, monthly_units, to_demand_table
+from tillcast.operators.forecasts import forecast_rows
 from tillcast.operators.series import ITEM, hold_out, pack, unpack
-from tillcast.operators.smoothing import tune_on_grid, with_models
+from tillcast.operators.smoothing import tune_on_grid, with_feasible_models, with_standard_errors
 from tillcast.sources.inputs import Inputs
 from tillcast.timeline import DEFAULT_TIMELINE, Timeline
 
@@ -56,13 +57,14 @@ class Stages:
     def demand_table(self) -> DataFrame:
         return to_demand_table(self.monthly())
 
-    def series(self, *menu_columns: str) -> DataFrame:
-        """Packed series through the timeline's last month, with ``store_id`` and ``menu_columns``.
+    def series(self, attributes: DataFrame | None = None) -> DataFrame:
+        """Packed series of the menu items, with their ``attributes`` or else with ``store_id``.
 
         The menu is joined after packing: to one row per item, and on the same partitioning.
         """
-        sold = pack(monthly_totals(self.clean()), ITEM, self.timeline.last_month)
-        return sold.join(self.items().select("item_id", "store_id", *menu_columns), "item_id")
+        if attributes is None:
+            attributes = self.items().select("item_id", "store_id")
+        return pack(monthly_totals(self.clean()), ITEM, self.timeline.last_month).join(attributes, "item_id")
 
     def history(self) -> DataFrame:
         """The long form of :meth:`series`, with ``is_filled``."""
@@ -74,7 +76,11 @@ class Stages:
 
     def grid_fits(self) -> DataFrame:
         """The grid-tuned classic smoothing models of every training series."""
-        return tune_on_grid(with_models(self.training()), self.timeline.horizon)
+        return tune_on_grid(with_feasible_models(self.training()), self.timeline.horizon)
+
+    def grid_forecasts(self) -> DataFrame:
+        """One row per grid fit and held-out month, with its bounds."""
+        return forecast_rows(with_standard_errors(self.grid_fits()))
 
     def _of_chosen_item(self, table: str) -> DataFrame:
         rows = self.inputs.read(table)

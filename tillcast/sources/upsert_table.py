@@ -79,17 +79,12 @@ class UpsertTable:
 
         A partitioned table evaluates ``changes`` twice, so they should be stored or cached.
         """
-        if not self.has_applied(batch):
-            stored = self._read(self._touched_by(changes))
-            self.rewrite(batch, self._combine(stored.unionByName(changes.select(*stored.columns))))
-
-    def replace_keys(self, batch: object, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put ``rows`` in place of the stored rows with the same keys, once per ``batch``."""
-        if not self.has_applied(batch):
-            if partitions := self._touched_by(rows):
-                kept = self._read(partitions).join(rows, list(keys), "left_anti")
-                rows = kept.unionByName(rows.select(*kept.columns))
-            self.rewrite(batch, rows)
+        if self.has_applied(batch):
+            return
+        rows = changes.select(*self._schema.names)
+        if touched := self._touched_by(changes):
+            rows = rows.unionByName(self._read(touched))
+        self.rewrite(batch, self._combine(rows))
 
     def rewrite(self, batch: object, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their partitions, unless ``batch`` was applied before."""

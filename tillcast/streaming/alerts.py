@@ -13,7 +13,7 @@ from tillcast.plans.stages import Stages
 from tillcast.sources.upsert_table import UpsertTable, totals_by
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.demand import clean_sales_stream
-from tillcast.streaming.runner import CATCH_UP, Pace, cached, run_stream
+from tillcast.streaming.runner import CATCH_UP, Pace, cached, latest_batch_by, run_stream
 from tillcast.timeline import DEFAULT_TIMELINE, Timeline
 
 _MONTH = ["item_id", "month_start"]
@@ -35,8 +35,8 @@ def stream_forecast_alerts(
     """
     stages = Stages(spark, data_dir, timeline)
     warehouse = Warehouse.for_job(spark, "alert_stream", output_dir)
-    baselines = smoothing.with_models(stages.training(), [smoothing.SES])
-    forecasts = forecast_rows(smoothing.tune_on_grid(baselines, timeline.horizon))
+    baselines = smoothing.with_feasible_models(stages.training(), [smoothing.SES])
+    forecasts = forecast_rows(smoothing.with_standard_errors(smoothing.tune_on_grid(baselines, timeline.horizon)))
     limits = warehouse.store_once("limits", forecasts.select(*_MONTH, "hi95"))
     loads = UpsertTable(
         warehouse,
@@ -49,7 +49,8 @@ def stream_forecast_alerts(
         warehouse,
         "alerts",
         "item_id bigint, month_start date, hi95 double, "
-        "alert_day date, units_at_alert bigint, final_units bigint",
+        "alert_day date, units_at_alert bigint, final_units bigint, batch bigint",
+        latest_batch_by(_MONTH),
     )
 
     def take_in(sales: DataFrame, batch: int) -> None:
@@ -57,7 +58,7 @@ def stream_forecast_alerts(
         with cached(arrived) as changes:
             loads.merge(batch, changes)
             watched = limits.join(changes, _MONTH, "left_semi")
-            alerts.replace_keys(batch, first_crossings(loads.read(), watched), _MONTH)
+            alerts.merge(batch, first_crossings(loads.read(), watched).withColumn("batch", F.lit(batch)))
 
     sales_stream = (
         clean_sales_stream(stages.inputs, pace)
@@ -65,7 +66,7 @@ def stream_forecast_alerts(
         .where(F.col("month_start").isin(timeline.held_out_months))
     )
     run_stream(sales_stream, take_in, warehouse, pace)
-    return alerts.read()
+    return alerts.read().drop("batch")
 
 
 def first_crossings(loads: DataFrame, limits: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def first_crossings(loads: DataFrame, limits: DataFrame) -> DataFrame:
         return marked.where(F.col(order) == F.col("first"))
 
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    timed = loads.withColumn("second", F.timestamp_diff("second", epoch, F.col("loaded_at")))
+    timed = loads.withColumn("second", (F.col("loaded_at") - epoch).cast("long"))
     per_second = (
         timed.groupBy(*_MONTH, "second")
         .agg(F.sum("units").alias("units"))

@@ -14,7 +14,7 @@ from tillcast.session import run_together
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.upsert_table import UpsertTable, totals_by
 from tillcast.sources.warehouse import Warehouse
-from tillcast.streaming.runner import CATCH_UP, Pace, cached, run_stream
+from tillcast.streaming.runner import CATCH_UP, Pace, cached, latest_batch_by, run_stream
 from tillcast.timeline import DEFAULT_TIMELINE, Timeline
 
 
@@ -78,12 +78,11 @@ def stream_month_close(
 
     def take_in(sales: DataFrame, batch: int) -> None:
         items = inputs.read("menu_items")
-        late_rows = with_store(sales.where(is_late), items)
-        with cached(monthly_units(sales, items, measures)) as changes:
+        with cached(monthly_units(sales, items, measures)) as changes, cached(sales.where(is_late)) as late:
             run_together(
                 spark,
-                lambda: warehouse.append_batch("restatements", batch, late_rows),
                 lambda: table.merge(batch, changes),
+                lambda: warehouse.append_batch("restatements", batch, with_store(late, items)),
             )
 
     run_stream(clean_sales_stream(inputs, pace).drop("price"), take_in, warehouse, pace)
@@ -115,7 +114,8 @@ def stream_ses_level(
     forecasts = UpsertTable(
         warehouse,
         "forecasts",
-        "item_id bigint, first_month date, n int, units bigint, sse double, yhat double",
+        "item_id bigint, first_month date, n int, units bigint, sse double, yhat double, batch bigint",
+        latest_batch_by(ITEM),
     )
 
     def take_in(sales: DataFrame, batch: int) -> None:
@@ -123,9 +123,9 @@ def stream_ses_level(
             months.merge(batch, changes)
             revised = months.read().join(changes.select("item_id").distinct(), "item_id", "left_semi")
             fresh = smooth_level(pack(revised, ITEM, timeline.last_month), alpha).withColumns(
-                {"units": total(F.col("ys")), "yhat": F.col("level")}
+                {"units": total(F.col("ys")), "yhat": F.col("level"), "batch": F.lit(batch)}
             )
-            forecasts.replace_keys(batch, fresh, ITEM)
+            forecasts.merge(batch, fresh)
 
     run_stream(clean_sales_stream(inputs, pace).drop("price", "loaded_at"), take_in, warehouse, pace)
-    return forecasts.read()
+    return forecasts.read().drop("batch")

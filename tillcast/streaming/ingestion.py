@@ -75,9 +75,8 @@ def stream_quality_counts(
         totals_by(["load_day"], min_date=F.min, max_date=F.max),
     )
 
-    def take_in(typed: DataFrame, batch: int) -> None:
-        table.merge(batch, quality.checks_by_load_day(typed, inputs.read("menu_items")))
+    def take_in(raw: DataFrame, batch: int) -> None:
+        table.merge(batch, quality.checks_by_load_day(type_sales(raw), inputs.read("menu_items")))
 
-    typed_stream = type_sales(inputs.stream("raw_sales", pace.files_per_batch)).drop("price")
-    run_stream(typed_stream, take_in, warehouse, pace)
+    run_stream(inputs.stream("raw_sales", pace.files_per_batch), take_in, warehouse, pace)
     return table.read()

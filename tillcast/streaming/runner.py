@@ -8,12 +8,14 @@ replays the batch with the same number and files, and tables that already hold i
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tillcast.operators.ranking import last_per_key
+from tillcast.sources.upsert_table import Combine
 from tillcast.sources.warehouse import Warehouse
 
 
@@ -45,6 +47,11 @@ def run_stream(
         query.stop()
 
 
+def latest_batch_by(keys: Sequence[str]) -> Combine:
+    """For tables whose rows are recomputed, not added up: the row of the latest ``batch`` wins."""
+    return lambda rows: last_per_key(rows, keys, ["batch"])
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame that one micro-batch reads several times. Lost blocks are recomputed."""
