@@ -15,7 +15,8 @@ from tillcast.session import build_session
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.default.parallelism": "4",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -40,6 +40,20 @@ def test_outliers(spark, data_dir, components):
     assert_same_rows(exploration.demand_outliers(spark, data_dir).drop("is_filled"), expected)
 
 
+def test_level_shifts_are_the_best_single_steps(spark, data_dir, components):
+    expected = []
+    for item, (months, y, seasonal, *_) in components.items():
+        t, steps = np.arange(len(y)), []
+        for start in range(6, len(y) - 5):
+            design = np.c_[t**0, t, t >= start]
+            (*_, shift), (unexplained,), *_ = np.linalg.lstsq(design, y - y[0] - seasonal)
+            variance = max(unexplained / (len(y) - 14), 1 / 12) * np.linalg.inv(design.T @ design)[2, 2]
+            steps.append((item, months[start], shift, abs(shift) / variance**0.5))
+        expected.append(max(steps, key=lambda step: step[-1]))
+    assert any(step[-1] >= 5 for step in expected)
+    assert_same_rows(exploration.level_shifts(spark, data_dir), [step for step in expected if step[-1] >= 5])
+
+
 def test_exploration_job_stores_charts_and_reports(spark, data_dir, series, components, tmp_path):
     result = exploration.demand_decomposition(spark, data_dir, output_dir=str(tmp_path))
     expected = [

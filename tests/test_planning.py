@@ -60,6 +60,22 @@ def test_backtest_retunes_at_every_cutoff(spark, data_dir, series):
     assert_same_rows(evaluation.rolling_origin_backtest(spark, data_dir), expected)
 
 
+def test_calibrated_bounds_hold_the_stated_share_of_past_errors(spark, data_dir, training):
+    scores = defaultdict(list)
+    for y in training.values():
+        for known in range(max(len(y) - 14, 1), len(y) - 2):
+            for model, fit in brute_force.grid_fits(y[:known]).items():
+                for step in np.flatnonzero(fit.se > 1e-6):
+                    scores[model, step + 1].append(abs(y[known + step] - fit.yhat[step]) / fit.se[step])
+    rows = evaluation.calibrated_intervals(spark, data_dir).toPandas()
+    assert len(rows) == 3 * sum(len(brute_force.grid_fits(y)) for y in training.values())
+    assert list(rows.hi95) == close(list(rows.yhat + rows.z95 * rows.se))
+    for (model, horizon, z80, z95), _ in rows.groupby(["model", "horizon", "z80", "z95"]):
+        past = np.array(scores[model, horizon])
+        for share, multiple in ((0.8, z80), (0.95, z95)):
+            assert (past < multiple - 1e-6).mean() - 0.001 <= share <= (past <= multiple + 1e-6).mean() + 0.001
+
+
 def test_baseline_plan(spark, data_dir, series, stores):
     names = dict(rows_of(run_sql(data_dir, "SELECT * FROM restaurants")))
     fits = fits_with_paths(planning.baseline_plan(spark, data_dir), MONTHS[0])
@@ -98,6 +114,17 @@ def test_safety_stock(spark, data_dir, plans):
     assert_same_rows(planning.quarter_safety_stock(spark, data_dir), expected)
 
 
+def test_bias_of_the_planning_models(spark, data_dir, plans):
+    expected = []
+    for item, (model, _, fit) in plans.items():
+        if fit:
+            errors = fit.residuals[-12:]
+            signal = errors.sum() / abs(errors).mean() if abs(errors).mean() > 1e-6 else None
+            verdict = "on_track" if abs(signal or 0) <= 8 else "too_low" if signal > 0 else "too_high"
+            expected.append((item, model, errors.mean(), signal, verdict))
+    assert_same_rows(planning.forecast_bias(spark, data_dir), expected)
+
+
 def test_plan_against_deliveries(spark, data_dir, plans):
     merged = rows_of(run_sql(data_dir, sql_definition("resent_files_upsert")))
     sold = {row[:2]: row[-1] for row in merged if row[1] in MONTHS}

@@ -7,7 +7,8 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import LOADED, assert_same_rows, rows_of, write_inputs
+from tests.support import LOADED, assert_matches_sql, assert_same_rows, rows_of, write_inputs
+from tillcast.definitions import sql_definition
 from tillcast.plans import exploration, preparation, quality
 from tillcast.sources.warehouse import Warehouse
 
@@ -44,6 +45,12 @@ def test_preparation_stores_its_tables_and_a_rerun_replaces_them(spark, tmp_path
     assert_same_rows(stored.read("months_observed"), [(1, 2), (2, 1)])
 
 
+def test_reports_can_start_from_the_prepared_demand(spark, odd_dir, tmp_path):
+    preparation.monthly_demand(spark, odd_dir, output_dir=str(tmp_path))
+    for job in (exploration.select_series, exploration.regular_series):
+        assert_matches_sql(job(spark, str(tmp_path)), odd_dir, sql_definition(job.__name__))
+
+
 def test_a_series_starts_in_its_own_first_month_and_gaps_do_not_shift_it(spark, tmp_path):
     months = exploration.regular_series(spark, inputs_with(tmp_path, SALES)).where("item_id = 1 AND t <= 3")
     assert_same_rows(

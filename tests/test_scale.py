@@ -119,6 +119,7 @@ def test_a_search_keeps_its_tasks_and_shuffles_only_results(spark, like_large_da
     [
         competition.comparison_table,
         evaluation.align_actuals,
+        evaluation.calibrated_intervals,
         planning.quarter_safety_stock,
         planning.store_plan_value,
         planning.store_forecast,

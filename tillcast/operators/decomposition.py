@@ -1,20 +1,24 @@
-"""Season, trend and remainder of packed series, and the months that fit neither."""
+"""Season, trend and remainder of packed series, and the months and steps that fit neither."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import quantile, subtract
+from tillcast.functions.arrays import quantile, square, subtract
 from tillcast.functions.reuse import fields_once, let
 from tillcast.functions.stl import MIN_MONTHS, stl, without_pattern
+from tillcast.operators.ranking import last_per_key
 from tillcast.operators.series import unpack
 from tillcast.timeline import MONTHS_PER_YEAR
 
 COMPONENTS = ("seasonal", "trend", "remainder")
 
+# The variance that counting in whole units brings by itself.
+_ROUNDING_VARIANCE = 1 / 12
+
 
 def with_components(series: DataFrame) -> DataFrame:
     """Add the arrays ``pattern``, ``trends`` and ``remainders``; null for series too short."""
@@ -51,7 +55,7 @@ def outliers(series: DataFrame, spread: float = 3.0, min_margin: float = 1.0) ->
     The margin is at least ``min_margin`` units, so that rounding noise is never an outlier.
     """
 
-    def fences(ascending):
+    def fences(ascending: Column) -> Column:
         q1, q3 = quantile(ascending, 0.25), quantile(ascending, 0.75)
         margin = F.greatest(spread * (q3 - q1), F.lit(min_margin))
         return F.struct((q1 - margin).alias("low_fence"), (q3 + margin).alias("high_fence"))
@@ -69,6 +73,33 @@ def outliers(series: DataFrame, spread: float = 3.0, min_margin: float = 1.0) ->
     )
 
 
+def level_shifts(series: DataFrame, keys: Sequence[str], min_months: int = 6) -> DataFrame:
+    """The one lasting step that best explains each seasonally adjusted series beyond a straight line.
+
+    ``month_start`` is the first month on the new level, with ``min_months`` on either side, ``shift``
+    the least-squares size of the step, and ``score`` that size in standard errors.
+    """
+    whole, t, n, adjusted = Window.partitionBy(*keys), F.col("position"), F.col("n"), F.col("adjusted")
+    line = F.regr_intercept(adjusted, t).over(whole) + F.regr_slope(adjusted, t).over(whole) * t
+    off_line = F.col("off_line")
+    # The sum of squares of a unit step from month t on, after the part that a line can imitate.
+    balance = t * (n - t) / n
+    leverage = balance * (1 - 3 * balance * n / (n * n - 1))
+    shift = F.try_divide(F.sum(off_line).over(whole.orderBy(t.desc())), leverage)
+    explained = square(F.col("shift")) * leverage
+    # Line, step and season take 14 degrees of freedom. The floor keeps exact series from scoring.
+    noise = F.greatest((F.col("spread") - explained) / (n - 14), F.lit(_ROUNDING_VARIANCE))
+    steps = (
+        decompose(long_enough(series))
+        .select(*keys, "month_start", "position", "n", (F.col("y") - F.col("seasonal")).alias("adjusted"))
+        .withColumn("off_line", adjusted - line)
+        .withColumns({"shift": shift, "spread": F.sum(square(off_line)).over(whole)})
+        .where(t.between(min_months, n - min_months))
+        .select(*keys, "month_start", "shift", F.sqrt(explained / noise).alias("score"))
+    )
+    return last_per_key(steps, keys, ["score", "month_start"])
+
+
 def _unpack_components(decomposed: DataFrame, **monthly: str) -> DataFrame:
     months = unpack(decomposed, trend="trends", remainder="remainders", **monthly)
     return months.withColumn("seasonal", F.col("pattern")[F.col("position") % MONTHS_PER_YEAR])

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import (
+    Term,
     indices,
     lag_differences,
     mean,
@@ -23,6 +24,7 @@ from tillcast.functions.arrays import (
 )
 from tillcast.functions.reuse import once
 from tillcast.functions.statistics import autocorrelations, chi_square_tail, ljung_box_statistic
+from tillcast.operators.forecasts import LEVELS, bounds, normal_multiple
 from tillcast.timeline import MONTHS_PER_YEAR
 
 MEASURES = ("me", "rmse", "mae", "mpe", "mape", "mase", "acf1", "theil_u")
@@ -60,7 +62,7 @@ def accuracy(fits: DataFrame, ids: Sequence[str], fitted_to: str = "ys") -> Data
             F.lit(name).alias("split"), split_errors.alias("errors"), observed.alias("observed")
         )
 
-    def relative_squares(change) -> Column:
+    def relative_squares(change: Term) -> Column:
         months = indices(F.array_size(ys) - 1)
         return total(months, lambda t: square(F.try_divide(change(t), ys[t])))
 
@@ -101,6 +103,21 @@ def with_white_noise_test(fits: DataFrame, max_lag: Column | int = 1, df: Column
     )
 
 
+def with_tracking_signal(fits: DataFrame, months: int, limit: float) -> DataFrame:
+    """Add the ``bias`` of the last one-step errors and ``signal``, their sum in mean absolute errors.
+
+    Beyond ``limit`` the ``verdict`` is that the forecasts run ``too_low`` or ``too_high``.
+    """
+    recent, signal = F.col("recent"), F.col("signal")
+    size = mean(recent, F.abs)
+    verdict = F.when(signal > limit, "too_low").when(signal < -limit, "too_high").otherwise("on_track")
+    return (
+        fits.withColumn("recent", tail(F.col("residuals"), F.least(F.array_size("residuals"), F.lit(months))))
+        .withColumns({"bias": mean(recent), "signal": F.when(size > NEGLIGIBLE_UNITS, total(recent) / size)})
+        .withColumn("verdict", verdict)
+    )
+
+
 def mark_baseline(
     fits: DataFrame, keys: Sequence[str], simplest_first: Sequence[str], tolerance: float = 0.05
 ) -> DataFrame:
@@ -153,6 +170,27 @@ def coverage(aligned: DataFrame) -> DataFrame:
     )
 
 
+def with_calibrated_bounds(forecasts: DataFrame, past_fits: DataFrame) -> DataFrame:
+    """Replace the normal bounds of forecast rows by those that held for ``past_fits``.
+
+    Per model and horizon, ``z80`` and ``z95`` are the numbers of standard errors within which that
+    share of all past held-out errors lay. Without any such error the normal bounds stay.
+    """
+    scores = F.zip_with(
+        held_out_errors(), "se_path", lambda error, se: F.when(se > NEGLIGIBLE_UNITS, F.abs(error) / se)
+    )
+    multiples = (
+        past_fits.select("model", F.posexplode(scores).alias("step", "score"))
+        .groupBy("model", "step")
+        .agg(F.percentile_approx("score", [level / 100 for level in LEVELS]).alias("multiples"))
+    )
+    calibrated = forecasts.join(F.broadcast(multiples), ["model", "step"], "left")
+    for index, level in enumerate(LEVELS):
+        multiple = F.coalesce(F.col("multiples")[index], F.lit(normal_multiple(level)))
+        calibrated = calibrated.withColumns({f"z{level}": multiple, **bounds(level, multiple)})
+    return calibrated
+
+
 def errors_by_horizon(fits: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Pool the held-out errors of all fits that share ``ids``, such as those of several cutoffs."""
     error = F.col("error")
@@ -175,7 +213,7 @@ def leaderboard(fits: DataFrame, keys: Sequence[str], n_models: int) -> DataFram
     def entry(model: Column, path: Column) -> Column:
         return F.struct(model.alias("model"), path.alias("yhat_path"))
 
-    def rule(name: str, forecast) -> Column:
+    def rule(name: str, forecast: Term) -> Column:
         return entry(F.lit(name), F.transform(steps, forecast))
 
     rules = F.array(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillcast.functions.reuse import numbered_entries
 
+LEVELS = (80, 95)
 BOUNDS = ("lo80", "hi80", "lo95", "hi95")
 
 
@@ -33,14 +34,23 @@ def point_forecast_rows(fits: DataFrame) -> DataFrame:
     return fits.select("*", numbered_entries("yhat_path").alias("step", "yhat")).withColumns(months)
 
 
-def forecast_rows(fits: DataFrame, levels: Sequence[int] = (80, 95)) -> DataFrame:
+def forecast_rows(fits: DataFrame, levels: Sequence[int] = LEVELS) -> DataFrame:
     """The point forecast rows with ``se`` and the normal bounds ``lo<level>`` and ``hi<level>``."""
-    bounds = {}
-    for level in levels:
-        margin = round(NormalDist().inv_cdf(0.5 + level / 200), 10) * F.col("se")
-        bounds |= {f"lo{level}": F.col("yhat") - margin, f"hi{level}": F.col("yhat") + margin}
     rows = point_forecast_rows(fits).withColumn("se", F.col("se_path")[F.col("step")])
-    return rows.withColumns(bounds)
+    for level in levels:
+        rows = rows.withColumns(bounds(level, normal_multiple(level)))
+    return rows
+
+
+def normal_multiple(level: int) -> float:
+    """The number of standard errors within which ``level`` percent of normal errors lie."""
+    return round(NormalDist().inv_cdf(0.5 + level / 200), 10)
+
+
+def bounds(level: int, multiple: Column | float) -> dict[str, Column]:
+    """The interval that reaches ``multiple`` standard errors to either side of ``yhat``."""
+    yhat, margin = F.col("yhat"), multiple * F.col("se")
+    return {f"lo{level}": yhat - margin, f"hi{level}": yhat + margin}
 
 
 def per_horizon(array: str, prefix: str, horizon: int) -> list[Column]:

@@ -1,15 +1,39 @@
-"""Croston's method for items that sell in few months."""
+"""Items that sell in few months: telling them apart, and Croston's method for them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import indices
+from tillcast.functions.arrays import indices, square, total
 from tillcast.functions.reuse import fields_once
 
-# Demand is intermittent beyond 1.32 months per selling month (Syntetos, Boylan and Croston, 2005).
+# Demand is intermittent beyond 1.32 months per selling month, and its size is erratic beyond a squared
+# coefficient of variation of 0.49 (Syntetos, Boylan and Croston, 2005).
 INTERMITTENT_PERCENT = 132
+ERRATIC_PERCENT = 49
+
+
+def with_pattern(series: DataFrame) -> DataFrame:
+    """Add ``pattern``: ``smooth``, ``erratic``, ``intermittent``, ``lumpy`` (both) or ``unsold``.
+
+    It follows from ``months_per_sale`` and from ``cv2``, the squared variation of the selling months.
+    """
+    selling, units = F.col("n_positive"), total(F.col("ys"))
+    spread = selling * total(F.col("ys"), square) - square(units)
+    is_erratic = 100 * spread > ERRATIC_PERCENT * square(units)
+    pattern = (
+        F.when(selling == 0, "unsold")
+        .when(_is_intermittent(), F.when(is_erratic, "lumpy").otherwise("intermittent"))
+        .otherwise(F.when(is_erratic, "erratic").otherwise("smooth"))
+    )
+    return series.withColumn("n_positive", F.array_size(F.filter("ys", lambda y: y > 0))).withColumns(
+        {
+            "months_per_sale": F.try_divide("n", selling),
+            "cv2": F.try_divide(F.greatest(spread, F.lit(0.0)), square(units)),
+            "pattern": pattern,
+        }
+    )
 
 
 def croston(series: DataFrame, horizon: int, weight: float = 0.1) -> DataFrame:
@@ -40,10 +64,14 @@ def croston(series: DataFrame, horizon: int, weight: float = 0.1) -> DataFrame:
         return F.when(y > 0, sold).otherwise(seen)
 
     start = state(F.lit(0), F.lit(0), F.lit(0.0), F.lit(0.0))
-    selling = F.col("n_positive")
     rate = F.try_divide("mean_size", "mean_interval")
     return (
         series.select("*", fields_once(F.aggregate(indices(F.col("n")), start, take_month)))
-        .where((selling >= 1) & (100 * F.col("n") > INTERMITTENT_PERCENT * selling))
+        .where(_is_intermittent())
         .withColumn("yhat_path", F.array_repeat(rate, horizon))
     )
+
+
+def _is_intermittent() -> Column:
+    selling = F.col("n_positive")
+    return (selling >= 1) & (100 * F.col("n") > INTERMITTENT_PERCENT * selling)

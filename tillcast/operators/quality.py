@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.functions.months import month_of
+from tillcast.functions.months import month_number, month_of
 from tillcast.operators.cleaning import PARSERS, has_invalid_count, is_clean, is_unreadable
 from tillcast.operators.partitioning import lookup
 
@@ -100,6 +100,24 @@ def orphans(typed: DataFrame, items: DataFrame) -> DataFrame:
     return _off_menu(per_item, items)
 
 
+def misdated(clean: DataFrame, items: DataFrame, max_delay_days: int) -> DataFrame:
+    """Per menu item, the clean sales dated after their load or over ``max_delay_days`` before it.
+
+    ``months_added`` is how much earlier such dates make the item's series start; null if it has no
+    credible sale at all.
+    """
+    delay = F.datediff(F.col("loaded_at").cast("date"), "sale_date")
+    is_credible = delay.between(0, max_delay_days)
+    credible_start = month_number(F.min(F.when(is_credible, F.col("sale_date"))))
+    per_item = clean.groupBy("item_id").agg(
+        F.count_if(delay < 0).alias("future_rows"),
+        F.count_if(delay > max_delay_days).alias("stale_rows"),
+        F.sum(F.when(~is_credible, F.col("item_count"))).alias("units"),
+        (credible_start - month_number(F.min("sale_date"))).alias("months_added"),
+    )
+    return per_item.where(F.col("units").isNotNull()).join(items, "item_id", "left_semi")
+
+
 def outcomes_by_load_month(typed: DataFrame, items: DataFrame) -> DataFrame:
     """Rows and units per month of loading, by the first reason that drops them, or ``kept``."""
     defect = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.operators import demand, pricing, segmentation, sketches
+from tillcast.operators import demand, intermittent, pricing, segmentation, sketches
 from tillcast.plans.stages import Stages
 from tillcast.sources.warehouse import Warehouse
 from tillcast.timeline import DEFAULT_TIMELINE, Timeline
@@ -22,6 +22,14 @@ def abc_xyz_classes(
     return segmentation.classify_volume_and_variability(Stages(spark, data_dir, timeline).series())
 
 
+def demand_patterns(
+    spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
+) -> DataFrame:
+    """Each series classed by how often and how evenly it sells, to route it to a fitting method."""
+    classed = intermittent.with_pattern(Stages(spark, data_dir, timeline).series())
+    return classed.select("item_id", "n", "n_positive", "months_per_sale", "cv2", "pattern")
+
+
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each item's monthly units respond to its price."""
     stages = Stages(spark, data_dir)

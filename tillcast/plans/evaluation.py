@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators import evaluation, planning, smoothing
-from tillcast.operators.forecasts import per_horizon
+from tillcast.operators.forecasts import BOUNDS, per_horizon
 from tillcast.operators.series import ITEM
 from tillcast.plans.stages import Stages
 from tillcast.timeline import DEFAULT_TIMELINE, MONTHS_PER_YEAR, Timeline
@@ -87,6 +87,20 @@ def rolling_origin_backtest(
     return evaluation.errors_by_horizon(planning.backtest_fits(series, timeline.horizon, origins), _FIT)
 
 
+def calibrated_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    origins: int = MONTHS_PER_YEAR,
+) -> DataFrame:
+    """Held-out forecasts with bounds sized by backtests within the training months, not by theory."""
+    stages = Stages(spark, data_dir, timeline)
+    past_fits = planning.backtest_fits(stages.training(), timeline.horizon, origins)
+    rows = evaluation.with_calibrated_bounds(stages.grid_forecasts(), smoothing.with_standard_errors(past_fits))
+    return rows.select(*_FIT, "month_start", "horizon", "yhat", "se", "z80", "z95", *BOUNDS)
+
+
 def _aligned(stages: Stages) -> DataFrame:
     held_out = stages.history().where(F.col("month_start") > stages.timeline.train_end)
     return evaluation.align(stages.grid_forecasts(), held_out, ITEM)

@@ -108,6 +108,14 @@ def demand_outliers(
     )
 
 
+def level_shifts(
+    spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE, min_score: float = 5.0
+) -> DataFrame:
+    """The items whose demand moved to a new level for good, with the month and the size of the move."""
+    shifts = decomposition.level_shifts(Stages(spark, data_dir, timeline).series(), ITEM)
+    return shifts.where(F.col("score") >= min_score)
+
+
 def demand_decomposition(
     spark: SparkSession,
     data_dir: str,
@@ -121,7 +129,8 @@ def demand_decomposition(
     ``history``, ``too_short`` and ``decomposition``, and returns the last.
     """
     warehouse = Warehouse.for_job(spark, "exploration", output_dir)
-    table = warehouse.replace("monthly_demand", Stages(spark, data_dir).demand_table())
+    wide_demand = demand.to_demand_table(Stages(spark, data_dir).monthly(), narrow=False)
+    table = warehouse.replace("monthly_demand", wide_demand)
     series = item_series(demand.from_demand_table(table), timeline).withColumn("label", item_label())
     point = ["item_id", "label", "month_start"]
 

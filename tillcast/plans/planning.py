@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators import deliveries, demand, hierarchy, planning, pricing, quality, smoothing
-from tillcast.operators.forecasts import BOUNDS, forecast_rows
+from tillcast.operators import deliveries, demand, evaluation, hierarchy, planning, pricing, quality, smoothing
+from tillcast.operators.forecasts import forecast_rows, is_fitted
 from tillcast.operators.series import ITEM, pack
 from tillcast.plans.preparation import store_clean_sales
 from tillcast.plans.stages import Stages, item_series
 from tillcast.session import run_together
 from tillcast.sources.upsert_table import UpsertTable
 from tillcast.sources.warehouse import Warehouse, materialize
-from tillcast.timeline import DEFAULT_TIMELINE, Timeline, add_months
+from tillcast.timeline import DEFAULT_TIMELINE, MONTHS_PER_YEAR, Timeline, add_months
 
 PLAN_SCHEMA = (
     "item_id bigint, store_id bigint, store_name string, month_start date, horizon int, n int, "
@@ -131,6 +131,20 @@ def quarter_safety_stock(
     )
 
 
+def forecast_bias(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    months: int = MONTHS_PER_YEAR,
+    limit: float = 8.0,
+) -> DataFrame:
+    """Whether the model behind each item's plan has lately erred mostly in one direction."""
+    fits = _refitted(Stages(spark, data_dir, timeline)).where(is_fitted())
+    tracked = evaluation.with_tracking_signal(fits, months, limit)
+    return tracked.select("item_id", "model", "bias", "signal", "verdict")
+
+
 def store_forecast(
     spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:

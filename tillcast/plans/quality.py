@@ -40,3 +40,9 @@ def units_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each monthly total comes from repeated rows, which cleaning keeps."""
     return quality.repeats_by_month(Stages(spark, data_dir).clean())
+
+
+def misdated_sales(spark: SparkSession, data_dir: str, *, max_delay_days: int = 365) -> DataFrame:
+    """Valid dates that cannot be right. One wrong year puts years of zeros in front of a series."""
+    stages = Stages(spark, data_dir)
+    return quality.misdated(stages.clean(), stages.items(), max_delay_days)

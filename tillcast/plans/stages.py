@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.cleaning import keep_clean, type_sales
-from tillcast.operators.demand import monthly_totals, monthly_units, to_demand_table
+from tillcast.operators.demand import from_demand_table, monthly_totals, monthly_units, to_demand_table
 from tillcast.operators.forecasts import forecast_rows
 from tillcast.operators.series import ITEM, hold_out, pack, unpack
 from tillcast.operators.smoothing import tune_on_grid, with_feasible_models, with_standard_errors
 from tillcast.sources.inputs import Inputs
+from tillcast.sources.warehouse import Warehouse
 from tillcast.timeline import DEFAULT_TIMELINE, Timeline
 
 
@@ -22,7 +23,9 @@ def item_series(monthly: DataFrame, timeline: Timeline) -> DataFrame:
 class Stages:
     """Each method adds one step to the plan; nothing is computed or stored here.
 
-    With an ``item_id`` only that item is read, and the filter reaches the Parquet scan.
+    With an ``item_id`` only that item is read, and the filter reaches the Parquet scan. A ``data_dir``
+    without raw sales may be the output folder of the preparation job. The stages from :meth:`monthly`
+    on then start from its stored demand, which spares every report a scan of all sales.
     """
 
     def __init__(
@@ -33,14 +36,15 @@ class Stages:
         item_id: int | None = None,
     ) -> None:
         self.inputs = Inputs(spark, data_dir)
+        self.prepared = Warehouse(spark, data_dir)
         self.timeline = timeline
         self.item_id = item_id
 
     def raw(self) -> DataFrame:
-        return self._of_chosen_item("raw_sales")
+        return self._of_chosen_item(self.inputs.read("raw_sales"))
 
     def items(self) -> DataFrame:
-        return self._of_chosen_item("menu_items")
+        return self._of_chosen_item(self.inputs.read("menu_items"))
 
     def stores(self) -> DataFrame:
         return self.inputs.read("restaurants")
@@ -52,6 +56,8 @@ class Stages:
         return keep_clean(self.typed())
 
     def monthly(self) -> DataFrame:
+        if self._starts_from_demand():
+            return from_demand_table(self._of_chosen_item(self.prepared.read("monthly_demand")))
         return monthly_units(self.clean(), self.items())
 
     def demand_table(self) -> DataFrame:
@@ -63,6 +69,8 @@ class Stages:
         The menu is joined after packing: to one row per item, and on the same partitioning.
         """
         if attributes is None:
+            if self._starts_from_demand():
+                return item_series(self.monthly(), self.timeline)
             attributes = self.items().select("item_id", "store_id")
         return pack(monthly_totals(self.clean()), ITEM, self.timeline.last_month).join(attributes, "item_id")
 
@@ -82,6 +90,8 @@ class Stages:
         """One row per grid fit and held-out month, with its bounds."""
         return forecast_rows(with_standard_errors(self.grid_fits()))
 
-    def _of_chosen_item(self, table: str) -> DataFrame:
-        rows = self.inputs.read(table)
+    def _starts_from_demand(self) -> bool:
+        return not self.inputs.has("raw_sales") and self.prepared.is_complete("monthly_demand")
+
+    def _of_chosen_item(self, rows: DataFrame) -> DataFrame:
         return rows if self.item_id is None else rows.where(F.col("item_id") == self.item_id)

@@ -21,6 +21,9 @@ class Inputs:
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        return filesystem.exists(self.spark, self.path(table))
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
 
