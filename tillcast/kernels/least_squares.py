@@ -13,7 +13,7 @@ import numpy as np
 Residuals = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 # A search ends when a step promises less than this share of the sum of squares.
-TOLERANCE = 1e-7
+TOLERANCE = 1e-8
 MAX_STEPS = 100
 
 _LONGEST_STEP = 0.5
@@ -60,12 +60,13 @@ def minimise(
     lower: np.ndarray,
     upper: np.ndarray,
     stop_at_bounds: bool = False,
-) -> np.ndarray:
+) -> tuple[np.ndarray, np.ndarray]:
     """Descend from ``start`` to a local minimum of each row's sum of squares, never uphill.
 
     A parameter with equal bounds is fixed. The method is Levenberg-Marquardt with the curvature of
     Fletcher and Xu (1987): Gauss-Newton while the sum falls quickly, and BFGS updates after that.
-    With ``stop_at_bounds`` a row gives up as soon as a parameter presses against its bound.
+    With ``stop_at_bounds`` a row gives up as soon as a parameter presses against its bound. Returns
+    the points reached, and whether each search came to rest within :data:`MAX_STEPS`.
     """
     points, free = start.copy(), lower < upper
     errors = residuals(points, np.arange(len(points)))
@@ -83,9 +84,9 @@ def minimise(
         going = -np.vecdot(step, slope) > TOLERANCE * cost[active] + 1e-28
         if stop_at_bounds:
             going &= ~pressed.any(axis=1)
-        if not going.any():
-            break
         active, here, slope, bend, step = (x[going] for x in (active, here, slope, bend, step))
+        if not len(active):
+            break
 
         step /= np.maximum(np.abs(step).max(axis=1, keepdims=True) / _LONGEST_STEP, 1)
         trial = np.clip(here + step, lower[active], upper[active])
@@ -105,7 +106,7 @@ def minimise(
         bend[slow] = _bfgs(curvature[moved[slow]], step[better][slow], (slope - gradient[moved])[slow])
         points[moved], cost[moved] = trial[better], trial_cost[better]
         gradient[moved], curvature[moved] = slope, bend
-    return points
+    return points, ~np.isin(np.arange(len(points)), active)
 
 
 def _linearise(
@@ -128,11 +129,10 @@ def _linearise(
 
 
 def _bfgs(curvature: np.ndarray, step: np.ndarray, change: np.ndarray) -> np.ndarray:
-    """The BFGS update, with Powell's damping to keep the curvature positive definite."""
+    """The BFGS update. To stay positive definite, it flattens along the step by a factor of 5 at most."""
     expected = np.matvec(curvature, step)
-    assumed, seen = np.vecdot(step, expected)[:, None], np.vecdot(step, change)[:, None]
-    trust = np.where(seen < 0.2 * assumed, 0.8 * assumed / (assumed - seen), 1)
-    change = expected + trust * (change - expected)
+    assumed = np.vecdot(step, expected)[:, None]
+    change = np.where(np.vecdot(step, change)[:, None] < assumed / 5, expected / 5, change)
     gained = change[:, :, None] * (change / np.vecdot(step, change)[:, None])[:, None]
     return curvature + gained - expected[:, :, None] * (expected / assumed)[:, None]
 

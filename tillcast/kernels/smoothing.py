@@ -187,7 +187,8 @@ def _most_likely(y: np.ndarray, n: np.ndarray, specs: np.ndarray) -> np.ndarray:
     ranked = np.lexsort((cost, owners))
     start = points[ranked[np.searchsorted(owners[ranked], np.arange(len(n)))]]
 
-    parameters = to_parameters(minimise(residuals, start, lower, upper).T, np.arange(len(n)))
+    reached, _ = minimise(residuals, start, lower, upper)
+    parameters = to_parameters(reached.T, np.arange(len(n)))
     parameters[_LEVEL : _SEASON if season_kind == "M" else None] *= scale
     return parameters
 
