@@ -42,7 +42,8 @@ def test_distinct_counts_are_within_their_error(spark, data_dir, sales):
     sold, exact = sales[sales.item_count > 0], {}
     for grain, first in {"month": {"day": 1}, "year": {"day": 1, "month": 1}}.items():
         for start, rows in sold.groupby(np.array([day.replace(**first) for day in sold.sale_date])):
-            exact[grain, start] = len(rows), rows.item_id.nunique(), rows.groupby(["item_id", "sale_date"]).ngroups
+            item_days = rows.groupby(["item_id", "sale_date"]).ngroups
+            exact[grain, start] = len(rows), rows.item_id.nunique(), item_days
     found = by_key(catalogue.approx_active_items(spark, data_dir), "grain", "period_start")
     assert found.keys() == exact.keys()
     for key, (n_rows, *distinct) in exact.items():
@@ -101,7 +102,8 @@ def test_pooled_forecast_ignores_held_out_months(spark, tmp_path):
 def test_new_items_get_a_prediction_beside_their_actual(spark, data_dir, series, stores):
     targets = {item: ys[:-12].mean() for item, ys in series.items() if len(ys) > 12}
     median = np.median(list(targets.values()))
-    expected = [(item, series[item].mean() if item in series else None, median) for item in stores.keys() - targets]
+    means = {item: ys.mean() for item, ys in series.items()}
+    expected = [(item, means.get(item), median) for item in stores.keys() - targets]
     result = challengers.new_item_forecast(spark, data_dir)
     assert_same_rows(result.where("yhat BETWEEN 0 AND 1e12").drop("yhat"), expected)
 

@@ -12,7 +12,7 @@ from tests import brute_force
 from tests.brute_force import Z80, Z95
 from tests.support import assert_same_rows, close, fits_with_paths, rows_of, run_sql
 from tillcast.definitions import sql_definition, with_definitions
-from tillcast.plans import evaluation, planning
+from tillcast.plans import evaluation, planning, publishing
 
 MONTHS = [date(2022, 1, 1), date(2022, 2, 1), date(2022, 3, 1)]
 
@@ -73,12 +73,13 @@ def test_calibrated_bounds_hold_the_stated_share_of_past_errors(spark, data_dir,
     for (model, horizon, z80, z95), _ in rows.groupby(["model", "horizon", "z80", "z95"]):
         past = np.array(scores[model, horizon])
         for share, multiple in ((0.8, z80), (0.95, z95)):
-            assert (past < multiple - 1e-6).mean() - 0.001 <= share <= (past <= multiple + 1e-6).mean() + 0.001
+            assert (past < multiple - 1e-6).mean() <= share + 0.001
+            assert (past <= multiple + 1e-6).mean() >= share - 0.001
 
 
 def test_baseline_plan(spark, data_dir, series, stores):
     names = dict(rows_of(run_sql(data_dir, "SELECT * FROM restaurants")))
-    fits = fits_with_paths(planning.baseline_plan(spark, data_dir), MONTHS[0])
+    fits = fits_with_paths(publishing.baseline_plan(spark, data_dir), MONTHS[0])
     assert fits.keys() == series.keys()
     for item, (fit, paths) in fits.items():
         y = series[item]

@@ -60,7 +60,8 @@ def test_a_series_starts_in_its_own_first_month_and_gaps_do_not_shift_it(spark,
 
 
 def test_strict_typing_names_the_unreadable_value(spark, tmp_path):
-    assert len(preparation.typed_sales(spark, inputs_with(tmp_path / "a", SALES[:6]), strict=True).collect()) == 6
+    readable = inputs_with(tmp_path / "a", SALES[:6])
+    assert len(preparation.typed_sales(spark, readable, strict=True).collect()) == 6
     with pytest.raises(Exception, match="Unreadable sale_date: '2021-02-30'"):
         preparation.typed_sales(spark, inputs_with(tmp_path / "b", SALES), strict=True).collect()
 

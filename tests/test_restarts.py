@@ -10,7 +10,7 @@ import pytest
 from tests import odd_tables
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, run_sql, write_inputs
 from tillcast.definitions import sql_definition
-from tillcast.plans import imports, incremental, planning
+from tillcast.plans import imports, incremental, publishing
 from tillcast.sources.schemas import SchemaMismatch
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming import alerts, demand, ingestion
@@ -72,7 +72,7 @@ def scattered_dir(tmp_path) -> str:
     ("job", "working_tables"),
     [
         (incremental.monthly_demand_merge, 1),
-        (incremental.resent_files_upsert, 2),
+        (incremental.resent_files_upsert, 0),
         (incremental.model_state_update, 1),
         (imports.menu_csv_upsert, 1),
     ],
@@ -109,7 +109,7 @@ def test_stream_resumes(spark, scattered_dir, tmp_path, writes, job, definition,
     def run():
         return job(spark, scattered_dir, pace=Pace(files_per_batch=1), output_dir=stored.root)
 
-    writes.finish_in_attempts(run, max(1, 2 * len(appended)))
+    writes.finish_in_attempts(run, 1)
     writes.stop_after(0)
     result = run()
     assert_matches_sql(result, scattered_dir, sql_definition(definition))
@@ -142,21 +142,21 @@ def test_stored_states_refuse_another_training_cutoff(spark, odd_dir, tmp_path):
 
 
 def test_the_plan_is_published_whole_and_no_finished_table_is_redone(spark, odd_dir, tmp_path, writes):
-    unbroken, output = planning.baseline_plan(spark, odd_dir), str(tmp_path)
+    unbroken, output = publishing.baseline_plan(spark, odd_dir), str(tmp_path)
 
     def run():
-        assert planning.published_plan(spark, output).isEmpty()
-        return planning.baseline_plan(spark, odd_dir, output_dir=output)
+        assert publishing.published_plan(spark, output).isEmpty()
+        return publishing.baseline_plan(spark, odd_dir, output_dir=output)
 
     assert_same_rows(writes.finish_in_attempts(run, 1), unbroken)
     writes.stop_after(0)
-    assert_same_rows(planning.baseline_plan(spark, odd_dir, output_dir=output), unbroken)
+    assert_same_rows(publishing.baseline_plan(spark, odd_dir, output_dir=output), unbroken)
     assert len(writes.paths) == len(set(writes.paths))
 
 
 def test_new_input_or_another_horizon_gives_a_new_plan(spark, scattered_dir, tmp_path):
     def planned_months(**options) -> int:
-        plan = planning.baseline_plan(spark, scattered_dir, output_dir=str(tmp_path / "out"), **options)
+        plan = publishing.baseline_plan(spark, scattered_dir, output_dir=str(tmp_path / "out"), **options)
         return plan.where("item_id = 52").count()
 
     assert planned_months() == 0
@@ -168,5 +168,6 @@ def test_the_plan_checks_its_input_schemas(spark, tmp_path):
     data_dir = write_inputs(tmp_path)
     stores = spark.createDataFrame([("1",)], "store_id string")
     stores.write.parquet(f"{data_dir}/restaurants.parquet", mode="overwrite")
-    with pytest.raises(SchemaMismatch, match="store_id should be bigint but is string; store_name .* missing"):
-        planning.baseline_plan(spark, data_dir)
+    findings = "store_id should be bigint but is string; store_name should be string but is missing"
+    with pytest.raises(SchemaMismatch, match=findings):
+        publishing.baseline_plan(spark, data_dir)

@@ -21,6 +21,7 @@ from tillcast.plans import (
     exploration,
     planning,
     preparation,
+    publishing,
     smoothing,
 )
 from tillcast.plans.stages import Stages
@@ -106,7 +107,9 @@ def test_work_on_packed_series_adds_no_shuffle(spark, like_large_data, odd_dir,
     ("job", "kernel_calls"),
     [(smoothing.auto_ets_forecast, 1), (arima.arima_forecast, 2), (evaluation.rolling_origin_backtest, 1)],
 )
-def test_a_search_keeps_its_tasks_and_shuffles_only_results(spark, like_large_data, odd_dir, job, kernel_calls):
+def test_a_search_keeps_its_tasks_and_shuffles_only_results(
+    spark, like_large_data, odd_dir, job, kernel_calls
+):
     plan = final_plan(job(spark, odd_dir))
     _, fitting_stage, *earlier_stages = plan.split("Exchange hashpartitioning")
     assert len(earlier_stages) == SHUFFLES_TO_SERIES and "REPARTITION_BY_NUM" in earlier_stages[0]
@@ -138,7 +141,7 @@ def test_branches_of_a_plan_share_one_scan_of_the_sales(spark, odd_dir, job):
         arima.arima_stepwise_search,
         arima.arima_summary,
         competition.baseline_selection,
-        planning.baseline_plan,
+        publishing.baseline_plan,
         planning.plan_vs_actual,
         planning.store_plan_value,
         planning.reconciled_forecast,

@@ -121,7 +121,9 @@ def test_noiseless_series_are_continued(spark, odd_dir, job, items):
 def test_standard_errors_match_simulated_futures(spark, spec):
     error, trend, season = spec.split(",")
     alpha, beta, gamma = 0.4, 0.1 * (trend != "N"), 0.3 * (season != "N")
-    phi, sigma, horizon = 0.9 if trend == "Ad" else 1.0, 0.1 if error == "M" else 5.0, 12 + 3 * (season != "M")
+    phi = 0.9 if trend == "Ad" else 1.0
+    sigma = 0.1 if error == "M" else 5.0
+    horizon = 12 if season == "M" else 15
     pattern = {"N": np.zeros(12), "A": odd_tables.SEASON * 1.0, "M": 1 + odd_tables.SEASON / 100}[season]
     fit = spark.createDataFrame(
         [(spec, alpha, beta, gamma, phi % 1 or None, 100.0, 20 * beta, pattern.tolist(), sigma**2)],

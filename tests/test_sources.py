@@ -119,7 +119,9 @@ def test_imported_tables_equal_their_sources(spark, odd_dir, tmp_path):
         write_csv(Inputs(spark, odd_dir).read(name), path)
     sizes = {name: len(rows) for name, rows in tables.items()}
     for _ in range(2):
-        census = imports.import_csv_tables(spark, paths, source_rows=sizes, line_ending="\n", output_dir=output)
+        census = imports.import_csv_tables(
+            spark, paths, source_rows=sizes, line_ending="\n", output_dir=output
+        )
     for name, rows in tables.items():
         assert_same_rows(Inputs(spark, output).read(name), rows)
     assert by_key(census, "table_name", "column_name")["restaurants", "store_name"][2:] == (4, 1, 3, 11)

@@ -8,48 +8,30 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import pkgutil
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-from tillcast.plans import (
-    arima,
-    catalogue,
-    challengers,
-    competition,
-    diagnostics,
-    evaluation,
-    exploration,
-    imports,
-    incremental,
-    planning,
-    preparation,
-    quality,
-    smoothing,
-)
+from tillcast import plans, streaming
 from tillcast.session import build_session
-from tillcast.streaming import alerts, demand, ingestion
 from tillcast.streaming.runner import Pace
 from tillcast.timeline import Timeline
 
-_BATCH_MODULES = (
-    *(imports, quality, preparation, incremental, exploration, diagnostics, smoothing, arima),
-    *(evaluation, competition, planning, catalogue, challengers),
-)
 
+def _find_jobs() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
+    """The public functions of a session and a data folder in the two job packages."""
+    for package in (plans, streaming):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                takes_data = inspect.getfullargspec(function).args == ["spark", "data_dir"]
+                if takes_data and not name.startswith("_"):
+                    yield name, function
 
-def _is_job(function: Callable) -> bool:
-    arguments = inspect.getfullargspec(function).args
-    return arguments == ["spark", "data_dir"] and not function.__name__.startswith("_")
 
-
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (*_BATCH_MODULES, ingestion, demand, alerts)
-    for name, function in vars(module).items()
-    if inspect.isfunction(function) and _is_job(function)
-}
+JOBS = dict(sorted(_find_jobs()))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

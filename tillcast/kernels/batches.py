@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -51,12 +52,12 @@ def _groups_by_length(lengths: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
     """Rows that share a padded width.
 
     The width depends on a row's own length alone. One very long series therefore does not inflate
-    the others, and no result depends, even in its last bit, on which rows share a batch.
+    the others, and a search takes the same steps whichever rows share its batch.
     """
     widths = 2 ** np.ceil(np.log2(np.maximum(lengths, _SHORTEST_WIDTH))).astype(np.int64)
     for width in np.unique(widths[lengths > 0]):
         rows = np.flatnonzero((widths == width) & (lengths > 0))
-        for group in np.array_split(rows, -(-len(rows) * width // _VALUES_PER_CALL)):
+        for group in np.array_split(rows, math.ceil(len(rows) * width / _VALUES_PER_CALL)):
             yield group, int(width)
 
 

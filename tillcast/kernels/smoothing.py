@@ -7,6 +7,7 @@ gamma, phi, the starting level and trend and, with a season, its 12 starting val
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 
@@ -36,50 +37,63 @@ GRIDS = {
 }
 GRID_TIE = 1e-9
 
-_ALPHA, _BETA, _GAMMA, _PHI, _LEVEL, _TREND, _SEASON = range(7)
-
-# Seed values of alpha: with the least beta and gamma, and with beta as large as alpha.
+# Seed values of alpha: three ladders with the least beta and gamma, and one with beta equal to alpha.
 _FINE_LADDER = np.linspace(0, 1, 50) ** 2
 _LADDER = np.linspace(0, 1, 11)
 _SHORT_LADDER = (0, 0.1, 0.3, 0.6, 1)
 _FULL_TREND_LADDER = (0.02, 0.05, 0.12, 0.25, 0.8)
+_SEED_DAMPING = 0.95
 
+_ALPHA, _BETA, _GAMMA, _PHI, _LEVEL, _TREND, _SEASON = range(7)
 _POINTS_PER_GRID_PASS = 8192
 _ROWS_PER_SEARCH = 2048
 
 
+class _Group:
+    """Series ``y`` of lengths ``n`` whose ``specs`` share one kind of season."""
+
+    def __init__(self, y: np.ndarray, n: np.ndarray, specs: np.ndarray) -> None:
+        error, trend, season = np.array([spec.split(",") for spec in specs]).T
+        self.y, self.n, self.specs, self.season = y, n, specs, season[0]
+        self.is_relative, self.has_trend, self.is_damped = error == "M", trend != "N", trend == "Ad"
+        self.rows = np.arange(len(n))
+
+
 def fit_on_grid(y: np.ndarray, n: np.ndarray, specs: np.ndarray) -> Fields:
     """Choose the grid weights with the least squared error, from starts fixed by the first months."""
-    return _fit_groups(_best_on_grid, specs, y, n, specs)
+    return _fit_groups(_best_on_grid, y, n, specs, labels=specs)
 
 
 def fit_by_likelihood(y: np.ndarray, n: np.ndarray, specs: np.ndarray) -> Fields:
     """Estimate weights and starting states together by maximum likelihood."""
-    return _fit_groups(_most_likely, _spec_parts(specs)[2], y, n, specs)
+    return _fit_groups(_most_likely, y, n, specs, labels=np.array([spec[-1] for spec in specs]))
 
 
 def _fit_groups(
-    estimate: Callable[..., np.ndarray],
-    groups: np.ndarray,
+    estimate: Callable[[_Group], np.ndarray],
     y: np.ndarray,
     n: np.ndarray,
     specs: np.ndarray,
+    labels: np.ndarray,
 ) -> Fields:
-    fields: Fields = {}
-    for group in set(groups):
-        members = np.flatnonzero(groups == group)
-        members = members[np.argsort(n[members])]
-        for rows in np.array_split(members, -(-len(members) // _ROWS_PER_SEARCH)):
-            batch = y[rows], n[rows], specs[rows]
-            for name, values in _describe(*batch, estimate(*batch)).items():
-                if name not in fields:
-                    fields[name] = np.empty((len(n), *values.shape[1:]))
-                fields[name][rows] = values
-    return fields
+    done, results = [], []
+    for label in set(labels):
+        members = np.flatnonzero(labels == label)
+        for rows in _chunks(members[np.argsort(n[members])], _ROWS_PER_SEARCH):
+            group = _Group(y[rows], n[rows], specs[rows])
+            results.append(_describe(group, estimate(group)))
+            done.append(rows)
+    order = np.argsort(np.concatenate(done))
+    return {name: np.concatenate([fields[name] for fields in results])[order] for name in results[0]}
+
+
+def _chunks(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return np.array_split(rows, math.ceil(len(rows) / size))
 
 
-def _spec_parts(specs: np.ndarray) -> np.ndarray:
-    return np.array([spec.split(",") for spec in specs]).T
+def _by_month(y: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """One line per month, so that each step of a recursion reads adjacent values."""
+    return np.ascontiguousarray(y[:, : n.max()].T)
 
 
 def _walk(months: np.ndarray, parameters: np.ndarray, season_kind: str) -> Iterator[tuple]:
@@ -118,146 +132,161 @@ def _likelihood_terms(
     return errors / unit, np.log(np.abs(unit)).sum(axis=0) / n
 
 
-def _best_on_grid(y: np.ndarray, n: np.ndarray, specs: np.ndarray) -> np.ndarray:
-    spec, year = specs[0], MONTHS_PER_YEAR
-    level, trend, season = y[:, 0], np.zeros(len(n)), []
+def _fixed_starts(y: np.ndarray, spec: str) -> list[np.ndarray]:
+    """The level, trend and seasonal values from which the first months are predicted exactly."""
+    if spec == SES:
+        return [y[:, 0], np.zeros(len(y))]
     if spec == HOLT:
-        trend = y[:, 1] - y[:, 0]
-        level = y[:, 0] - trend
-    elif spec == HOLT_WINTERS:
-        first_year, second_year = y[:, :year].mean(axis=1), y[:, year : 2 * year].mean(axis=1)
-        trend = (second_year - first_year) / year
-        level = first_year - (year + 1) / 2 * trend
-        season = [y[:, i] - level - (i + 1) * trend for i in range(year)]
-    fixed = np.array([np.ones(len(n)), level, trend, *season])
-    grid = np.array(GRIDS[spec]).T / 100
+        return [2 * y[:, 0] - y[:, 1], y[:, 1] - y[:, 0]]
+    year = MONTHS_PER_YEAR
+    first_year, second_year = y[:, :year].mean(axis=1), y[:, year : 2 * year].mean(axis=1)
+    trend = (second_year - first_year) / year
+    level = first_year - (year + 1) / 2 * trend
+    return [level, trend, *(y[:, i] - level - (i + 1) * trend for i in range(year))]
+
 
+def _best_on_grid(group: _Group) -> np.ndarray:
+    grid = np.array(GRIDS[group.specs[0]]).T / 100
+    undamped_starts = np.array([np.ones(len(group.n)), *_fixed_starts(group.y, group.specs[0])])
     best = []
-    for rows in np.array_split(np.arange(len(n)), -(-grid[0].size * len(n) // _POINTS_PER_GRID_PASS)):
-        months = np.ascontiguousarray(y[rows, : n[rows].max()].T)
-        weights = grid[:, :, None].repeat(len(rows), axis=2)
+    for rows in _chunks(group.rows, _POINTS_PER_GRID_PASS // grid.shape[1]):
+        n, weights = group.n[rows], grid[:, :, None].repeat(len(rows), axis=2)
+        steps = _walk(_by_month(group.y[rows], n), [*weights, *undamped_starts[:, rows]], group.season)
         sse = np.zeros(weights.shape[1:])
-        for t, (error, *_) in enumerate(_walk(months, [*weights, *fixed[:, rows]], spec[-1])):
-            np.add(sse, error * error, out=sse, where=t < n[rows].min() or t < n[rows])
+        for t, (error, *_) in enumerate(steps):
+            sse += error**2 if t < n.min() else np.where(t < n, error**2, 0)
         lowest = np.nanmin(sse, axis=0)
         best.append((sse <= lowest + GRID_TIE * (1 + lowest)).argmax(axis=0))
-    return np.vstack([grid[:, np.concatenate(best)], fixed])
+    return np.vstack([grid[:, np.concatenate(best)], undamped_starts])
 
 
-def _most_likely(y: np.ndarray, n: np.ndarray, specs: np.ndarray) -> np.ndarray:
-    """Try seed weights, each with its best starts, and descend from the best of them.
+def _most_likely(group: _Group) -> np.ndarray:
+    """Try seed weights, each with its best starts, and descend from the best of them."""
+    scale = np.where(group.y.any(axis=1), np.abs(group.y).sum(axis=1) / group.n, 1)
+    y = group.y / scale[:, None]
 
-    The search sees the series divided by their mean size, beta and gamma as shares of the room
-    that alpha leaves them, and 11 seasonal values, so that all constraints are plain bounds.
-    """
-    error_kind, trend_kind, (season_kind, *_) = _spec_parts(specs)
-    has_trend, is_damped, is_relative = trend_kind != "N", trend_kind == "Ad", error_kind == "M"
-    scale = np.abs(y).sum(axis=1) / n + ~y.any(axis=1)
-    scaled = y / scale[:, None]
-
-    def to_parameters(point: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        alpha, season = point[_ALPHA], point[_SEASON:]
-        beta = _between(alpha, point[_BETA]) * has_trend[rows]
-        gamma = _between(1 - alpha, point[_GAMMA])
-        last = [MONTHS_PER_YEAR * (season_kind == "M") - sum(season)] if len(season) else []
-        return np.vstack([alpha, beta, gamma, point[_PHI:], *last])
-
-    def one_step_errors(point: np.ndarray, rows: np.ndarray, relative: np.ndarray) -> np.ndarray:
-        months = np.ascontiguousarray(scaled[rows, : n[rows].max()].T)
-        steps = _walk(months, to_parameters(point, rows), season_kind)
+    def one_step_errors(points: np.ndarray, rows: np.ndarray, relative: bool) -> np.ndarray:
+        n = group.n[rows]
+        months = _by_month(y[rows], n)
+        steps = _walk(months, _to_parameters(group, points, rows), group.season)
         errors = np.array([error for error, *_ in steps])
-        errors, log_unit = _likelihood_terms(months, errors, n[rows], relative[rows])
+        errors, log_unit = _likelihood_terms(months, errors, n, group.is_relative[rows] & relative)
         return errors * np.exp(log_unit)
 
-    residuals = in_blocks(partial(one_step_errors, relative=is_relative), y.shape[1])
-    absolute = in_blocks(partial(one_step_errors, relative=np.zeros_like(is_relative)), y.shape[1])
-    guess = _first_guess(scaled, n, season_kind)
-    guess[:, _PHI] = np.where(is_damped, 0.95, 1.0)
-    lower, upper = np.full_like(guess, -np.inf), np.full_like(guess, np.inf)
-    lower[:, :_PHI], upper[:, :_PHI] = (MIN_WEIGHT, 0, 0), (MAX_WEIGHT - 1e-15, 1, season_kind != "N")
-    lower[:, _PHI], upper[:, _PHI] = np.where(is_damped, [[MIN_DAMPING], [MAX_DAMPING]], 1.0)
-    upper[~has_trend, _BETA] = lower[~has_trend, _TREND] = upper[~has_trend, _TREND] = 0
-
-    owners, seeds = _seed_weights(y, n, specs)
-    points, cost = np.hstack([seeds, guess[owners, _PHI:]]), np.empty(len(owners))
-    for part in np.array_split(np.arange(len(owners)), -(-len(owners) // _ROWS_PER_SEARCH)):
-        rows = owners[part]
-        points[part] = linear_step(absolute, points[part], rows, np.isinf(upper[rows]))
-        cost[part] = sum_of_squares(residuals(points[part], rows))
+    absolute = in_blocks(partial(one_step_errors, relative=False), y.shape[1])
+    residuals = in_blocks(partial(one_step_errors, relative=True), y.shape[1])
+    guess = _first_guess(group, y)
+    lower, upper = _bounds(group, guess.shape)
+
+    owners, weights = _seed_weights(group)
+    seeds, cost = np.hstack([weights, guess[owners, _PHI:]]), np.empty(len(owners))
+    for part in _chunks(np.arange(len(owners)), _ROWS_PER_SEARCH):
+        is_start = np.isinf(upper[owners[part]])
+        seeds[part] = linear_step(absolute, seeds[part], owners[part], is_start)
+        cost[part] = sum_of_squares(residuals(seeds[part], owners[part]))
     ranked = np.lexsort((cost, owners))
-    start = points[ranked[np.searchsorted(owners[ranked], np.arange(len(n)))]]
+    best_seeds = seeds[ranked[np.searchsorted(owners[ranked], group.rows)]]
 
-    reached, _ = minimise(residuals, start, lower, upper)
-    parameters = to_parameters(reached.T, np.arange(len(n)))
-    parameters[_LEVEL : _SEASON if season_kind == "M" else None] *= scale
+    reached, _ = minimise(residuals, best_seeds, lower, upper)
+    parameters = _to_parameters(group, reached.T, group.rows)
+    parameters[_LEVEL : _SEASON if group.season == "M" else None] *= scale
     return parameters
 
 
-def _between(highest: np.ndarray, share: np.ndarray) -> np.ndarray:
-    return np.minimum(MIN_WEIGHT + share * (highest - MIN_WEIGHT), np.maximum(share, 1) * highest)
+def _to_parameters(group: _Group, points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The parameters at points of the search, in which all constraints are plain bounds.
+
+    A point has beta and gamma as shares of the room that alpha leaves them, and 11 seasonal values.
+    """
+    alpha, season = points[_ALPHA], points[_SEASON:]
+    beta = _weight(points[_BETA], highest=alpha) * group.has_trend[rows]
+    gamma = _weight(points[_GAMMA], highest=1 - alpha)
+    seasonal_total = MONTHS_PER_YEAR if group.season == "M" else 0
+    twelfth = [seasonal_total - sum(season)] if len(season) else []
+    return np.vstack([alpha, beta, gamma, points[_PHI:], *twelfth])
+
+
+def _weight(share: np.ndarray, highest: np.ndarray) -> np.ndarray:
+    return np.where(share == 1, highest, MIN_WEIGHT + share * (highest - MIN_WEIGHT))
 
 
-def _first_guess(y: np.ndarray, n: np.ndarray, season_kind: str) -> np.ndarray:
+def _share(weight: np.ndarray, highest: np.ndarray) -> np.ndarray:
+    return np.clip((weight - MIN_WEIGHT) / (highest - MIN_WEIGHT), 0, 1)
+
+
+def _bounds(group: _Group, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The limits of the search. What a model lacks is pinned by equal limits."""
+    lower, upper = np.full(shape, -np.inf), np.full(shape, np.inf)
+    # Alpha stops a hair short, or rounding would leave gamma no room at all.
+    lower[:, _ALPHA], upper[:, _ALPHA] = MIN_WEIGHT, MAX_WEIGHT - 1e-15
+    lower[:, _BETA], upper[:, _BETA] = 0, np.where(group.has_trend, 1, 0)
+    lower[:, _GAMMA], upper[:, _GAMMA] = 0, 0 if group.season == "N" else 1
+    lower[:, _PHI] = np.where(group.is_damped, MIN_DAMPING, 1)
+    upper[:, _PHI] = np.where(group.is_damped, MAX_DAMPING, 1)
+    lower[~group.has_trend, _TREND] = upper[~group.has_trend, _TREND] = 0
+    return lower, upper
+
+
+def _first_guess(group: _Group, y: np.ndarray) -> np.ndarray:
     """No trend, the first year's level, and each calendar month's mean relative to the others."""
-    year = MONTHS_PER_YEAR
+    n, year = group.n, MONTHS_PER_YEAR
     guess = np.zeros((len(n), _SEASON))
+    guess[:, _PHI] = np.where(group.is_damped, _SEED_DAMPING, 1)
     guess[:, _LEVEL] = y[:, :year].sum(axis=1) / np.minimum(n, year)
-    if season_kind == "N":
+    if group.season == "N":
         return guess
     means = np.column_stack([y[:, i::year].sum(axis=1) / np.ceil((n - i) / year) for i in range(year)])
     overall = means.mean(axis=1, keepdims=True)
-    return np.hstack([guess, (means / overall if season_kind == "M" else means - overall)[:, :-1]])
+    pattern = means / overall if group.season == "M" else means - overall
+    return np.hstack([guess, pattern[:, :-1]])
 
 
-def _seed_weights(y: np.ndarray, n: np.ndarray, specs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and weights to start from, as the search sees them.
+def _seed_weights(group: _Group) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each seed, and its weights as the search sees them.
 
-    The classic models get a ladder of alphas and their grid optimum, so that their estimate is
-    never worse than either; without a trend, the ladder is fine enough to find the global optimum.
+    The classic models get a ladder of alphas and their grid optimum, so that their estimate is never
+    worse than either. With a level alone, the ladder is fine enough to find the global optimum.
     """
     owners, seeds = [], []
-    for spec in sorted(set(specs)):
-        rows = np.flatnonzero(specs == spec)
-        alphas = _FINE_LADDER if spec.endswith("N,N") else _LADDER if spec in GRIDS else _SHORT_LADDER
-        ladder = [(np.clip(alpha, MIN_WEIGHT, 0.999), 0, 0) for alpha in alphas]
-        ladder += [(alpha, 1, 0) for alpha in _FULL_TREND_LADDER if ",N," not in spec]
+    for spec in set(group.specs):
+        rows = np.flatnonzero(group.specs == spec)
+        alphas = _LADDER if spec in GRIDS else _SHORT_LADDER
+        ladder = [(alpha, 0, 0) for alpha in (_FINE_LADDER if spec.endswith("N,N") else alphas)]
+        if group.has_trend[rows[0]]:
+            ladder += [(alpha, 1, 0) for alpha in _FULL_TREND_LADDER]
         owners.append(rows.repeat(len(ladder)))
-        seeds.append(np.tile(ladder, (len(rows), 1)))
+        seeds.append(np.tile(np.clip(ladder, (MIN_WEIGHT, 0, 0), (0.999, 1, 1)), (len(rows), 1)))
         if spec in GRIDS:
-            alpha, beta, gamma = _best_on_grid(y[rows], n[rows], specs[rows])[:_PHI]
-            shares = (np.array([beta, gamma]) - MIN_WEIGHT) / (np.array([alpha, 1 - alpha]) - MIN_WEIGHT)
+            alpha, beta, gamma = _best_on_grid(_Group(group.y[rows], group.n[rows], group.specs[rows]))[:_PHI]
             owners.append(rows)
-            seeds.append(np.column_stack([alpha, *shares.clip(0, 1)]))
+            seeds.append(np.column_stack([alpha, _share(beta, alpha), _share(gamma, 1 - alpha)]))
     return np.concatenate(owners), np.vstack(seeds)
 
 
-def _describe(y: np.ndarray, n: np.ndarray, specs: np.ndarray, parameters: np.ndarray) -> Fields:
+def _describe(group: _Group, parameters: np.ndarray) -> Fields:
     """Run the chosen models. ``season`` starts with the month after the series ends."""
-    error_kind, trend_kind, season_kind = _spec_parts(specs)
-    months = np.ascontiguousarray(y.T)
-    errors = np.full(months.shape, np.nan)
+    n, months = group.n, _by_month(group.y, group.n)
+    errors = np.full(group.y.T.shape, np.nan)
     first, last = np.full((2, 2 + MONTHS_PER_YEAR, len(n)), np.nan)
     first[: len(parameters) - _LEVEL] = parameters[_LEVEL:]
-    steps = _walk(months[: n.max()], parameters, season_kind[0])
-    for t, (error, level, trend, season) in enumerate(steps):
+    for t, (error, level, trend, season) in enumerate(_walk(months, parameters, group.season)):
         errors[t] = np.where(t < n, error, np.nan)
         if (ends := n == t + 1).any():
             ahead = (t + 1) % MONTHS_PER_YEAR
             states = np.array([level, trend, *season[ahead:], *season[:ahead]])
             last[: len(states), ends] = states[:, ends]
-    measured, log_unit = _likelihood_terms(months, errors, n, error_kind == "M")
+    measured, log_unit = _likelihood_terms(months, errors[: len(months)], n, group.is_relative)
     sse = (measured**2).sum(axis=0)
-    with_trend = np.where(trend_kind == "N", np.nan, 1.0)
     return {
         "alpha": parameters[_ALPHA],
-        "beta": parameters[_BETA] * with_trend,
-        "gamma": np.where(season_kind == "N", np.nan, parameters[_GAMMA]),
-        "phi": np.where(trend_kind == "Ad", parameters[_PHI], np.nan),
+        "beta": np.where(group.has_trend, parameters[_BETA], np.nan),
+        "gamma": np.where(group.season != "N", parameters[_GAMMA], np.nan),
+        "phi": np.where(group.is_damped, parameters[_PHI], np.nan),
         "level0": first[0],
-        "trend0": first[1] * with_trend,
+        "trend0": np.where(group.has_trend, first[1], np.nan),
         "season0": first[2:].T,
         "level": last[0],
-        "trend": last[1] * with_trend,
+        "trend": np.where(group.has_trend, last[1], np.nan),
         "season": last[2:].T,
         "residuals": errors.T,
         "sse": sse,

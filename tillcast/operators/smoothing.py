@@ -100,7 +100,10 @@ def smooth_then_choose_ets(
 
 
 def with_forecast(fits: DataFrame, horizon: int, skipped: int = 0) -> DataFrame:
-    """Add ``yhat_path``, the forecasts that lie the array ``steps`` of months after the final states."""
+    """Add ``yhat_path``, leaving out the first ``skipped`` months after the final states.
+
+    The array ``steps`` records how many months ahead each forecast lies.
+    """
     steps = F.sequence(F.lit(skipped + 1), F.lit(skipped + horizon))
     path = F.transform(steps, lambda step: _additive_part(step) * _seasonal_factor(step))
     return fits.withColumns({"steps": steps, "yhat_path": path})
@@ -122,7 +125,8 @@ def with_standard_errors(fits: DataFrame) -> DataFrame:
         return let(total(passed_on), with_inherited)
 
     def at_steps(months: Column) -> Column:
-        return F.transform("steps", lambda step: F.sqrt(months[step - 1]["error"]) * F.abs(_seasonal_factor(step)))
+        variances = months["error"]
+        return F.transform("steps", lambda step: F.sqrt(variances[step - 1]) * F.abs(_seasonal_factor(step)))
 
     every_step = F.sequence(F.lit(1), F.array_max("steps"))
     no_months = F.array().cast("array<struct<shock: double, error: double>>")

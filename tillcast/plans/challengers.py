@@ -21,7 +21,11 @@ def intermittent_forecast(
     """Croston's forecast for every rarely selling item, with its held-out error."""
     fits = intermittent.croston(Stages(spark, data_dir, timeline).training(), timeline.horizon)
     return fits.select(
-        *("item_id", "n", "n_positive", "mean_size", "mean_interval"),
+        "item_id",
+        "n",
+        "n_positive",
+        "mean_size",
+        "mean_interval",
         F.col("yhat_path")[0].alias("yhat"),
         root_mean_square(held_out_errors()).alias("test_rmse"),
     )

@@ -67,7 +67,7 @@ def kpss_diff_order(
 def series_autocorrelation(
     spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
-    """Autocorrelations and partial autocorrelations, to judge seasonality and ARIMA orders."""
+    """Autocorrelations and partial autocorrelations, which reveal seasonality and suggest ARIMA orders."""
     return stationarity.correlogram(_testable(Stages(spark, data_dir, timeline)), ITEM)
 
 

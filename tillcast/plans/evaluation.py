@@ -55,7 +55,11 @@ def select_baseline(
     """For each item, the simplest model whose held-out error is close to the best."""
     chosen = planning.choose_models(Stages(spark, data_dir, timeline).training(), ITEM, timeline.horizon)
     return chosen.where("is_baseline").select(
-        *("item_id", "n_models", "model", "rmse", "best_rmse"),
+        "item_id",
+        "n_models",
+        "model",
+        "rmse",
+        "best_rmse",
         *per_horizon("yhat_path", "yhat", timeline.horizon),
     )
 
@@ -97,7 +101,8 @@ def calibrated_intervals(
     """Held-out forecasts with bounds sized by backtests within the training months, not by theory."""
     stages = Stages(spark, data_dir, timeline)
     past_fits = planning.backtest_fits(stages.training(), timeline.horizon, origins)
-    rows = evaluation.with_calibrated_bounds(stages.grid_forecasts(), smoothing.with_standard_errors(past_fits))
+    past_fits = smoothing.with_standard_errors(past_fits)
+    rows = evaluation.with_calibrated_bounds(stages.grid_forecasts(), past_fits)
     return rows.select(*_FIT, "month_start", "horizon", "yhat", "se", "z80", "z95", *BOUNDS)
 
 

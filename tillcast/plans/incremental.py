@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,15 +81,16 @@ def resent_files_upsert(
     """Merge delivered sales files into the stored monthly demand; a file sent again replaces itself.
 
     The table ``current_deliveries`` names the delivery in force for each file name. When a later
-    one takes its place, its units are withdrawn in the same merge that adds the new ones.
+    one takes its place, its units are withdrawn in the same merge that adds the new ones. A month
+    is shown as long as any of its ``sources``, the history or a current delivery, remains.
     """
     stages, warehouse = Stages(spark, data_dir), Warehouse.for_job(spark, "resent_files", output_dir)
     month = ["item_id", "month_start", "store_id"]
+    month_schema = "item_id bigint, month_start date, store_id bigint"
     table = UpsertTable(
         warehouse,
         "monthly_demand",
-        "item_id bigint, month_start date, store_id bigint, "
-        "history_units bigint, file_units bigint, sources bigint",
+        f"{month_schema}, history_units bigint, file_units bigint, sources bigint",
         totals_by(month),
         partition=F.year("month_start"),
     )
@@ -98,24 +100,29 @@ def resent_files_upsert(
         "file_name string, file_id bigint, received_at timestamp_ntz",
         deliveries.current_deliveries,
     )
-    units, sign = F.col("units"), F.col("sign")
     pending = [batch for batch in _batches(cutoffs) if not register.has_applied(batch)]
-    if pending:
-        files = stages.inputs.read("sales_files")
-        history = {"history_units": units, "file_units": F.lit(0), "sources": F.lit(1)}
-        _, delivered, arrivals = run_together(
-            spark,
-            lambda: table.merge("history", stages.monthly().withColumns(history)),
-            lambda: warehouse.replace("delivered_units", deliveries.units_per_file(files, stages.items())),
-            lambda: warehouse.replace("arrivals", deliveries.with_content(files)),
-        )
-        signed = {"history_units": F.lit(0), "file_units": sign * units, "sources": sign}
-        for batch in pending:
-            arrived = arrivals.where(_batch_of("received_at", cutoffs) == batch)
-            # The register moves last, so a restart in between works out the same replacements.
-            changed = deliveries.replacements(register.read(), arrived)
-            table.merge(batch, delivered.join(changed, "file_id").withColumns(signed))
-            register.merge(batch, arrived)
+    files, number = stages.inputs.read("sales_files"), _batch_of("received_at", cutoffs)
+    units, sign = F.col("units"), F.col("sign")
+    as_history = {"history_units": units, "file_units": F.lit(0), "sources": F.lit(1)}
+    as_change = {"history_units": F.lit(0), "file_units": sign * units, "sources": sign}
+
+    def parse(batch: int) -> DataFrame:
+        """Keep each delivery's units, in case they must be withdrawn; return the batch's deliveries."""
+        arrived = files.where(number == batch)
+        warehouse.append_batch("delivered_units", batch, deliveries.units_per_file(arrived, stages.items()))
+        return warehouse.store_once(f"arrivals/batch={batch}", deliveries.with_content(arrived))
+
+    _, *arrivals = run_together(
+        spark,
+        partial(table.merge, "history", stages.monthly().withColumns(as_history)),
+        *(partial(parse, batch) for batch in pending),
+    )
+    delivered = warehouse.read_batches("delivered_units", f"file_id bigint, {month_schema}, units bigint")
+    for batch, arrived in zip(pending, arrivals):
+        # The register moves last, so a restart in between works out the same replacements.
+        changed = deliveries.replacements(register.read(), arrived)
+        table.merge(batch, delivered.join(changed, "file_id").withColumns(as_change))
+        register.merge(batch, arrived)
     total = (F.col("history_units") + F.col("file_units")).alias("units")
     return table.read().where(F.col("sources") > 0).select(*month, "history_units", "file_units", total)
 

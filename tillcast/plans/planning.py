@@ -5,67 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators import deliveries, demand, evaluation, hierarchy, planning, pricing, quality, smoothing
+from tillcast.operators import deliveries, demand, evaluation, hierarchy, planning, pricing
 from tillcast.operators.forecasts import forecast_rows, is_fitted
 from tillcast.operators.series import ITEM, pack
-from tillcast.plans.preparation import store_clean_sales
 from tillcast.plans.stages import Stages, item_series
-from tillcast.session import run_together
-from tillcast.sources.upsert_table import UpsertTable
 from tillcast.sources.warehouse import Warehouse, materialize
 from tillcast.timeline import DEFAULT_TIMELINE, MONTHS_PER_YEAR, Timeline, add_months
 
-PLAN_SCHEMA = (
-    "item_id bigint, store_id bigint, store_name string, month_start date, horizon int, n int, "
-    "status string, alpha double, level0 double, sse double, yhat double, "
-    "lo80 double, hi80 double, lo95 double, hi95 double"
-)
-
-
-def baseline_plan(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    timeline: Timeline = DEFAULT_TIMELINE,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """One restartable run from the raw tables to a published plan by simple exponential smoothing.
-
-    A run is named after its timeline and the state of its inputs, and keeps ``clean_sales``,
-    ``quality_report``, ``monthly_demand`` and ``models`` under ``runs/<name>``. Started again, it
-    skips the tables that it has completed. The plan appears as a new version of the table ``plan``,
-    whole or not at all; see :func:`published_plan`.
-    """
-    stages, warehouse = Stages(spark, data_dir), Warehouse.for_job(spark, "baseline_plan", output_dir)
-    tables = ("raw_sales", "menu_items", "restaurants")
-    stages.inputs.check(*tables)
-    name = f"{timeline.last_month:%Y-%m}_{timeline.horizon}_{stages.inputs.fingerprint(*tables)}"
-    plan, run = UpsertTable(warehouse, "plan", PLAN_SCHEMA), warehouse.section(f"runs/{name}")
-    versions = plan.applied_batches()
-    if versions and versions[-1].startswith(name):
-        return plan.read()
-
-    if run.is_complete("clean_sales"):
-        clean = run.read("clean_sales")
-        report = quality.quality_report(stages.typed(), stages.items(), stages.stores())
-    else:
-        clean, report = store_clean_sales(stages, run)
-
-    def store_models() -> DataFrame:
-        table = demand.to_demand_table(demand.monthly_units(clean, stages.items()), narrow=False)
-        series = item_series(demand.from_demand_table(run.store_once("monthly_demand", table)), timeline)
-        fits = smoothing.estimate(smoothing.with_models(series, [smoothing.SES]), timeline.horizon)
-        return run.store_once("models", smoothing.with_standard_errors(fits))
-
-    models, _ = run_together(spark, store_models, lambda: run.store_once("quality_report", report))
-    plan.rewrite(f"{name}_{len(versions)}", forecast_rows(demand.with_store_name(models, stages.stores())))
-    return plan.read()
-
-
-def published_plan(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The latest complete plan that :func:`baseline_plan` published in ``output_dir``."""
-    return UpsertTable(Warehouse(spark, output_dir), "plan", PLAN_SCHEMA).read()
-
 
 def chosen_model_plan(
     spark: SparkSession,

@@ -66,8 +66,10 @@ class Warehouse:
         return self.read(name, frame.schema) if self.is_complete(name) else self.replace(name, frame)
 
     def append_batch(self, name: str, batch: int, frame: DataFrame) -> None:
-        """Append rows as the table's partition for ``batch``, which a replay overwrites."""
-        self.write(f"{name}/batch={batch}", frame)
+        """Append rows as the table's partition for ``batch``, unless an earlier run completed it."""
+        partition = f"{name}/batch={batch}"
+        if not self.is_complete(partition):
+            self.write(partition, frame)
 
     def read_batches(self, name: str, schema: str) -> DataFrame:
         """All rows appended to a table, without their batch numbers."""

@@ -35,9 +35,7 @@ def stream_forecast_alerts(
     """
     stages = Stages(spark, data_dir, timeline)
     warehouse = Warehouse.for_job(spark, "alert_stream", output_dir)
-    baselines = smoothing.with_feasible_models(stages.training(), [smoothing.SES])
-    forecasts = forecast_rows(smoothing.with_standard_errors(smoothing.tune_on_grid(baselines, timeline.horizon)))
-    limits = warehouse.store_once("limits", forecasts.select(*_MONTH, "hi95"))
+    limits = warehouse.store_once("limits", _upper_bounds(stages))
     loads = UpsertTable(
         warehouse,
         "loads",
@@ -101,3 +99,9 @@ def first_crossings(loads: DataFrame, limits: DataFrame) -> DataFrame:
         F.col("reached").alias("units_at_alert"),
         "final_units",
     )
+
+
+def _upper_bounds(stages: Stages) -> DataFrame:
+    series = smoothing.with_feasible_models(stages.training(), [smoothing.SES])
+    fits = smoothing.tune_on_grid(series, stages.timeline.horizon)
+    return forecast_rows(smoothing.with_standard_errors(fits)).select(*_MONTH, "hi95")
