@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, rows_of
+from tests.support import LOADED, assert_matches_sql, assert_same_rows, physical_plan, rows_of, write_inputs
 from tillcast.definitions import sql_definition
+from tillcast.operators import deliveries
 from tillcast.operators.partitioning import lookup
 from tillcast.operators.profiling import numeric_summary
 from tillcast.operators.ranking import rank_rows
@@ -19,12 +20,14 @@ from tillcast.plans import (
     diagnostics,
     evaluation,
     exploration,
+    imports,
     planning,
     preparation,
     publishing,
     smoothing,
 )
 from tillcast.plans.stages import Stages
+from tillcast.sources.inputs import Inputs
 from tillcast.streaming import ingestion
 
 # The monthly sums, their packing, and the menu.
@@ -56,6 +59,16 @@ def test_lookup_spreads_identical_rows_of_hot_and_null_keys(spark, like_large_da
     assert max(sizes) < 1.6 * np.mean(sizes)
 
 
+def test_one_huge_delivery_is_parsed_by_many_tasks(spark, like_large_data, tmp_path):
+    # A made-up file with both line endings, empty lines and a lone carriage return at its end.
+    endings = ["\n", "\r\n", "\n\n"]
+    text = "".join(f"2022-01-02,{line},1,1{endings[line % 3]}" for line in range(75_000)) + "\r"
+    data_dir = write_inputs(tmp_path, sales_files=[(1, "huge.csv", LOADED, text)])
+    lines = deliveries.sales_lines(Inputs(spark, data_dir).read("sales_files"))
+    assert max(count for _, count in rows_of(lines.groupBy(F.spark_partition_id()).count())) < 25_000
+    assert_matches_sql(imports.sales_csv_load(spark, data_dir), data_dir, sql_definition("sales_csv_load"))
+
+
 def test_ranks_and_quartiles_across_many_ranges(spark, like_large_data):
     values = np.random.default_rng(4).integers(0, 500, 3001) * (np.arange(3001) % 3 > 0)
     frame = spark.createDataFrame(list(enumerate(values.tolist())), "id long, value long")

@@ -18,14 +18,16 @@ SALES_HEADER = ("date", "item_id", "price", "item_count")
 MENU_HEADER = ("id", "store_id", "name", "kcal", "cost")
 MENU_ATTRIBUTES = ("store_id", "item_name", "kcal", "unit_cost")
 
+LINES_PER_PIECE = 5000
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def sales_lines(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
+def sales_lines(deliveries: DataFrame, keep_skipped: bool = False) -> DataFrame:
     """One row per data line, with the ``status`` ``ok``, ``bad_width`` or ``bad_id``.
 
-    Lines that are ``ok`` have the columns of a raw sale. With ``keep_empty``, a delivery without
-    data lines gives one row whose ``line`` and ``status`` are null.
+    Lines that are ``ok`` have the columns of a raw sale. With ``keep_skipped``, skipped lines and
+    deliveries without text give rows too, whose ``line`` and ``status`` are null.
     """
     item_id = parse_id(_field(1))
     status = (
@@ -34,7 +36,7 @@ def sales_lines(deliveries: DataFrame, keep_empty: bool = False) -> DataFrame:
         .when(F.col("line").isNotNull(), "ok")
     )
     sale = {"sale_date": _field(0), "item_id": item_id, "price": _field(2), "item_count": _field(3)}
-    return _with_fields(_lines(deliveries, SALES_HEADER, keep_empty), status, sale)
+    return _with_fields(_lines(deliveries, SALES_HEADER, keep_skipped), status, sale)
 
 
 def menu_lines(deliveries: DataFrame) -> DataFrame:
@@ -120,17 +122,26 @@ def menu_changes(menu: DataFrame, original: DataFrame) -> DataFrame:
     return compared.select("item_id", *MENU_ATTRIBUTES, outcome.alias("outcome"))
 
 
-def _lines(deliveries: DataFrame, header: tuple[str, ...], keep_empty: bool = False) -> DataFrame:
-    """Number all lines from 1, then skip empty ones and the header wherever it stands."""
+def _pieces(deliveries: DataFrame) -> DataFrame:
+    """Cut each text into runs of lines and spread them, so that many tasks share one huge file."""
     text = F.col("csv_text")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    numbered = F.transform(
-        F.split(text, r"\r?\n"),
-        lambda line, index: F.struct((index + 1).alias("line_no"), line.alias("line")),
+    runs = F.regexp_extract_all(text, F.lit(rf"(?:[^\n]*+\n|[^\n]++){{1,{LINES_PER_PIECE}}}+"), 0)
+    pieces = deliveries.select("*", F.posexplode_outer(runs).alias("piece_no", "piece"))
+    return pieces.drop("csv_text").repartition("file_id", "piece_no")
+
+
+def _lines(deliveries: DataFrame, header: tuple[str, ...], keep_skipped: bool = False) -> DataFrame:
+    """Number all lines from 1, then skip empty ones and the header wherever it stands."""
+    lines = (
+        _pieces(deliveries)
+        .select("*", F.posexplode_outer(F.split("piece", r"\r?\n")).alias("position", "line"))
+        .withColumn("line_no", F.col("piece_no") * LINES_PER_PIECE + F.col("position") + 1)
+        .withColumn("line", F.when(~F.col("line").isin("", ",".join(header)), F.col("line")))
+        .drop("piece", "piece_no", "position")
     )
-    data_lines = F.filter(numbered, lambda entry: ~entry["line"].isin("", ",".join(header)))
-    expand = F.inline_outer if keep_empty else F.inline
-    lines = deliveries.select("*", expand(data_lines)).drop("csv_text")
+    if not keep_skipped:
+        lines = lines.where(F.col("line").isNotNull())
     return lines.withColumn("fields", once(F.split("line", ",")))
 
 

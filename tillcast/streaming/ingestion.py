@@ -30,7 +30,7 @@ def stream_sales_files(
     warehouse = Warehouse.for_job(spark, "delivery_stream", output_dir)
     files = Inputs(spark, data_dir).stream("sales_files", pace.files_per_batch)
     status = F.col("status")
-    lines = type_sales(deliveries.sales_lines(files, keep_empty=True)).withColumn(
+    lines = type_sales(deliveries.sales_lines(files, keep_skipped=True)).withColumn(
         "status", F.when(is_clean(), "clean").when(deliveries.is_ok(), "invalid").otherwise(status)
     )
 
