@@ -7,7 +7,7 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import LOADED, assert_matches_sql, assert_same_rows, rows_of, write_inputs
+from tests.support import LOADED, assert_matches_sql, assert_same_rows, rows_of, write_inputs, write_series
 from tillcast.definitions import sql_definition
 from tillcast.plans import exploration, preparation, quality
 from tillcast.sources.warehouse import Warehouse
@@ -59,6 +59,12 @@ def test_a_series_starts_in_its_own_first_month_and_gaps_do_not_shift_it(spark,
     )
 
 
+def test_series_with_gaps_can_be_left_out(spark, tmp_path):
+    data_dir = write_series(tmp_path, {1: [3, None, 2], 2: [0, 5], 3: [4, None]})
+    months = exploration.regular_series(spark, data_dir, complete_only=True)
+    assert_same_rows(months.select("item_id", "t", "y"), [(2, 1, 0.0), (2, 2, 5.0)])
+
+
 def test_strict_typing_names_the_unreadable_value(spark, tmp_path):
     readable = inputs_with(tmp_path / "a", SALES[:6])
     assert len(preparation.typed_sales(spark, readable, strict=True).collect()) == 6

@@ -8,7 +8,7 @@ gamma, phi, the starting level and trend and, with a season, its 12 starting val
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -17,6 +17,8 @@ from tillcast.kernels.batches import Fields
 from tillcast.kernels.least_squares import in_blocks, linear_step, minimise, sum_of_squares
 from tillcast.timeline import MONTHS_PER_YEAR
 
+Grids = Mapping[str, Sequence[tuple[float, float, float]]]
+
 FIT_SCHEMA = (
     "alpha double, beta double, gamma double, phi double, "
     "level0 double, trend0 double, season0 array<double>, "
@@ -28,12 +30,12 @@ SES, HOLT, HOLT_WINTERS = "A,N,N", "A,A,N", "A,A,A"
 MIN_WEIGHT, MAX_WEIGHT = 0.0001, 0.9999
 MIN_DAMPING, MAX_DAMPING = 0.8, 0.98
 
-# The tuning grids as (alpha, beta, gamma) in hundredths, in the order that breaks ties.
-_TREND_GRID = [(a, b) for a in (10, 30, 50, 70, 90) for b in (1, 10, 30) if b <= a]
-GRIDS = {
-    SES: [(a, 0, 0) for a in range(1, 100)],
+# The standard tuning grids as (alpha, beta, gamma), in the order that breaks ties.
+_TREND_GRID = [(a, b) for a in (0.1, 0.3, 0.5, 0.7, 0.9) for b in (0.01, 0.1, 0.3) if b <= a]
+GRIDS: Grids = {
+    SES: [(a / 100, 0, 0) for a in range(1, 100)],
     HOLT: [(a, b, 0) for a, b in _TREND_GRID],
-    HOLT_WINTERS: [(a, b, g) for a, b in _TREND_GRID for g in (5, 25, 45) if g < 100 - a],
+    HOLT_WINTERS: [(a, b, g) for a, b in _TREND_GRID for g in (0.05, 0.25, 0.45) if g < 1 - a],
 }
 GRID_TIE = 1e-9
 
@@ -59,9 +61,9 @@ class _Group:
         self.rows = np.arange(len(n))
 
 
-def fit_on_grid(y: np.ndarray, n: np.ndarray, specs: np.ndarray) -> Fields:
+def fit_on_grid(y: np.ndarray, n: np.ndarray, specs: np.ndarray, grids: Grids) -> Fields:
     """Choose the grid weights with the least squared error, from starts fixed by the first months."""
-    return _fit_groups(_best_on_grid, y, n, specs, labels=specs)
+    return _fit_groups(partial(_best_on_grid, grids=grids), y, n, specs, labels=specs)
 
 
 def fit_by_likelihood(y: np.ndarray, n: np.ndarray, specs: np.ndarray) -> Fields:
@@ -145,11 +147,11 @@ def _fixed_starts(y: np.ndarray, spec: str) -> list[np.ndarray]:
     return [level, trend, *(y[:, i] - level - (i + 1) * trend for i in range(year))]
 
 
-def _best_on_grid(group: _Group) -> np.ndarray:
-    grid = np.array(GRIDS[group.specs[0]]).T / 100
+def _best_on_grid(group: _Group, grids: Grids = GRIDS) -> np.ndarray:
+    grid = np.array(grids[group.specs[0]]).T
     undamped_starts = np.array([np.ones(len(group.n)), *_fixed_starts(group.y, group.specs[0])])
     best = []
-    for rows in _chunks(group.rows, _POINTS_PER_GRID_PASS // grid.shape[1]):
+    for rows in _chunks(group.rows, math.ceil(_POINTS_PER_GRID_PASS / grid.shape[1])):
         n, weights = group.n[rows], grid[:, :, None].repeat(len(rows), axis=2)
         steps = _walk(_by_month(group.y[rows], n), [*weights, *undamped_starts[:, rows]], group.season)
         sse = np.zeros(weights.shape[1:])

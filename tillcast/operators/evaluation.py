@@ -7,6 +7,7 @@ these measures need neither a join nor a shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ TEST_COLUMNS = ("q_stat", "p_value", "white_noise")
 SIGNIFICANCE = 0.05
 # Differences in units below this are rounding noise.
 NEGLIGIBLE_UNITS = 1e-6
+_TIE = 1e-9
 
 
 def held_out_errors() -> Column:
@@ -119,22 +121,24 @@ def with_tracking_signal(fits: DataFrame, months: int, limit: float) -> DataFram
 
 
 def mark_baseline(
-    fits: DataFrame, keys: Sequence[str], simplest_first: Sequence[str], tolerance: float = 0.05
+    fits: DataFrame,
+    keys: Sequence[str],
+    simplest_first: Sequence[str],
+    metric: Literal["rmse", "mae"] = "rmse",
+    tolerance: float = 0.05,
 ) -> DataFrame:
-    """Flag, per series, the simplest model whose held-out RMSE is within ``tolerance`` of the best.
+    """Flag, per series, the simplest model whose held-out error is within ``tolerance`` of the best.
 
-    Adds the held-out ``me``, ``rmse`` and ``mae``, ``n_models``, ``best_rmse`` and ``is_baseline``.
+    Adds the held-out ``me``, ``rmse`` and ``mae``, ``n_models``, ``best_<metric>`` and ``is_baseline``.
     """
-    rivals = Window.partitionBy(*keys)
+    rivals, best = Window.partitionBy(*keys), f"best_{metric}"
     complexity = F.array_position(F.lit(list(simplest_first)), F.col("model"))
-    is_adequate = F.col("rmse") <= (1 + tolerance) * F.col("best_rmse") + 1e-9
+    is_adequate = F.col(metric) <= (1 + tolerance) * F.col(best) + _TIE
     simplest_adequate = F.min(F.when(is_adequate, complexity)).over(rivals)
     return (
         fits.withColumn("errors", held_out_errors())
         .select(*fits.columns, *error_sizes(F.col("errors")))
-        .withColumns(
-            {"n_models": F.count("rmse").over(rivals).cast("int"), "best_rmse": F.min("rmse").over(rivals)}
-        )
+        .withColumns({"n_models": F.count(metric).over(rivals).cast("int"), best: F.min(metric).over(rivals)})
         .withColumn("is_baseline", complexity.eqNullSafe(simplest_adequate))
     )
 

@@ -62,7 +62,7 @@ def checks_by_load_day(typed: DataFrame, items: DataFrame) -> DataFrame:
     load_day = F.col("loaded_at").cast("date")
     delay = F.datediff(load_day, "sale_date")
     return (
-        lookup(typed, _known(items), "item_id", "left")
+        lookup(typed.drop("price"), _known(items), "item_id", "left")
         .groupBy(load_day.alias("load_day"))
         .agg(
             *row_checks(),

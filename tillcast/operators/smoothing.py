@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial, update_wrapper
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,12 +61,16 @@ def with_feasible_models(series: DataFrame, models: Sequence[SmoothingModel] = C
     return with_models(series, models).where(F.col("n") >= _of_model("min_months"))
 
 
-def tune_on_grid(series: DataFrame, horizon: int) -> DataFrame:
-    """Fit each row's classic ``model`` by a fixed grid of weights, from fixed starting states.
+def tune_on_grid(series: DataFrame, horizon: int, grids: kernel.Grids | None = None) -> DataFrame:
+    """Fit each row's classic ``model`` by a grid of weights, from fixed starting states.
 
     Unlike :func:`estimate`, the result does not depend on an optimiser, and it costs far less.
+    ``grids`` maps model names to other ``(alpha, beta, gamma)`` points than the standard ones, with 0
+    for a weight that the model lacks. A single point fixes the weights.
     """
-    return with_forecast(_fit(_with_spec(series), kernel.fit_on_grid, "ys"), horizon)
+    by_spec = {m.spec: (grids or {}).get(m.name, kernel.GRIDS[m.spec]) for m in CLASSIC_MODELS}
+    method = update_wrapper(partial(kernel.fit_on_grid, grids=by_spec), kernel.fit_on_grid)
+    return with_forecast(_fit(_with_spec(series), method, "ys"), horizon)
 
 
 def estimate(series: DataFrame, horizon: int) -> DataFrame:

@@ -47,10 +47,15 @@ def head_series(spark: SparkSession, data_dir: str, *, count: int = 6) -> DataFr
 
 
 def regular_series(
-    spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
+    spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE, complete_only: bool = False
 ) -> DataFrame:
-    """Every item's gap-free monthly series, with position ``t`` and calendar month ``season``."""
+    """Every item's gap-free monthly series, with position ``t`` and calendar month ``season``.
+
+    With ``complete_only``, series that have gaps are left out instead of filled.
+    """
     history = Stages(spark, data_dir, timeline).history()
+    if complete_only:
+        history = history.where(~F.array_contains("filled", True))
     return history.select(
         "item_id",
         "store_id",
