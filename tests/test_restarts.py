@@ -17,6 +17,8 @@ from tillcast.streaming import alerts, demand, ingestion
 from tillcast.streaming.runner import Pace
 from tillcast.timeline import Timeline
 
+LATER = datetime(2022, 5, 1, 3, 0, 0, 125)
+
 
 class Writes:
     """Records the tables that are written, and can stop a job before its next write."""
@@ -72,7 +74,7 @@ def scattered_dir(tmp_path) -> str:
     ("job", "working_tables"),
     [
         (incremental.monthly_demand_merge, 1),
-        (incremental.resent_files_upsert, 0),
+        (incremental.resent_files_upsert, 2),
         (incremental.model_state_update, 1),
         (imports.menu_csv_upsert, 1),
     ],
@@ -117,10 +119,26 @@ def test_stream_resumes(spark, scattered_dir, tmp_path, writes, job, definition,
         assert stored.read(table).count() == result.selectExpr(f"sum({counted})").first()[0] > 0
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "row"),
+    [
+        (incremental.monthly_demand_merge, "raw_sales", ("2019-06-01", 25, "1", "8", LATER)),
+        (incremental.resent_files_upsert, "sales_files", (20, "a.csv", LATER, "2022-02-02,7,1,40")),
+        (imports.menu_csv_upsert, "menu_files", (20, "m.csv", LATER, "60,4,Third,1,1")),
+    ],
+)
+def test_a_later_run_takes_in_what_has_arrived_since(spark, scattered_dir, tmp_path, job, table, row):
+    output = str(tmp_path / "out")
+    job(spark, scattered_dir, output_dir=output)
+    add_rows(tmp_path / "in", table, [row])
+    result = job(spark, scattered_dir, output_dir=output)
+    assert_matches_sql(result, scattered_dir, sql_definition(job.__name__))
+
+
 def test_a_file_that_arrives_later_can_move_the_start_of_a_series(spark, scattered_dir, tmp_path):
     output = str(tmp_path / "out")
     demand.stream_ses_level(spark, scattered_dir, output_dir=output)
-    add_rows(tmp_path / "in", "raw_sales", [("2015-06-01", 25, "1", "8", datetime(2022, 3, 1))])
+    add_rows(tmp_path / "in", "raw_sales", [("2015-06-01", 25, "1", "8", LATER)])
     result = demand.stream_ses_level(spark, scattered_dir, output_dir=output)
     assert result.where("item_id = 25").first()["first_month"] == date(2015, 6, 1)
     assert_matches_sql(result, scattered_dir, sql_definition("smoothed_level"))
@@ -160,7 +178,7 @@ def test_new_input_or_another_horizon_gives_a_new_plan(spark, scattered_dir, tmp
         return plan.where("item_id = 52").count()
 
     assert planned_months() == 0
-    add_rows(tmp_path / "in", "raw_sales", [("2021-06-01", 52, "1", "8", datetime(2022, 3, 1))])
+    add_rows(tmp_path / "in", "raw_sales", [("2021-06-01", 52, "1", "8", LATER)])
     assert (planned_months(), planned_months(timeline=Timeline(horizon=5)), planned_months()) == (3, 5, 3)
 
 

@@ -40,7 +40,9 @@ def database(spark):
     return Database(url, {"user": "planner", "password": "not-a-real-password"}, max_connections=3)
 
 
-def test_a_merge_rewrites_only_touched_partitions_and_only_once(spark, open_table, tmp_path):
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_a_merge_rewrites_only_touched_partitions_and_only_once(spark, settings, open_table, tmp_path, mode):
+    settings("spark.sql.sources.partitionOverwriteMode", mode)
     assert rows_of(open_table().read()) == []
     open_table().merge("a", spark.createDataFrame([(2020, 1), (2021, 2)], TOTALS))
     for _ in range(2):

@@ -88,25 +88,10 @@ def current_menu(versions: DataFrame) -> DataFrame:
     return last_per_key(versions, ["item_id"], ["received_at", "file_id", "line_no"])
 
 
-def replacements(current: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The deliveries whose standing changes when ``arrived`` meet the ``current`` ones.
-
-    ``sign`` is 1 for a delivery that becomes current and -1 for the one it replaces.
-    """
-
-    def stamped(deliveries: DataFrame, name: str) -> DataFrame:
-        return deliveries.select("file_name", F.struct("received_at", "file_id").alias(name))
-
-    def signed(name: str, sign: int) -> Column:
-        return F.struct(F.col(name)["file_id"].alias("file_id"), F.lit(sign).alias("sign"))
-
-    return (
-        stamped(current_deliveries(arrived), "new")
-        .join(stamped(current, "old"), "file_name", "left")
-        .where(F.col("old").isNull() | (F.col("new") > F.col("old")))
-        .select(F.inline(F.array(signed("new", 1), signed("old", -1))))
-        .where(F.col("file_id").isNotNull())
-    )
+def replacements(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ids that became current (``sign`` 1) or ceased to be (-1) between two sets of deliveries."""
+    signed = after.select("file_id", F.lit(1).alias("sign")).union(before.select("file_id", F.lit(-1)))
+    return signed.groupBy("file_id").agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
 
 
 def menu_changes(menu: DataFrame, original: DataFrame) -> DataFrame:

@@ -1,15 +1,15 @@
 """Jobs that bring stored tables up to date instead of rebuilding them.
 
-Input is cut into numbered batches at given moments. A batch is merged at most once, so a job that
-was stopped resumes with the first unfinished one. The last batch is open-ended and is closed by
-being merged: to take in what arrives after a run, add the moment of that run as a further cutoff.
+A merged batch is named after the latest moment of arrival that it holds. Each run takes in what arrived
+after the table's last batch, cut into further batches at the given cutoffs. So a stopped job resumes
+where it was, a repeated one changes nothing, and a later one adds only what is new. This assumes that
+rows appear in the input in the order of their moments; the streaming jobs do not.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ LOAD_CUTOFFS = (
 )
 DELIVERY_CUTOFFS = (datetime(2022, 3, 1),)
 
+_UNTIL = "_until_"
 _STATE_SCHEMA = (
     "item_id bigint, model string, spec string, last_month date, n int, "
     "alpha double, beta double, gamma double, phi double, sigma2 double, "
@@ -59,15 +60,17 @@ def monthly_demand_merge(
         totals_by(["year", "month", "item_id", "store_id"], first_load=F.min, last_load=F.max),
         partition=F.col("year"),
     )
-    pending = [load for load in _batches(cutoffs) if not table.has_applied(load)]
-    if pending:
-        number, load = _batch_of("loaded_at", cutoffs), F.col("load")
-        arrived = stages.clean().where(number.isin(pending))
-        monthly = monthly_units(arrived, stages.items(), by=[number.alias("load")])
-        staged = warehouse.replace("staged_loads", with_year_and_month(monthly, "month_start"), ["load"])
-        changes = staged.withColumns({"first_load": load, "last_load": load})
-        for batch in pending:
-            table.merge(batch, changes.where(load == batch))
+    load = F.col("load")
+    monthly = monthly_units(
+        stages.clean().where(_is_new("loaded_at", table)),
+        stages.items(),
+        measures=[F.max("loaded_at").alias("loaded_at")],
+        by=[_batch_number("loaded_at", cutoffs).alias("load")],
+    )
+    staged = warehouse.replace("staged_loads", with_year_and_month(monthly, "month_start"), ["load"])
+    changes = staged.withColumns({"first_load": load, "last_load": load})
+    for number, name in _batches(staged, "loaded_at", cutoffs):
+        table.merge(name, changes.where(load == number))
     return table.read()
 
 
@@ -80,51 +83,30 @@ def resent_files_upsert(
 ) -> DataFrame:
     """Merge delivered sales files into the stored monthly demand; a file sent again replaces itself.
 
-    The table ``current_deliveries`` names the delivery in force for each file name. When a later
-    one takes its place, its units are withdrawn in the same merge that adds the new ones. A month
-    is shown as long as any of its ``sources``, the history or a current delivery, remains.
+    When a delivery is replaced, its units are withdrawn in the same merge that adds the new ones. A
+    month is shown as long as any of its ``sources``, the history or a current delivery, remains.
     """
     stages, warehouse = Stages(spark, data_dir), Warehouse.for_job(spark, "resent_files", output_dir)
-    month = ["item_id", "month_start", "store_id"]
-    month_schema = "item_id bigint, month_start date, store_id bigint"
     table = UpsertTable(
         warehouse,
         "monthly_demand",
-        f"{month_schema}, history_units bigint, file_units bigint, sources bigint",
-        totals_by(month),
+        "item_id bigint, month_start date, store_id bigint, "
+        "history_units bigint, file_units bigint, sources bigint",
+        totals_by(["item_id", "month_start", "store_id"]),
         partition=F.year("month_start"),
     )
-    register = UpsertTable(
-        warehouse,
-        "current_deliveries",
-        "file_name string, file_id bigint, received_at timestamp_ntz",
-        deliveries.current_deliveries,
-    )
-    pending = [batch for batch in _batches(cutoffs) if not register.has_applied(batch)]
-    files, number = stages.inputs.read("sales_files"), _batch_of("received_at", cutoffs)
     units, sign = F.col("units"), F.col("sign")
     as_history = {"history_units": units, "file_units": F.lit(0), "sources": F.lit(1)}
     as_change = {"history_units": F.lit(0), "file_units": sign * units, "sources": sign}
 
-    def parse(batch: int) -> DataFrame:
-        """Keep each delivery's units, in case they must be withdrawn; return the batch's deliveries."""
-        arrived = files.where(number == batch)
-        warehouse.append_batch("delivered_units", batch, deliveries.units_per_file(arrived, stages.items()))
-        return warehouse.store_once(f"arrivals/batch={batch}", deliveries.with_content(arrived))
-
-    _, *arrivals = run_together(
-        spark,
-        partial(table.merge, "history", stages.monthly().withColumns(as_history)),
-        *(partial(parse, batch) for batch in pending),
-    )
-    delivered = warehouse.read_batches("delivered_units", f"file_id bigint, {month_schema}, units bigint")
-    for batch, arrived in zip(pending, arrivals):
-        # The register moves last, so a restart in between works out the same replacements.
-        changed = deliveries.replacements(register.read(), arrived)
-        table.merge(batch, delivered.join(changed, "file_id").withColumns(as_change))
-        register.merge(batch, arrived)
-    total = (F.col("history_units") + F.col("file_units")).alias("units")
-    return table.read().where(F.col("sources") > 0).select(*month, "history_units", "file_units", total)
+    table.merge("history", stages.monthly().withColumns(as_history))
+    files = stages.inputs.read("sales_files").where(_is_new("received_at", table))
+    for number, name in _batches(files, "received_at", cutoffs):
+        arrived = files.where(_batch_number("received_at", cutoffs) == number)
+        changes = _register_deliveries(arrived, stages.items(), warehouse, len(table.applied_batches()))
+        table.merge(name, changes.withColumns(as_change))
+    months = table.read().where(F.col("sources") > 0).drop("sources")
+    return months.withColumn("units", F.col("history_units") + F.col("file_units"))
 
 
 def model_state_update(
@@ -166,11 +148,41 @@ def model_state_update(
     )
 
 
-def _batches(cutoffs: Sequence[datetime]) -> range:
-    return range(1, len(cutoffs) + 2)
+def _register_deliveries(arrived: DataFrame, items: DataFrame, warehouse: Warehouse, step: int) -> DataFrame:
+    """Record the ``step``-th batch of deliveries; return the units to add (``sign`` 1) or withdraw (-1).
+
+    ``delivered_units`` keeps what each delivery brought, and ``current_deliveries`` the delivery in
+    force for each file name after each step. A step whose merge did not finish is simply redone.
+    """
+    register, valid = warehouse.section("current_deliveries"), deliveries.with_content(arrived)
+    before = register.read(f"step={step - 1}", valid.schema) if step > 1 else valid.limit(0)
+    units = deliveries.units_per_file(arrived, items)
+    after, _ = run_together(
+        warehouse.spark,
+        lambda: register.replace(f"step={step}", deliveries.current_deliveries(before.unionByName(valid))),
+        lambda: warehouse.write(f"delivered_units/step={step}", units),
+    )
+    delivered = warehouse.read("delivered_units", units.schema)
+    return delivered.join(deliveries.replacements(before, after), "file_id")
 
 
-def _batch_of(moment: str, cutoffs: Sequence[datetime]) -> Column:
+def _batch_number(moment: str, cutoffs: Sequence[datetime]) -> Column:
     """The number of the batch, from 1, in which a row's ``moment`` falls."""
-    passed = (F.col(moment) >= F.lit(cutoff.isoformat()).cast("timestamp_ntz") for cutoff in cutoffs)
+    passed = (F.col(moment) >= _as_moment(cutoff.isoformat()) for cutoff in cutoffs)
     return sum((has_passed.cast("int") for has_passed in passed), F.lit(1))
+
+
+def _batches(rows: DataFrame, moment: str, cutoffs: Sequence[datetime]) -> list[tuple[int, str]]:
+    """The number and name of each batch that has rows, in order."""
+    latest = rows.groupBy(_batch_number(moment, cutoffs).alias("number")).agg(F.max(moment)).collect()
+    return [(number, f"{number}{_UNTIL}{at.isoformat().replace(':', '.')}") for number, at in sorted(latest)]
+
+
+def _is_new(moment: str, table: UpsertTable) -> Column:
+    """Whether a row arrived after everything that the table holds."""
+    marks = [name.partition(_UNTIL)[2] for name in table.applied_batches() if _UNTIL in name]
+    return F.col(moment) > _as_moment(marks[-1].replace(".", ":", 2)) if marks else F.lit(True)
+
+
+def _as_moment(text: str) -> Column:
+    return F.lit(text).cast("timestamp_ntz")

@@ -14,6 +14,12 @@ from tillcast.sources import filesystem
 
 COMPLETION_MARKER = "_SUCCESS"
 
+# Whatever the session prefers, a write must replace the whole table and leave the marker.
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -44,7 +50,7 @@ class Warehouse:
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store ``frame`` as the table, in place of any earlier content."""
-        writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = frame.write.options(**_WRITE_OPTIONS)
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:

@@ -55,7 +55,7 @@ def stream_forecast_alerts(
         arrived = sales.groupBy(*_MONTH, "loaded_at").agg(F.sum("item_count").alias("units"))
         with cached(arrived) as changes:
             loads.merge(batch, changes)
-            watched = limits.join(changes, _MONTH, "left_semi")
+            watched = limits.join(changes.select(*_MONTH).distinct(), _MONTH)
             alerts.merge(batch, first_crossings(loads.read(), watched).withColumn("batch", F.lit(batch)))
 
     sales_stream = (
