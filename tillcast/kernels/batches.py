@@ -37,12 +37,14 @@ def apply_kernel(kernel: Callable[..., Fields], schema: str, *columns: Column |
         for rows, width in _groups_by_length(lengths):
             arguments = [_to_numpy(column.take(rows)) for column in others]
             with np.errstate(all="ignore"):
+                # Small buffers stop NumPy from copying broadcast operands; the block restores the size.
+                np.setbufsize(256)
                 fields = kernel(_to_numpy(series.take(rows), width), lengths[rows], *arguments)
             source[rows] = sum(map(len, results)) + np.arange(len(rows))
             results.append(pa.StructArray.from_arrays([_to_arrow(fields[n]) for n in names], names))
         return pa.concat_arrays(results).take(source)
 
-    # The kernels travel with the task, so executors need only NumPy and PyArrow installed.
+    # The kernels travel with the task, so this package need not be installed on the executors.
     cloudpickle.register_pickle_by_value(kernels)
     run.__name__ = kernel.__name__
     return F.arrow_udf(run, schema)(*columns)

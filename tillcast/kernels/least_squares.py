@@ -16,9 +16,13 @@ Residuals = Callable[[np.ndarray, np.ndarray], np.ndarray]
 TOLERANCE = 1e-8
 MAX_STEPS = 100
 
+# Parameters are expected to be of order 1. Damping and progress are shares of the sum of squares.
 _LONGEST_STEP = 0.5
-_SLOW_PROGRESS = 0.003
 _PROBE = 1e-7
+_FIRST_DAMPING, _LEAST_DAMPING = 0.01, 1e-9
+_SLOW_PROGRESS = 0.003
+_ROUNDING_NOISE = 1e-28
+
 _BLOCK = 1024
 _LANES = 8
 
@@ -72,16 +76,17 @@ def minimise(
     errors = residuals(points, np.arange(len(points)))
     cost = sum_of_squares(errors)
     active = np.flatnonzero(free.any(axis=1) & np.isfinite(cost))
-    damping = np.full(len(points), 0.01)
+    damping = np.full(len(points), _FIRST_DAMPING)
     gradient, curvature = _linearise(residuals, points, np.arange(len(points)), errors, free)
 
     for _ in range(MAX_STEPS):
         here, slope = points[active], gradient[active]
+        # A parameter on a bound, with the descent pointing past it, sits this step out.
         pressed = np.where(slope > 0, here <= lower[active], here >= upper[active]) & free[active]
         slope = slope * ~pressed
         bend = curvature[active] * (~pressed[:, :, None] & ~pressed[:, None])
         step = _solve(bend, slope, damping[active] * cost[active])
-        going = -np.vecdot(step, slope) > TOLERANCE * cost[active] + 1e-28
+        going = -np.vecdot(step, slope) > TOLERANCE * cost[active] + _ROUNDING_NOISE
         if stop_at_bounds:
             going &= ~pressed.any(axis=1)
         active, here, slope, bend, step = (x[going] for x in (active, here, slope, bend, step))
@@ -93,13 +98,10 @@ def minimise(
         step = trial - here
         errors = residuals(trial, active)
         trial_cost = sum_of_squares(errors)
-        gain, along = cost[active] - trial_cost, np.vecdot(step, np.matvec(bend, step))
-        kept_promise = gain / (-2 * np.vecdot(step, slope) - along)
-        halving = along / (np.vecdot(step, step) * cost[active])
-        eased = damping[active] * np.select([kept_promise > 0.5, kept_promise > 0.25], [0.2, 1], 2)
-        better = gain > 0
-        damping[active] = np.where(better, eased + 1e-9, np.fmax(4 * damping[active], halving))
+        gain = cost[active] - trial_cost
+        damping[active] = _next_damping(damping[active], cost[active], gain, step, slope, bend)
 
+        better = gain > 0
         moved = active[better]
         slope, bend = _linearise(residuals, trial[better], moved, errors[better], free[moved])
         slow = gain[better] < _SLOW_PROGRESS * cost[moved]
@@ -109,6 +111,21 @@ def minimise(
     return points, ~np.isin(np.arange(len(points)), active)
 
 
+def _next_damping(
+    damping: np.ndarray,
+    cost: np.ndarray,
+    gain: np.ndarray,
+    step: np.ndarray,
+    gradient: np.ndarray,
+    curvature: np.ndarray,
+) -> np.ndarray:
+    """Less after a step that gained what it promised; after a loss, enough to halve the step at least."""
+    along = np.vecdot(step, np.matvec(curvature, step))
+    kept_promise = gain / (-2 * np.vecdot(step, gradient) - along)
+    eased = _LEAST_DAMPING + damping * np.select([kept_promise > 0.5, kept_promise > 0.25], [0.2, 1], 2)
+    return np.where(gain > 0, eased, np.fmax(4 * damping, along / (np.vecdot(step, step) * cost)))
+
+
 def _linearise(
     residuals: Residuals,
     points: np.ndarray,
@@ -118,14 +135,18 @@ def _linearise(
     probe: float = _PROBE,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Half the gradient and Gauss-Newton curvature of the sum of squares, by forward differences."""
-    line, parameter = np.nonzero(free)
-    probes = points[line]
-    probes[np.arange(len(line)), parameter] += probe
-    changes = residuals(probes, rows[line])
-    changes -= errors[line]
-    slopes = np.zeros((*points.shape, errors.shape[1]))
-    slopes[line, parameter] = changes
-    return np.matvec(slopes, errors) / probe, slopes @ slopes.mT / probe**2
+    count, size = points.shape
+    gradient, curvature = np.empty((count, size)), np.empty((count, size, size))
+    # One block of probes at a time, so that their slopes are reduced while still in the cache.
+    block_numbers = free.sum(axis=1).cumsum() // (_BLOCK - size)
+    for lines in np.split(np.arange(count), np.flatnonzero(np.diff(block_numbers)) + 1):
+        place, parameter = np.nonzero(free[lines])
+        probed = lines[place]
+        probes = points[probed] + probe * np.eye(size)[parameter]
+        slopes = np.zeros((len(lines), size, errors.shape[1]))
+        slopes[place, parameter] = residuals(probes, rows[probed]) - errors[probed]
+        gradient[lines], curvature[lines] = np.matvec(slopes, errors[lines]), slopes @ slopes.mT
+    return gradient / probe, curvature / probe**2
 
 
 def _bfgs(curvature: np.ndarray, step: np.ndarray, change: np.ndarray) -> np.ndarray:
