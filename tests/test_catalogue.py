@@ -10,7 +10,9 @@ import pytest
 from tests import brute_force, odd_tables
 from tests.support import assert_same_rows, by_key, close, run_sql, sales_of, write_inputs, write_series
 from tillcast.definitions import sql_definition
+from tillcast.operators import segmentation
 from tillcast.plans import catalogue, challengers
+from tillcast.plans.stages import Stages
 from tillcast.sources.warehouse import Warehouse
 
 
@@ -76,7 +78,15 @@ def test_seasonal_clusters_are_tight_stable_and_repeatable(spark, data_dir, seri
     assert (rows.distance**2).sum() <= 0.75 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
     stored = Warehouse(spark, str(tmp_path)).read("cluster_profiles").select("cluster_id", "mean_profile")
     assert_same_rows(stored, enumerate(means.tolist()))
-    assert_same_rows(catalogue.seasonal_clusters(spark, data_dir), result)
+    scattered = segmentation.seasonal_profiles(Stages(spark, data_dir).series()).repartition(7)
+    again = segmentation.cluster_profiles(scattered, 4)
+    assert_same_rows(again.select("item_id", "cluster_id"), result.select("item_id", "cluster_id"))
+
+
+def test_fewer_patterns_than_clusters(spark, tmp_path):
+    data_dir = write_series(tmp_path, {item: odd_tables.SERIES[7] for item in range(6)})
+    result = catalogue.seasonal_clusters(spark, data_dir).select("cluster_id", "distance")
+    assert_same_rows(result, [(0, 0.0)] * 6)
 
 
 def test_pooled_forecast_covers_every_training_series(spark, data_dir, series, training):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -19,6 +21,7 @@ MIN_AMPLITUDE = 1e-6
 
 _EXACT = "decimal(38,0)"
 _CLUSTER_SEED = 1
+_PROFILES_PER_TASK = 50_000
 
 
 def classify_volume_and_variability(series: DataFrame, months: int = MONTHS_PER_YEAR) -> DataFrame:
@@ -73,14 +76,20 @@ def seasonal_profiles(series: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, n_clusters: int) -> DataFrame:
     """Add ``cluster_id`` by k-means.
 
-    Seeding draws from the rows in their order, so they are sorted to make a rerun repeat it.
+    Seeding draws from the rows by partition and position. Both are made to depend on the data alone,
+    so that a rerun finds the same groups, also on a cluster of another size.
     """
-    points = cut_lineage(profiles.sortWithinPartitions("item_id"))
-    if points.isEmpty():
+    points = cut_lineage(profiles)
+    partitions = math.ceil(points.count() / _PROFILES_PER_TASK)
+    if not partitions:
         return points.withColumn("cluster_id", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(k=n_clusters, seed=_CLUSTER_SEED, maxIter=200, tol=1e-3, predictionCol="cluster_id")
-    return kmeans.fit(vectors).transform(vectors).drop("features")
+    in_fixed_order = vectors.repartition(partitions, "item_id").sortWithinPartitions("item_id")
+    # The block solver fails if there are fewer distinct profiles than clusters.
+    kmeans = KMeans(
+        k=n_clusters, solver="row", seed=_CLUSTER_SEED, maxIter=200, tol=1e-3, predictionCol="cluster_id"
+    )
+    return kmeans.fit(in_fixed_order).transform(vectors).drop("features")
 
 
 def cluster_means(clustered: DataFrame) -> DataFrame:
