@@ -10,7 +10,7 @@ import pytest
 from tests import brute_force, odd_tables
 from tests.support import assert_same_rows, by_key, close, run_sql, sales_of, write_inputs, write_series
 from tillcast.definitions import sql_definition
-from tillcast.operators import segmentation
+from tillcast.operators import segmentation, sketches
 from tillcast.plans import catalogue, challengers
 from tillcast.plans.stages import Stages
 from tillcast.sources.warehouse import Warehouse
@@ -53,6 +53,13 @@ def test_distinct_counts_are_within_their_error(spark, data_dir, sales):
         assert found[key][3:] == pytest.approx(distinct, rel=0.05, abs=2)
 
 
+def test_repeated_and_reordered_rows_do_not_move_distinct_counts(spark, sample_dir):
+    clean = Stages(spark, sample_dir).clean()
+    once = sketches.active_items(clean)
+    twice = sketches.active_items(clean.union(clean).repartition(13))
+    assert_same_rows(twice, once.withColumn("n_rows", 2 * once["n_rows"]))
+
+
 def test_best_sellers_include_all_large_items_and_no_small_one(spark, data_dir, sales):
     counts, totals = sales.groupby(["year", "item_id"]).size(), sales.groupby("year").size()
     found = by_key(catalogue.approx_best_sellers(spark, data_dir), "year", "item_id")

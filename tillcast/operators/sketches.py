@@ -58,7 +58,7 @@ def active_items(clean: DataFrame) -> DataFrame:
         .groupBy("grain", "period_start")
         .agg(
             F.sum("n_rows").alias("n_rows"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+            *(_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
         )
     )
 
@@ -80,3 +80,11 @@ def best_sellers(clean: DataFrame, share: float = 0.01) -> DataFrame:
         .where(F.col("est_rows") >= 0.75 * share * F.col("year_rows"))
         .select("year", "item_id", "year_rows", "est_rows")
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    """The estimate from the registers alone.
+
+    A sketch also remembers the order in which it saw its values; a union with itself forgets that.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
