@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
+from tests.support import assert_same_rows, rows_of
 from tillcast import cli
+from tillcast.plans.stages import Stages
 
 
 def test_help_lists_the_jobs(capsys):
@@ -27,3 +30,20 @@ def test_a_result_is_shown_and_tables_go_to_the_output_folder(spark, odd_dir, tm
     cli.main(["monthly_demand_merge", odd_dir, "--cutoffs", "2021-01-01", "--output-dir", str(tmp_path)])
     assert "first_load" in capsys.readouterr().out
     assert len(list(tmp_path.glob("monthly_demand/v*"))) == 2
+
+
+def test_till_exports_become_input_tables(spark, tmp_path):
+    files = {
+        "raw_sales": "date,item_id,price,item_count\r\n2021-05-01,1,6.7,2.0\r\n2021-05-09,1,6.7,3.0",
+        "menu_items": "id,store_id,name,kcal,cost\r\n1,4,Al's Pie,554,6.7\r\n2,,,,12",
+        "restaurants": "id,name\n4,Al's\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_bytes(text.encode())
+    output = str(tmp_path / "tables")
+    cli.main(["import_csv", *(str(tmp_path / name) for name in files), "--output-dir", output])
+    stages = Stages(spark, output)
+    menu = [(1, 4, "Al's Pie", 554, Decimal("6.70")), (2, None, None, None, Decimal("12.00"))]
+    assert_same_rows(stages.items(), menu)
+    assert rows_of(stages.demand_table()) == [(2021, 5, 1, 4, 5)]
+    assert stages.raw().where("loaded_at IS NULL").isEmpty()

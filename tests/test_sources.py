@@ -5,9 +5,9 @@ from __future__ import annotations
 import os
 import random
 import uuid
-from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,23 +90,6 @@ def test_any_text_survives_csv(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "csv"), frame.schema, "\n"), rows)
 
 
-def test_till_exports_become_input_tables(spark, tmp_path):
-    files = {
-        "raw_sales": "date,item_id,price,item_count\r\n2021-05-01,1,6.7,2.0\r\n2021-05-09,1,6.7,3.0",
-        "menu_items": "id,store_id,name,kcal,cost\r\n1,4,Al's Pie,554,6.7\r\n2,,,,12",
-        "restaurants": "id,name\n4,Al's\n",
-    }
-    for name, text in files.items():
-        (tmp_path / name).write_bytes(text.encode())
-    paths, output = {name: str(tmp_path / name) for name in files}, str(tmp_path / "tables")
-    imports.import_csv_tables(spark, paths, headers=imports.TILL_HEADERS, output_dir=output)
-    stages = Stages(spark, output)
-    menu = [(1, 4, "Al's Pie", 554, Decimal("6.70")), (2, None, None, None, Decimal("12.00"))]
-    assert_same_rows(stages.items(), menu)
-    assert rows_of(stages.demand_table()) == [(2021, 5, 1, 4, 5)]
-    assert stages.raw().where("loaded_at IS NULL").isEmpty()
-
-
 @pytest.mark.parametrize("text", ["store_id,store_name\none,First", "store_name,store_id\n1,2"])
 def test_a_wrong_value_or_header_stops_the_import(spark, tmp_path, text):
     (tmp_path / "stores.csv").write_text(text)
@@ -141,6 +124,19 @@ def test_demand_passes_through_a_database_unchanged(spark, database, source, req
     assert "not-a-real-password" not in repr(database) + fetched._jdf.queryExecution().toString()
 
 
+def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, database, monkeypatch):
+    write, retried = DataFrameWriter.jdbc, iter([True])
+
+    def write_and_repeat_once(writer, url, table, mode, properties):
+        write(writer, url, table, mode, properties)
+        if next(retried, False):
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_and_repeat_once)
+    database.replace_table("ids", spark.range(10))
+    assert_same_rows(database.read_table(spark, "ids", "id"), spark.range(10))
+
+
 def test_a_split_read_keeps_nulls_and_extreme_keys(spark, database):
     rows = [(key,) for key in (None, -(2**63), -1, 0, 0, 5, 2**63 - 1)]
     database.replace_table("ids", spark.createDataFrame(rows, StructType.fromDDL("id bigint")))

@@ -16,6 +16,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame
 
 from tillcast import plans, streaming
+from tillcast.plans.imports import TILL_HEADERS, import_csv_tables
 from tillcast.session import build_session
 from tillcast.streaming.runner import Pace
 from tillcast.timeline import Timeline
@@ -36,7 +37,17 @@ JOBS = dict(sorted(_find_jobs()))
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    job, data_dir, save_to = JOBS[options.pop("job")], options.pop("data_dir"), options.pop("save_to")
+    name, save_to = options.pop("job"), options.pop("save_to", None)
+    logging.basicConfig()
+    logging.getLogger("tillcast").setLevel(logging.INFO)
+    result = _run_job(JOBS[name], **options) if name in JOBS else _import_csv(**options)
+    if save_to:
+        result.write.parquet(save_to)
+    else:
+        result.show()
+
+
+def _run_job(job: Callable[..., DataFrame], data_dir: str, **options) -> DataFrame:
     if "horizon" in options:
         last_month, train_end, horizon = map(options.pop, ("last_month", "train_end", "horizon"))
         options["timeline"] = (
@@ -44,19 +55,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
         )
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
+    return job(build_session(), data_dir, **options)
 
-    logging.basicConfig()
-    logging.getLogger("tillcast").setLevel(logging.INFO)
-    result = job(build_session(), data_dir, **options)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show()
+
+def _import_csv(output_dir: str, **csv_paths: str) -> DataFrame:
+    return import_csv_tables(build_session(), csv_paths, headers=TILL_HEADERS, output_dir=output_dir)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillcast", description="Demand forecasting jobs on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    importer = commands.add_parser("import_csv", help="Build a data folder from the tills' CSV exports.")
+    for table, header in TILL_HEADERS.items():
+        importer.add_argument(table, help=f"a CSV file or folder with the header {','.join(header)}")
+    importer.add_argument("--output-dir", required=True, help="the data folder to build")
     for name, job in JOBS.items():
         text = inspect.getdoc(job)
         command = commands.add_parser(name, help=text.split("\n\n")[0].replace("%", "%%"), description=text)

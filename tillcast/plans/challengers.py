@@ -11,6 +11,7 @@ from tillcast.operators.evaluation import held_out_errors
 from tillcast.operators.profiling import numeric_summary
 from tillcast.operators.series import ITEM
 from tillcast.plans.stages import Stages
+from tillcast.session import run_together
 from tillcast.sources.warehouse import materialize
 from tillcast.timeline import DEFAULT_TIMELINE, MONTHS_PER_YEAR, Timeline
 
@@ -59,9 +60,12 @@ def new_item_forecast(
     items = materialize(stages.items().join(means, "item_id", "left"), "item_demand")
     established, new = items.where("target IS NOT NULL"), items.where("target IS NULL")
 
-    median = numeric_summary(established.select("target")).first()["median"]
-    if median is None:
-        predicted = new.withColumn("yhat", F.lit(None).cast("double"))
+    if established.isEmpty():
+        median, predicted = None, new.withColumn("yhat", F.lit(None).cast("double"))
     else:
-        predicted = cold_start.predict_from_attributes(established, new)
+        median, predicted = run_together(
+            spark,
+            lambda: numeric_summary(established.select("target")).first()["median"],
+            lambda: cold_start.predict_from_attributes(established, new),
+        )
     return predicted.select("item_id", "actual", F.lit(median).cast("double").alias("benchmark"), "yhat")

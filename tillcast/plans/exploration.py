@@ -13,6 +13,7 @@ from tillcast.session import run_together
 from tillcast.sources.warehouse import Warehouse
 from tillcast.timeline import DEFAULT_TIMELINE, MONTHS_PER_YEAR, Timeline
 
+# The item that single-item reports show unless they are given another.
 EXAMPLE_ITEM = 25
 
 

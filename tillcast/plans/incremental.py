@@ -24,6 +24,7 @@ from tillcast.sources.upsert_table import UpsertTable, totals_by
 from tillcast.sources.warehouse import Warehouse
 from tillcast.timeline import DEFAULT_TIMELINE, Timeline
 
+# By default, loads are cut at the start and end of each held-out month, and deliveries once.
 LOAD_CUTOFFS = (
     datetime(2021, 10, 1),
     datetime(2021, 11, 1),

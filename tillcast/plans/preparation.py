@@ -15,6 +15,8 @@ from tillcast.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_DEMAND_ORDER = ("item_id", "year", "month")
+
 
 def typed_sales(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
     """Every sale with a proper date, price and count. ``strict`` stops at unreadable text."""
@@ -47,8 +49,9 @@ def monthly_demand(spark: SparkSession, data_dir: str, *, output_dir: str | None
     clean, report = store_clean_sales(stages, warehouse)
 
     def store_demand() -> DataFrame:
-        monthly = demand.monthly_units(clean, stages.items())
-        table = warehouse.replace("monthly_demand", demand.to_demand_table(monthly))
+        table = demand.to_demand_table(demand.monthly_units(clean, stages.items()))
+        # Sorted files let a reader of one item skip most of each.
+        table = warehouse.replace("monthly_demand", table.sortWithinPartitions(*_DEMAND_ORDER))
         warehouse.write("months_observed", demand.months_per_item(table))
         return table
 
@@ -73,5 +76,5 @@ def store_clean_sales(stages: Stages, warehouse: Warehouse) -> tuple[DataFrame,
 def order_series(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export monthly demand, numbered, so that the files in name order follow item, year and month."""
     warehouse = Warehouse.for_job(spark, "ordered_demand", output_dir)
-    ordered = rank_rows(Stages(spark, data_dir).demand_table(), ["item_id", "year", "month"])
+    ordered = rank_rows(Stages(spark, data_dir).demand_table(), _DEMAND_ORDER)
     return warehouse.replace("ordered_demand", ordered.select("row_no", *demand.DEMAND_COLUMNS))
