@@ -21,7 +21,8 @@ MIN_AMPLITUDE = 1e-6
 
 _EXACT = "decimal(38,0)"
 _CLUSTER_SEED = 1
-_PROFILES_PER_TASK = 50_000
+_PROFILES_PER_TASK = 500_000
+_MIN_TASKS = 8
 
 
 def classify_volume_and_variability(series: DataFrame, months: int = MONTHS_PER_YEAR) -> DataFrame:
@@ -80,9 +81,10 @@ def cluster_profiles(profiles: DataFrame, n_clusters: int) -> DataFrame:
     so that a rerun finds the same groups, also on a cluster of another size.
     """
     points = cut_lineage(profiles)
-    partitions = math.ceil(points.count() / _PROFILES_PER_TASK)
-    if not partitions:
+    count = points.count()
+    if not count:
         return points.withColumn("cluster_id", F.lit(0))
+    partitions = max(math.ceil(count / _PROFILES_PER_TASK), _MIN_TASKS)
     vectors = points.withColumn("features", array_to_vector(F.col("profile")))
     in_fixed_order = vectors.repartition(partitions, "item_id").sortWithinPartitions("item_id")
     # The block solver fails if there are fewer distinct profiles than clusters.
