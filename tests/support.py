@@ -26,7 +26,10 @@ def add_rows(folder: Path, table: str, rows: Iterable[Sequence]) -> None:
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(content, target / f"part-{len(list(target.iterdir())):04d}.parquet")
+    name = f"part-{len(list(target.iterdir())):04d}.parquet"
+    # Spark ignores the hidden name, so a running stream never sees half a file.
+    pq.write_table(content, target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def write_inputs(folder: Path, **tables: Iterable[Sequence]) -> str:

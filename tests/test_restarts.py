@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
@@ -144,6 +146,28 @@ def test_a_file_that_arrives_later_can_move_the_start_of_a_series(spark, scatter
     assert_matches_sql(result, scattered_dir, sql_definition("smoothed_level"))
 
 
+def test_a_stream_with_an_interval_keeps_taking_in_files(spark, tmp_path, writes):
+    sale = ("2021-06-01", 1, "1", "8", LATER)
+    data_dir = write_inputs(tmp_path, raw_sales=[sale], menu_items=[(1, 1)])
+
+    def await_writes(count: int) -> None:
+        deadline = time.monotonic() + 120
+        while len(writes.paths) < count or spark.streams.active[0].status["isTriggerActive"]:
+            assert time.monotonic() < deadline
+            time.sleep(0.05)
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(demand.stream_monthly_demand, spark, data_dir, pace=Pace(interval="1 second"))
+        try:
+            await_writes(1)
+            add_rows(tmp_path, "raw_sales", [sale])
+            await_writes(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(running.result(), [(2021, 6, 1, 1, 2, 16)])
+
+
 def test_deliveries_may_be_batched_in_any_way(spark, odd_dir):
     cutoffs = [datetime(2022, 2, 2), datetime(2022, 3, 3), datetime(2022, 4, 1)]
     result = incremental.resent_files_upsert(spark, odd_dir, cutoffs=cutoffs)

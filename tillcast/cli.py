@@ -36,6 +36,7 @@ JOBS = dict(sorted(_find_jobs()))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and show or save its result."""
     options = vars(_parser().parse_args(arguments))
     name, save_to = options.pop("job"), options.pop("save_to", None)
     logging.basicConfig()

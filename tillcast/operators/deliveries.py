@@ -58,6 +58,7 @@ def menu_lines(deliveries: DataFrame) -> DataFrame:
 
 
 def is_ok() -> Column:
+    """Whether a line has the right number of fields and an acceptable id."""
     return F.col("status") == "ok"
 
 

@@ -20,6 +20,7 @@ GRAINS = ("month", "quarter", "year")
 
 
 def with_year_and_month(frame: DataFrame, day: str) -> DataFrame:
+    """Add the ``year`` and ``month`` of the date column ``day``."""
     return frame.withColumns({"year": F.year(day), "month": F.month(day)})
 
 
@@ -83,6 +84,7 @@ def from_demand_table(demand: DataFrame) -> DataFrame:
 
 
 def with_month_start(demand: DataFrame) -> DataFrame:
+    """Add the first day of each row's ``year`` and ``month``."""
     return demand.withColumn("month_start", month_from_parts("year", "month"))
 
 

@@ -24,6 +24,7 @@ def status(min_months: Column | int) -> Column:
 
 
 def is_fitted() -> Column:
+    """Whether the series of a fit was long enough for its model."""
     return F.col("status") == "ok"
 
 

@@ -6,7 +6,7 @@ scaled by how those recent months compare with the same stretch then. It learns
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -34,7 +34,7 @@ def forecast_inputs(series: DataFrame, keys: Sequence[str], horizon: int, origin
     months, position, ahead = in_time_order(keys), F.col("position"), F.col("horizon")
     years_seen = F.floor((position + 1 - _MIN_MONTHS_THEN) / MONTHS_PER_YEAR)
 
-    def mean_of_earlier_years(value) -> Column:
+    def mean_of_earlier_years(value: Callable[[int], Column]) -> Column:
         terms = (F.when(years_seen >= year, value(MONTHS_PER_YEAR * year)).otherwise(0) for year in YEARS)
         return F.when(years_seen >= 1, sum(terms) / F.least(years_seen, F.lit(len(YEARS))))
 

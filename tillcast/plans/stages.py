@@ -50,17 +50,21 @@ class Stages:
         return self.inputs.read("restaurants")
 
     def typed(self) -> DataFrame:
+        """All sales, with unreadable text as null."""
         return type_sales(self.raw())
 
     def clean(self) -> DataFrame:
+        """The typed sales that have a date, an item and a valid count."""
         return keep_clean(self.typed())
 
     def monthly(self) -> DataFrame:
+        """Units per menu item and month, in the working form of ``operators.demand``."""
         if self._starts_from_demand():
             return from_demand_table(self._of_chosen_item(self.prepared.read("monthly_demand")))
         return monthly_units(self.clean(), self.items())
 
     def demand_table(self) -> DataFrame:
+        """The published form of :meth:`monthly`, which stops at a sum beyond 32 bits."""
         return to_demand_table(self.monthly())
 
     def series(self, attributes: DataFrame | None = None) -> DataFrame:

@@ -72,6 +72,7 @@ class UpsertTable:
         return list(self._superseded)
 
     def read(self) -> DataFrame:
+        """The table as it is now. Later merges do not change the frame."""
         return self._read(self._newest)
 
     def merge(self, batch: object, changes: DataFrame) -> None:

@@ -45,6 +45,7 @@ class Warehouse:
         return filesystem.exists(self.spark, f"{self.path(name)}/{COMPLETION_MARKER}")
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The stored table. Giving its schema spares Spark a job to find it out."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 

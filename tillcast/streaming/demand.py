@@ -19,6 +19,7 @@ from tillcast.timeline import DEFAULT_TIMELINE, Timeline
 
 
 def clean_sales_stream(inputs: Inputs, pace: Pace) -> DataFrame:
+    """The raw sales as a stream, typed and cleaned."""
     return keep_clean(type_sales(inputs.stream("raw_sales", pace.files_per_batch)))
 
 

@@ -38,6 +38,7 @@ class Timeline:
 
     @property
     def train_end(self) -> date:
+        """The last month that models see when they are scored."""
         return add_months(self.last_month, -self.horizon)
 
     @property
