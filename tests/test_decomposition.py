@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, months_of, rows_of
+from tests.support import assert_same_rows, months_of, rows_of, write_series
 from tillcast.plans import diagnostics, exploration
 from tillcast.sources.warehouse import Warehouse
 
@@ -40,6 +40,12 @@ def test_outliers(spark, data_dir, components):
     assert_same_rows(exploration.demand_outliers(spark, data_dir).drop("is_filled"), expected)
 
 
+def test_a_missing_month_is_told_apart_from_a_month_without_sales(spark, tmp_path):
+    data_dir = write_series(tmp_path, {1: [90] * 30 + [None] + [90] * 29, 2: [90] * 30 + [0] + [90] * 29})
+    drops = exploration.demand_outliers(spark, data_dir).where("y = 0")
+    assert_same_rows(drops.select("item_id", "is_filled", "direction"), [(1, True, "low"), (2, False, "low")])
+
+
 def test_level_shifts_are_the_best_single_steps(spark, data_dir, components):
     expected = []
     for item, (months, y, seasonal, *_) in components.items():
