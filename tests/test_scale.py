@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import LOADED, assert_matches_sql, assert_same_rows, physical_plan, rows_of, write_inputs
 from tillcast.definitions import sql_definition
 from tillcast.operators import deliveries
-from tillcast.operators.partitioning import lookup
+from tillcast.operators.partitioning import fitting_tasks, lookup
 from tillcast.operators.profiling import numeric_summary
 from tillcast.operators.ranking import rank_rows
 from tillcast.plans import (
@@ -69,6 +69,13 @@ def test_one_huge_delivery_is_parsed_by_many_tasks(spark, like_large_data, tmp_p
     assert_matches_sql(imports.sales_csv_load(spark, data_dir), data_dir, sql_definition("sales_csv_load"))
 
 
+def test_fitting_tasks_grow_with_the_input_up_to_the_shuffle_partitions(spark, settings, sample_dir):
+    monthly = Stages(spark, sample_dir).monthly()
+    settings("spark.sql.shuffle.partitions", "40")
+    few, more, most = (fitting_tasks(monthly, bytes_per_series) for bytes_per_series in (2400, 5, 1))
+    assert spark.sparkContext.defaultParallelism == few < more < most == 40
+
+
 def test_ranks_and_quartiles_across_many_ranges(spark, like_large_data):
     values = np.random.default_rng(4).integers(0, 500, 3001) * (np.arange(3001) % 3 > 0)
     frame = spark.createDataFrame(list(enumerate(values.tolist())), "id long, value long")

@@ -13,8 +13,12 @@ from tillcast.session import local_frame
 # Hot keys are cut into pieces this many times smaller than a shuffle partition's fair share.
 PIECES_PER_PARTITION = 16
 
-# About 7,000 series of five years' sales: a few minutes of the costliest model search.
-INPUT_BYTES_PER_FITTING_TASK = 16 * 2**20
+# A few minutes of the costliest model search, which is all that a lost task should cost.
+SERIES_PER_TASK = 7000
+
+# Roughly what five years of one item take up in Parquet, as sale records and as monthly sums.
+SALES_BYTES_PER_SERIES = 2400
+MONTHLY_BYTES_PER_SERIES = 200
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -41,15 +45,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
-def fitting_tasks(frame: DataFrame) -> int:
-    """How many tasks should share work on ``frame`` that is heavy on CPU and light on bytes.
+def fitting_tasks(frame: DataFrame, bytes_per_series: int = SALES_BYTES_PER_SERIES) -> int:
+    """How many tasks should share the model fits of the series that come from ``frame``.
 
-    Adaptive execution sizes tasks by their bytes and would leave model fits to a few cores. This
-    asks for one task per core at least, and for more as the input grows.
+    Adaptive execution sizes tasks by their bytes and would leave the fits to a few cores. This asks
+    for one task per core at least, and for more as the tables that ``frame`` reads grow.
     """
     spark = frame.sparkSession
-    wanted = min(_input_bytes(frame) // INPUT_BYTES_PER_FITTING_TASK, _shuffle_partitions(spark))
-    return max(wanted, spark.sparkContext.defaultParallelism)
+    wanted = _input_bytes(frame) // (bytes_per_series * SERIES_PER_TASK)
+    return max(min(wanted, _shuffle_partitions(spark)), spark.sparkContext.defaultParallelism)
 
 
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:

@@ -23,17 +23,22 @@ ITEM = ("item_id",)
 
 
 def pack(
-    monthly: DataFrame, keys: Sequence[str], last_month: date, attributes: Sequence[str] = ()
+    monthly: DataFrame,
+    keys: Sequence[str],
+    last_month: date,
+    attributes: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """One packed series per key, from its first month through ``last_month``, with gaps as 0.
 
     ``monthly`` has one row per key and ``month_start``, with ``units``. The array ``filled`` marks
-    the gaps. Each of the ``attributes`` is carried along as its greatest value in the series.
+    the gaps. Each of the ``attributes`` is carried along as its greatest value in the series. The
+    result has ``tasks`` partitions, by default as many as suit monthly sums made from raw sales.
     """
     age = month_number(F.lit(last_month)) - month_number("month_start")
     grouped = (
         monthly.where(F.col("month_start") <= F.lit(last_month))
-        .repartition(fitting_tasks(monthly), *keys)
+        .repartition(tasks or fitting_tasks(monthly), *keys)
         .groupBy(*keys)
         .agg(
             *(F.max(name).alias(name) for name in attributes),

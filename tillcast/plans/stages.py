@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillcast.operators.cleaning import keep_clean, type_sales
 from tillcast.operators.demand import from_demand_table, monthly_totals, monthly_units, to_demand_table
 from tillcast.operators.forecasts import forecast_rows
+from tillcast.operators.partitioning import MONTHLY_BYTES_PER_SERIES, fitting_tasks
 from tillcast.operators.series import ITEM, hold_out, pack, unpack
 from tillcast.operators.smoothing import tune_on_grid, with_feasible_models, with_standard_errors
 from tillcast.sources.inputs import Inputs
@@ -16,8 +17,9 @@ from tillcast.timeline import DEFAULT_TIMELINE, Timeline
 
 
 def item_series(monthly: DataFrame, timeline: Timeline) -> DataFrame:
-    """The packed series of every item, with its store."""
-    return pack(monthly, ITEM, timeline.last_month, attributes=["store_id"])
+    """The packed series of every item in a stored table of monthly units, with its store."""
+    tasks = fitting_tasks(monthly, MONTHLY_BYTES_PER_SERIES)
+    return pack(monthly, ITEM, timeline.last_month, ["store_id"], tasks)
 
 
 class Stages:
