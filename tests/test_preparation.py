@@ -51,6 +51,14 @@ def test_reports_can_start_from_the_prepared_demand(spark, odd_dir, tmp_path):
         assert_matches_sql(job(spark, str(tmp_path)), odd_dir, sql_definition(job.__name__))
 
 
+def test_another_job_cannot_overwrite_the_prepared_tables(spark, tmp_path):
+    prepared = str(tmp_path / "prepared")
+    demand = preparation.monthly_demand(spark, inputs_with(tmp_path, SALES), output_dir=prepared)
+    with pytest.raises(ValueError, match="holds the tables of preparation"):
+        exploration.demand_decomposition(spark, prepared, output_dir=prepared)
+    assert demand.count() == 3
+
+
 def test_a_series_starts_in_its_own_first_month_and_gaps_do_not_shift_it(spark, tmp_path):
     months = exploration.regular_series(spark, inputs_with(tmp_path, SALES)).where("item_id = 1 AND t <= 3")
     assert_same_rows(

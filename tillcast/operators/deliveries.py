@@ -14,12 +14,16 @@ from tillcast.operators.cleaning import keep_clean, type_sales
 from tillcast.operators.demand import monthly_units
 from tillcast.operators.ranking import last_per_key
 
+# The header lines of the two kinds of file.
 SALES_HEADER = ("date", "item_id", "price", "item_count")
 MENU_HEADER = ("id", "store_id", "name", "kcal", "cost")
+
 MENU_ATTRIBUTES = ("store_id", "item_name", "kcal", "unit_cost")
 
 LINES_PER_PIECE = 5000
 
+# Up to that many lines with their endings, or a last line without one. It never backtracks.
+_RUN_OF_LINES = rf"(?:[^\n]*+\n|[^\n]++){{1,{LINES_PER_PIECE}}}+"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
@@ -112,7 +116,7 @@ def _pieces(deliveries: DataFrame) -> DataFrame:
     """Cut each text into runs of lines and spread them, so that many tasks share one huge file."""
     text = F.col("csv_text")
     text = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    runs = F.regexp_extract_all(text, F.lit(rf"(?:[^\n]*+\n|[^\n]++){{1,{LINES_PER_PIECE}}}+"), 0)
+    runs = F.regexp_extract_all(text, F.lit(_RUN_OF_LINES), 0)
     pieces = deliveries.select("*", F.posexplode_outer(runs).alias("piece_no", "piece"))
     return pieces.drop("csv_text").repartition("file_id", "piece_no")
 

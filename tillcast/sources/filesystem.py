@@ -1,4 +1,4 @@
-"""Read-only questions to the Hadoop file system, which covers every scheme Spark can write to."""
+"""A few calls to the Hadoop file system, which covers every scheme that Spark can write to."""
 
 from __future__ import annotations
 
@@ -15,6 +15,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)

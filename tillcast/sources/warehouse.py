@@ -13,6 +13,7 @@ from tillcast.session import local_frame, new_work_folder, run_together
 from tillcast.sources import filesystem
 
 COMPLETION_MARKER = "_SUCCESS"
+_OWNER_PREFIX = "_tables_of_"
 
 # Whatever the session prefers, a write must replace the whole table and leave the marker.
 _WRITE_OPTIONS = {
@@ -30,8 +31,17 @@ class Warehouse:
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str, output_dir: str | None) -> Warehouse:
-        """The warehouse in ``output_dir``, or a new one in the session's shared folder."""
-        return cls(spark, output_dir or new_work_folder(spark, job))
+        """The warehouse in ``output_dir``, or a new one in the session's shared folder.
+
+        Jobs share table names, so the first job to use a folder claims it and others are refused.
+        """
+        if not output_dir:
+            return cls(spark, new_work_folder(spark, job))
+        for name in filesystem.list_names(spark, output_dir):
+            if name.startswith(_OWNER_PREFIX) and (owner := name.removeprefix(_OWNER_PREFIX)) != job:
+                raise ValueError(f"{output_dir} holds the tables of {owner}; give {job} a folder of its own")
+        filesystem.make_folder(spark, f"{output_dir}/{_OWNER_PREFIX}{job}")
+        return cls(spark, output_dir)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
