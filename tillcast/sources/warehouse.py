@@ -71,7 +71,8 @@ class Warehouse:
     def replace(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``frame`` and read it back by name, so that later steps start from the table."""
         self.write(name, frame, partition_by)
-        return self.read(name, frame.schema).select(*frame.columns)
+        stored = self.read(name, frame.schema)
+        return stored.select(*frame.columns) if partition_by else stored
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """:meth:`write_all`, returning the stored tables."""
