@@ -21,3 +21,8 @@ def month_from_parts(year: Column | str, month: Column | str) -> Column:
 def month_number(day: Column | str) -> Column:
     """A running count of calendar months, so that differences are distances in months."""
     return F.year(day) * MONTHS_PER_YEAR + F.month(day)
+
+
+def month_code(day: Column | str) -> Column:
+    """The month as a number that people can read, such as 202112."""
+    return F.year(day) * 100 + F.month(day)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,8 +30,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The total bytes under ``path`` and the time at which it last changed."""
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Store one line of text as a file."""
     system, location = _locate(spark, path)
-    size = system.getContentSummary(location).getLength()
-    return size, system.getFileStatus(location).getModificationTime()
+    with closing(system.create(location)) as stream:
+        stream.write(line.encode())
+
+
+def read_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a file; ``None`` if the file is absent or empty."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    io = spark._jvm.java.io
+    with closing(io.BufferedReader(io.InputStreamReader(system.open(location), "UTF-8"))) as reader:
+        return reader.readLine()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.sources import filesystem
 from tillcast.sources.schemas import INPUT_SCHEMAS, check_schema
@@ -27,6 +28,15 @@ class Inputs:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(INPUT_SCHEMAS[table]).parquet(self.path(table))
 
+    def read_files(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's :meth:`files`."""
+        return self.spark.read.schema(INPUT_SCHEMAS[table]).option("basePath", self.folder).parquet(*paths)
+
+    def files(self, *tables: str) -> DataFrame:
+        """``path``, ``modificationTime`` and ``length`` of the tables' data files. None of them is opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load([self.path(table) for table in tables]).drop("content")
+
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, present and future."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[table])
@@ -46,9 +56,5 @@ class Inputs:
 
     def fingerprint(self, *tables: str) -> str:
         """A short token that changes when files of the tables are added, replaced or removed."""
-        digest = hashlib.sha256()
-        for table in tables:
-            files = sorted(self.read(table).inputFiles())
-            stamp = filesystem.size_and_time(self.spark, self.path(table))
-            digest.update(repr((files, stamp)).encode())
-        return digest.hexdigest()[:16]
+        token = F.bit_xor(F.xxhash64("path", "modificationTime", "length"))
+        return self.files(*tables).agg(F.hex(F.zeroifnull(token))).first()[0]

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.sources import filesystem
-from tillcast.sources.warehouse import COMPLETION_MARKER, Warehouse
+from tillcast.sources.warehouse import Warehouse
 
 Combine = Callable[[DataFrame], DataFrame]
 
-_VERSION_FOLDER = re.compile(r"v\d{8}_(?P<batch>[\w.-]+)")
+_VERSION_FOLDER = re.compile(r"v(?P<number>\d{8})_(?P<batch>[\w.-]+)")
 _PARTITION = "part"
+_INDEX = "_newest_copies.json"
 
 
 def totals_by(keys: Sequence[str], **others: Callable[[str], Column]) -> Combine:
@@ -35,11 +39,12 @@ class UpsertTable:
     folder ``v<version>_<batch>``. The folder counts once Spark has marked it complete, so the rows
     and the record that the batch was applied appear together or not at all. The table is the
     newest copy of each partition. Older copies stay for readers that still use them;
-    :meth:`superseded_paths` lists them for a retention job.
+    :meth:`superseded_paths` lists them for a retention job. Each version notes where the newest copies
+    are, so opening the table does not look into the earlier ones.
 
     ``combine`` folds the stored rows and the changes, given as one frame, into one row per key.
     ``partition`` is a non-null integer with few values that depends on the key alone, such as a
-    year.
+    month.
     """
 
     def __init__(
@@ -54,27 +59,29 @@ class UpsertTable:
         self._schema = StructType.fromDDL(schema)
         self._combine = combine
         self._partition = partition
-        self._batches: list[str] = []
-        self._newest: dict[str, str] = {}
-        self._superseded: list[str] = []
-        for folder in filesystem.list_names(warehouse.spark, self._versions.root):
-            self._take_in(folder)
+        self._folders = self._complete_versions()
+        self._newest = self._newest_copies()
 
     def applied_batches(self) -> list[str]:
         """The batches that the table holds, in the order in which they were merged."""
-        return list(self._batches)
+        return list(self._folders)
 
     def has_applied(self, batch: object) -> bool:
-        return str(batch) in self._batches
+        return str(batch) in self._folders
 
     def superseded_paths(self) -> list[str]:
         """Copies of partitions that are no longer part of the table."""
-        return list(self._superseded)
+        copies = (copy for folder in self._folders.values() for copy in self._copies_in(folder).items())
+        return [self._versions.path(copy) for partition, copy in copies if copy != self._newest[partition]]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later merges do not change the frame."""
         return self._read(self._newest)
 
+    def read_touched(self, changes: DataFrame) -> DataFrame:
+        """Only the partitions in which the rows of ``changes`` belong."""
+        return self._read(self._touched_by(changes))
+
     def merge(self, batch: object, changes: DataFrame) -> None:
         """Merge ``changes`` unless ``batch`` was applied before.
 
@@ -91,15 +98,19 @@ class UpsertTable:
         """Make ``rows`` the whole content of their partitions, unless ``batch`` was applied before."""
         if self.has_applied(batch):
             return
-        folder = f"v{len(self._batches) + 1:08d}_{batch}"
+        folder = f"v{len(self._folders) + 1:08d}_{batch}"
         if not _VERSION_FOLDER.fullmatch(folder):
             raise ValueError(f"A batch name may hold letters, digits, '_', '.' and '-': {batch!r}")
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         if self._partition is None:
             self._versions.write(folder, typed)
         else:
-            self._versions.write(folder, typed.withColumn(_PARTITION, self._partition), [_PARTITION])
-        self._take_in(folder)
+            # Otherwise every task would write a small file into every partition.
+            gathered = typed.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
+            self._versions.write(folder, gathered, [_PARTITION])
+        self._folders[str(batch)] = folder
+        self._newest |= self._copies_in(folder)
+        filesystem.write_line(self._versions.spark, self._index_of(folder), json.dumps(self._newest))
 
     def _touched_by(self, changes: DataFrame) -> set[str]:
         if self._partition is None or not self._newest:
@@ -108,18 +119,34 @@ class UpsertTable:
         return self._newest.keys() & {f"{_PARTITION}={value}" for (value,) in values}
 
     def _read(self, partitions: Iterable[str]) -> DataFrame:
-        paths = [self._newest[partition] for partition in partitions]
+        paths = [self._versions.path(self._newest[partition]) for partition in partitions]
         return self._versions.spark.read.schema(self._schema).parquet(*paths)
 
-    def _take_in(self, folder: str) -> None:
-        version = _VERSION_FOLDER.fullmatch(folder)
-        path = self._versions.path(folder)
-        entries = filesystem.list_names(self._versions.spark, path)
-        if not version or COMPLETION_MARKER not in entries:
-            return
-        self._batches.append(version["batch"])
-        copies = {name: f"{path}/{name}" for name in entries if name.startswith(f"{_PARTITION}=")}
+    def _complete_versions(self) -> dict[str, str]:
+        """The folder of each applied batch. Only the last number, or one used twice, can have failed."""
+        names = filesystem.list_names(self._versions.spark, self._versions.root)
+        versions = list(filter(None, map(_VERSION_FOLDER.fullmatch, names)))
+        uses = Counter(version["number"] for version in versions + versions[-1:])
+        return {
+            version["batch"]: version[0]
+            for version in versions
+            if uses[version["number"]] == 1 or self._versions.is_complete(version[0])
+        }
+
+    def _newest_copies(self) -> dict[str, str]:
+        """From the latest index. A version whose writer stopped before finishing its own is listed."""
+        later: dict[str, str] = {}
+        for folder in reversed(self._folders.values()):
+            with suppress(json.JSONDecodeError):
+                return json.loads(filesystem.read_line(self._versions.spark, self._index_of(folder)) or "") | later
+            later = self._copies_in(folder) | later
+        return later
+
+    def _copies_in(self, folder: str) -> dict[str, str]:
         if self._partition is None:
-            copies = {"all": path}
-        self._superseded += [self._newest[name] for name in copies if name in self._newest]
-        self._newest |= copies
+            return {"all": folder}
+        entries = filesystem.list_names(self._versions.spark, self._versions.path(folder))
+        return {name: f"{folder}/{name}" for name in entries if name.startswith(f"{_PARTITION}=")}
+
+    def _index_of(self, folder: str) -> str:
+        return self._versions.path(f"{folder}/{_INDEX}")

@@ -54,6 +54,10 @@ class Warehouse:
         """Whether a write of the table ran to its end."""
         return filesystem.exists(self.spark, f"{self.path(name)}/{COMPLETION_MARKER}")
 
+    def complete_tables(self) -> list[str]:
+        """The sorted names of the tables whose write ran to its end."""
+        return list(filter(self.is_complete, filesystem.list_names(self.spark, self.root)))
+
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The stored table. Giving its schema spares Spark a job to find it out."""
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
