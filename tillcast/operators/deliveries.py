@@ -88,6 +88,13 @@ def current_deliveries(deliveries: DataFrame) -> DataFrame:
     return last_per_key(deliveries, ["file_name"], ["received_at", "file_id"])
 
 
+def newer_than(deliveries: DataFrame, current: DataFrame) -> DataFrame:
+    """The deliveries that have a new file name, or would replace the ``current`` one of theirs."""
+    order = F.struct("received_at", "file_id")
+    compared = deliveries.join(current.select("file_name", order.alias("in_force")), "file_name", "left")
+    return compared.where(F.col("in_force").isNull() | (order > F.col("in_force"))).select(*deliveries.columns)
+
+
 def current_menu(versions: DataFrame) -> DataFrame:
     """The latest version of each item. A version that no delivery brought is the oldest."""
     return last_per_key(versions, ["item_id"], ["received_at", "file_id", "line_no"])

@@ -1,9 +1,9 @@
 """Jobs that bring stored tables up to date instead of rebuilding them.
 
-A merged batch is named after the latest moment of arrival that it holds. Each run takes in what arrived
-after the table's last batch, cut into further batches at the given cutoffs. So a stopped job resumes
-where it was, a repeated one changes nothing, and a later one adds only what is new. This assumes that
-rows appear in the input in the order of their moments; the streaming jobs do not.
+The merges tell what is new from a stored record of the files or deliveries that they have applied, never
+from timestamps. So a stopped job resumes where it was, a repeated one changes nothing, and a later one
+takes in all that has appeared since, whenever it claims to have arrived. The cutoffs only divide that
+into batches.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.functions.months import month_code, month_from_parts
 from tillcast.operators import deliveries, smoothing
+from tillcast.operators.cleaning import keep_clean, type_sales
 from tillcast.operators.demand import monthly_units, with_year_and_month
 from tillcast.operators.forecasts import per_horizon
 from tillcast.operators.series import hold_out
 from tillcast.plans.stages import Stages
-from tillcast.session import run_together
+from tillcast.session import local_frame, run_together
 from tillcast.sources.upsert_table import UpsertTable, totals_by
 from tillcast.sources.warehouse import Warehouse
 from tillcast.timeline import DEFAULT_TIMELINE, Timeline
@@ -33,7 +35,7 @@ LOAD_CUTOFFS = (
 )
 DELIVERY_CUTOFFS = (datetime(2022, 3, 1),)
 
-_UNTIL = "_until_"
+_LOAD_SCHEMA = "year int, month int, item_id bigint, store_id bigint, units bigint, load int"
 _STATE_SCHEMA = (
     "item_id bigint, model string, spec string, last_month date, n int, "
     "alpha double, beta double, gamma double, phi double, sigma2 double, "
@@ -50,7 +52,8 @@ def monthly_demand_merge(
 ) -> DataFrame:
     """Merge each load of sales into the stored monthly demand, late rows in their own month.
 
-    ``first_load`` and ``last_load`` tell which loads brought a month's rows.
+    ``first_load`` and ``last_load`` tell which loads brought a month's rows. New sales must come as
+    new files; the job stops if a file that it has taken in has changed in size.
     """
     stages, warehouse = Stages(spark, data_dir), Warehouse.for_job(spark, "demand_merge", output_dir)
     table = UpsertTable(
@@ -59,19 +62,20 @@ def monthly_demand_merge(
         "year int, month int, item_id bigint, store_id bigint, "
         "units bigint, first_load int, last_load int",
         totals_by(["year", "month", "item_id", "store_id"], first_load=F.min, last_load=F.max),
-        partition=F.col("year"),
+        partition=month_code(month_from_parts("year", "month")),
     )
-    load = F.col("load")
-    monthly = monthly_units(
-        stages.clean().where(_is_new("loaded_at", table)),
-        stages.items(),
-        measures=[F.max("loaded_at").alias("loaded_at")],
-        by=[_batch_number("loaded_at", cutoffs).alias("load")],
-    )
-    staged = warehouse.replace("staged_loads", with_year_and_month(monthly, "month_start"), ["load"])
-    changes = staged.withColumns({"first_load": load, "last_load": load})
-    for number, name in _batches(staged, "loaded_at", cutoffs):
-        table.merge(name, changes.where(load == number))
+    load, staged = F.col("load"), warehouse.section("staged_loads")
+
+    def merge_loads(intake: int) -> None:
+        changes = staged.read(str(intake), _LOAD_SCHEMA).withColumns({"first_load": load, "last_load": load})
+        for number in _values_of(load, changes):
+            table.merge(f"intake{intake}_load{number}", changes.where(load == number))
+
+    # Only the latest intake can be unfinished, and it is completed before the next begins.
+    if latest := len(staged.complete_tables()):
+        merge_loads(latest)
+    if _stage_new_files(stages, warehouse, latest + 1, cutoffs):
+        merge_loads(latest + 1)
     return table.read()
 
 
@@ -94,18 +98,19 @@ def resent_files_upsert(
         "item_id bigint, month_start date, store_id bigint, "
         "history_units bigint, file_units bigint, sources bigint",
         totals_by(["item_id", "month_start", "store_id"]),
-        partition=F.year("month_start"),
+        partition=month_code("month_start"),
     )
     units, sign = F.col("units"), F.col("sign")
     as_history = {"history_units": units, "file_units": F.lit(0), "sources": F.lit(1)}
     as_change = {"history_units": F.lit(0), "file_units": sign * units, "sources": sign}
 
     table.merge("history", stages.monthly().withColumns(as_history))
-    files = stages.inputs.read("sales_files").where(_is_new("received_at", table))
-    for number, name in _batches(files, "received_at", cutoffs):
-        arrived = files.where(_batch_number("received_at", cutoffs) == number)
-        changes = _register_deliveries(arrived, stages.items(), warehouse, len(table.applied_batches()))
-        table.merge(name, changes.withColumns(as_change))
+    files, batch = stages.inputs.read("sales_files"), _batch_number("received_at", cutoffs)
+    if steps_done := len(table.applied_batches()) - 1:
+        files = deliveries.newer_than(files, warehouse.read(f"current_deliveries/step={steps_done}"))
+    for step, number in enumerate(_values_of(batch, deliveries.with_content(files)), steps_done + 1):
+        changes = _register_deliveries(files.where(batch == number), stages.items(), warehouse, step)
+        table.merge(f"step{step}", changes.withColumns(as_change))
     months = table.read().where(F.col("sources") > 0).drop("sources")
     return months.withColumn("units", F.col("history_units") + F.col("file_units"))
 
@@ -149,6 +154,28 @@ def model_state_update(
     )
 
 
+def _stage_new_files(stages: Stages, warehouse: Warehouse, intake: int, cutoffs: Sequence[datetime]) -> bool:
+    """Sum up, per load, the sales files that no earlier intake has; false if there are none.
+
+    The list of files counts only once their sums are stored too. Until then a rerun replaces it.
+    """
+    name = F.substring_index("path", "/raw_sales.parquet", -1)
+    files = stages.inputs.files("raw_sales").withColumn("name", name)
+    taken = warehouse.read("files_taken").where(F.col("intake") < intake) if intake > 1 else files.limit(0)
+    compared = files.join(taken.select("name", F.col("length").alias("taken_length")), "name", "left")
+    new = compared.where("NOT length <=> taken_length").collect()
+    if changed := [file["path"] for file in new if file["taken_length"] is not None]:
+        raise ValueError(f"{changed[0]} has changed since it was merged; rebuild into a new folder")
+    if not new:
+        return False
+    listed = [(file["name"], file["length"]) for file in new]
+    warehouse.write(f"files_taken/intake={intake}", local_frame(warehouse.spark, listed, "name string, length long"))
+    clean = keep_clean(type_sales(stages.inputs.read_files("raw_sales", [file["path"] for file in new])))
+    monthly = monthly_units(clean, stages.items(), by=[_batch_number("loaded_at", cutoffs).alias("load")])
+    warehouse.write(f"staged_loads/{intake}", with_year_and_month(monthly, "month_start"), ["load"])
+    return True
+
+
 def _register_deliveries(arrived: DataFrame, items: DataFrame, warehouse: Warehouse, step: int) -> DataFrame:
     """Record the ``step``-th batch of deliveries; return the units to add (``sign`` 1) or withdraw (-1).
 
@@ -169,21 +196,10 @@ def _register_deliveries(arrived: DataFrame, items: DataFrame, warehouse: Wareho
 
 def _batch_number(moment: str, cutoffs: Sequence[datetime]) -> Column:
     """The number of the batch, from 1, in which a row's ``moment`` falls."""
-    passed = (F.col(moment) >= _as_moment(cutoff.isoformat()) for cutoff in cutoffs)
+    passed = (F.col(moment) >= F.lit(cutoff.isoformat()).cast("timestamp_ntz") for cutoff in cutoffs)
     return sum((has_passed.cast("int") for has_passed in passed), F.lit(1))
 
 
-def _batches(rows: DataFrame, moment: str, cutoffs: Sequence[datetime]) -> list[tuple[int, str]]:
-    """The number and name of each batch that has rows, in order."""
-    latest = rows.groupBy(_batch_number(moment, cutoffs).alias("number")).agg(F.max(moment)).collect()
-    return [(number, f"{number}{_UNTIL}{at.isoformat().replace(':', '.')}") for number, at in sorted(latest)]
-
-
-def _is_new(moment: str, table: UpsertTable) -> Column:
-    """Whether a row arrived after everything that the table holds."""
-    marks = [name.partition(_UNTIL)[2] for name in table.applied_batches() if _UNTIL in name]
-    return F.col(moment) > _as_moment(marks[-1].replace(".", ":", 2)) if marks else F.lit(True)
-
-
-def _as_moment(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
+def _values_of(batch: Column, rows: DataFrame) -> list[int]:
+    """The numbers of the batches that have rows, in order."""
+    return sorted(number for (number,) in rows.select(batch).distinct().collect())
