@@ -8,9 +8,10 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 import pytest
+from pyarrow.dataset import dataset
 
 from tests import odd_tables
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, run_sql, write_inputs
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, run_sql, write_inputs, write_series
 from tillcast.definitions import sql_definition
 from tillcast.plans import imports, incremental, publishing
 from tillcast.sources.schemas import SchemaMismatch
@@ -19,7 +20,7 @@ from tillcast.streaming import alerts, demand, ingestion
 from tillcast.streaming.runner import Pace
 from tillcast.timeline import Timeline
 
-LATER = datetime(2022, 5, 1, 3, 0, 0, 125)
+EARLIER, LATER = datetime(2021, 7, 1), datetime(2022, 5, 1, 3, 0, 0, 125)
 
 
 class Writes:
@@ -137,6 +138,62 @@ def test_a_later_run_takes_in_what_has_arrived_since(spark, scattered_dir, tmp_p
     assert_matches_sql(result, scattered_dir, sql_definition(job.__name__))
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "first", "later"),
+    [
+        (
+            incremental.monthly_demand_merge,
+            "raw_sales",
+            [("2021-06-01", 1, "1", "5", LATER)],
+            [("2021-06-02", 1, "1", "8", LATER), ("2021-05-02", 1, "1", "3", EARLIER)],
+        ),
+        (
+            incremental.resent_files_upsert,
+            "sales_files",
+            [(1, "a.csv", LATER, "2022-02-02,1,1,10")],
+            [
+                (2, "b.csv", EARLIER, "2022-01-02,1,1,7"),
+                (3, "a.csv", LATER, "2022-02-02,1,1,99"),
+                (4, "a.csv", EARLIER, "2022-03-02,1,1,1"),
+            ],
+        ),
+    ],
+)
+def test_rows_with_equal_or_earlier_stamps_are_taken_in_too(spark, tmp_path, writes, job, table, first, later):
+    data_dir, output = write_inputs(tmp_path / "in", menu_items=[(1, 1)], **{table: first}), str(tmp_path / "out")
+    job(spark, data_dir, output_dir=output)
+    add_rows(tmp_path / "in", table, later)
+    job(spark, data_dir, output_dir=output)
+    writes.stop_after(0)
+    assert_matches_sql(job(spark, data_dir, output_dir=output), data_dir, sql_definition(job.__name__))
+
+
+def test_a_merged_file_may_not_change(spark, tmp_path):
+    data_dir, output = write_inputs(tmp_path / "in"), str(tmp_path / "out")
+    assert incremental.monthly_demand_merge(spark, data_dir, output_dir=output).isEmpty()
+    next(tmp_path.glob("in/raw_sales.parquet/*")).write_bytes(b"other content")
+    with pytest.raises(ValueError, match="has changed"):
+        incremental.monthly_demand_merge(spark, data_dir, output_dir=output)
+
+
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        (demand.stream_monthly_demand, ["monthly_demand"]),
+        (demand.stream_ses_level, ["monthly_units", "forecasts"]),
+        (alerts.stream_forecast_alerts, ["loads", "alerts"]),
+    ],
+)
+def test_a_batch_of_one_item_rewrites_few_stored_rows(spark, tmp_path, job, tables):
+    data_dir = write_series(tmp_path / "in", {item: [5] * 17 + [50] * 3 for item in range(200)})
+    job(spark, data_dir, output_dir=str(tmp_path / "out"))
+    add_rows(tmp_path / "in", "raw_sales", [("2021-11-03", 7, "1", "8", LATER)])
+    job(spark, data_dir, output_dir=str(tmp_path / "out"))
+    for table in tables:
+        stored, rewritten = (dataset(version).count_rows() for version in sorted(tmp_path.glob(f"out/{table}/v*")))
+        assert 0 < rewritten <= stored / 15
+
+
 def test_a_file_that_arrives_later_can_move_the_start_of_a_series(spark, scattered_dir, tmp_path):
     output = str(tmp_path / "out")
     demand.stream_ses_level(spark, scattered_dir, output_dir=output)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillcast.functions.months import month_of
+from tillcast.functions.months import month_code, month_of
 from tillcast.operators import smoothing
 from tillcast.operators.evaluation import NEGLIGIBLE_UNITS
 from tillcast.operators.forecasts import forecast_rows
@@ -13,7 +13,15 @@ from tillcast.plans.stages import Stages
 from tillcast.sources.upsert_table import UpsertTable, totals_by
 from tillcast.sources.warehouse import Warehouse
 from tillcast.streaming.demand import clean_sales_stream
-from tillcast.streaming.runner import CATCH_UP, Pace, cached, latest_batch_by, run_stream
+from tillcast.streaming.runner import (
+    CATCH_UP,
+    ITEM_BUCKETS,
+    Pace,
+    cached,
+    item_bucket,
+    latest_batch_by,
+    run_stream,
+)
 from tillcast.timeline import DEFAULT_TIMELINE, Timeline
 
 _MONTH = ["item_id", "month_start"]
@@ -31,17 +39,19 @@ def stream_forecast_alerts(
 
     The bounds come from grid-tuned simple exponential smoothing and are fixed in ``limits`` by the
     first run. Units are kept per moment of loading in ``loads``, so that a file which is processed
-    out of order moves an alert to the right day.
+    out of order moves an alert to the right day. A micro-batch reads and rewrites only the partitions
+    of its own months and items.
     """
     stages = Stages(spark, data_dir, timeline)
     warehouse = Warehouse.for_job(spark, "alert_stream", output_dir)
     limits = warehouse.store_once("limits", _upper_bounds(stages))
+    month_and_items = month_code("month_start") * ITEM_BUCKETS + item_bucket()
     loads = UpsertTable(
         warehouse,
         "loads",
         "item_id bigint, month_start date, loaded_at timestamp_ntz, units bigint",
         totals_by([*_MONTH, "loaded_at"]),
-        partition=F.month("month_start"),
+        partition=month_and_items,
     )
     alerts = UpsertTable(
         warehouse,
@@ -49,6 +59,7 @@ def stream_forecast_alerts(
         "item_id bigint, month_start date, hi95 double, "
         "alert_day date, units_at_alert bigint, final_units bigint, batch bigint",
         latest_batch_by(_MONTH),
+        partition=month_and_items,
     )
 
     def take_in(sales: DataFrame, batch: int) -> None:
@@ -56,7 +67,9 @@ def stream_forecast_alerts(
         with cached(arrived) as changes:
             loads.merge(batch, changes)
             watched = limits.join(changes.select(*_MONTH).distinct(), _MONTH)
-            alerts.merge(batch, first_crossings(loads.read(), watched).withColumn("batch", F.lit(batch)))
+            their_loads = loads.read_touched(changes).join(watched, _MONTH, "left_semi")
+            with cached(first_crossings(their_loads, watched)) as crossings:
+                alerts.merge(batch, crossings.withColumn("batch", F.lit(batch)))
 
     sales_stream = (
         clean_sales_stream(stages.inputs, pace)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.arrays import total
+from tillcast.functions.months import month_code, month_from_parts
 from tillcast.operators.cleaning import keep_clean, type_sales
 from tillcast.operators.demand import monthly_units, with_store, with_year_and_month
 from tillcast.operators.series import ITEM, pack
@@ -14,7 +15,7 @@ from tillcast.session import run_together
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.upsert_table import UpsertTable, totals_by
 from tillcast.sources.warehouse import Warehouse
-from tillcast.streaming.runner import CATCH_UP, Pace, cached, latest_batch_by, run_stream
+from tillcast.streaming.runner import CATCH_UP, Pace, cached, item_bucket, latest_batch_by, run_stream
 from tillcast.timeline import DEFAULT_TIMELINE, Timeline
 
 
@@ -33,7 +34,7 @@ def stream_monthly_demand(
         "monthly_demand",
         "year int, month int, item_id bigint, store_id bigint, n_rows bigint, units bigint",
         totals_by(["year", "month", "item_id", "store_id"]),
-        partition=F.col("year"),
+        partition=month_code(month_from_parts("year", "month")),
     )
 
     def take_in(sales: DataFrame, batch: int) -> None:
@@ -64,7 +65,7 @@ def stream_month_close(
         "month_close",
         "item_id bigint, month_start date, closed_units bigint, late_units bigint, late_rows bigint",
         totals_by(["item_id", "month_start"]),
-        partition=F.year("month_start"),
+        partition=month_code("month_start"),
     )
     is_late = F.col("loaded_at").cast("date") > F.date_add(F.last_day("sale_date"), grace_days)
 
@@ -102,7 +103,7 @@ def stream_ses_level(
     """Keep each item's simple exponential smoothing forecast current in the table ``forecasts``.
 
     A late row can change any past month or start the series earlier. So ``monthly_units`` is kept
-    too, and the items that got new rows are smoothed again from it.
+    too, and the items that got new rows are smoothed again from it. Both tables are partitioned by item.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.for_job(spark, "level_stream", output_dir)
     months = UpsertTable(
@@ -110,23 +111,25 @@ def stream_ses_level(
         "monthly_units",
         "item_id bigint, month_start date, units bigint",
         totals_by(["item_id", "month_start"]),
-        partition=F.year("month_start"),
+        partition=item_bucket(),
     )
     forecasts = UpsertTable(
         warehouse,
         "forecasts",
         "item_id bigint, first_month date, n int, units bigint, sse double, yhat double, batch bigint",
         latest_batch_by(ITEM),
+        partition=item_bucket(),
     )
 
     def take_in(sales: DataFrame, batch: int) -> None:
         with cached(monthly_units(sales, inputs.read("menu_items"))) as changes:
             months.merge(batch, changes)
-            revised = months.read().join(changes.select("item_id").distinct(), "item_id", "left_semi")
+            revised = months.read_touched(changes).join(changes, "item_id", "left_semi")
             fresh = smooth_level(pack(revised, ITEM, timeline.last_month), alpha).withColumns(
                 {"units": total(F.col("ys")), "yhat": F.col("level"), "batch": F.lit(batch)}
             )
-            forecasts.merge(batch, fresh)
+            with cached(fresh.drop("ys", "filled")) as refreshed:
+                forecasts.merge(batch, refreshed)
 
     run_stream(clean_sales_stream(inputs, pace).drop("price", "loaded_at"), take_in, warehouse, pace)
     return forecasts.read().drop("batch")

@@ -12,12 +12,16 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.operators.ranking import last_per_key
 from tillcast.sources.upsert_table import Combine
 from tillcast.sources.warehouse import Warehouse
 
+# Per-item state is stored in this many partitions. Stored tables depend on the number.
+ITEM_BUCKETS = 32
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -47,6 +51,11 @@ def run_stream(
         query.stop()
 
 
+def item_bucket() -> Column:
+    """The partition of an item's state. A micro-batch reads and rewrites only those of its own items."""
+    return F.pmod(F.xxhash64("item_id"), F.lit(ITEM_BUCKETS))
+
+
 def latest_batch_by(keys: Sequence[str]) -> Combine:
     """For tables whose rows are recomputed, not added up: the row of the latest ``batch`` wins."""
     return lambda rows: last_per_key(rows, keys, ["batch"])
