@@ -40,8 +40,20 @@ def settings(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def samples() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
+    return os.path.join(samples, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def larger_dir(samples) -> str:
+    return os.path.join(samples, "sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-import os
+import re
 
 import numpy as np
 import pytest
 
 from tests import brute_force, odd_tables
-from tests.support import assert_same_rows, by_key, close, run_sql, sales_of, write_inputs, write_series
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    close,
+    physical_plan,
+    run_sql,
+    sales_of,
+    write_inputs,
+    write_series,
+)
 from tillcast.definitions import sql_definition
-from tillcast.operators import segmentation, sketches
+from tillcast.operators import pooled, segmentation, sketches
 from tillcast.plans import catalogue, challengers
 from tillcast.plans.stages import Stages
 from tillcast.sources.warehouse import Warehouse
@@ -108,6 +117,20 @@ def test_pooled_forecast_beats_the_last_value_on_held_out_months(spark, sample_d
     assert abs(rows.actual - rows.yhat).sum() < 0.6 * abs(rows.actual - rows.naive).sum()
 
 
+def test_pooled_forecast_learns_from_every_origin(spark, odd_dir, monkeypatch):
+    learn, counts = pooled.learn_blend, []
+
+    def count_and_learn(examples):
+        counts.append(examples.count())
+        assert not re.search("Window|Sort|Exchange", physical_plan(examples))
+        return learn(examples)
+
+    monkeypatch.setattr(pooled, "learn_blend", count_and_learn)
+    challengers.pooled_forecast(spark, odd_dir)
+    lengths = run_sql(odd_dir, sql_definition("split_lengths"))["n_train"].to_pylist()
+    assert counts == [sum(max(n - ahead, 0) for n in lengths for ahead in (1, 2, 3))]
+
+
 def test_pooled_forecast_ignores_held_out_months(spark, tmp_path):
     def forecasts(name, held_out):
         series = {item: [*odd_tables.SERIES[item], *held_out] for item in (7, 15, 25, 101)}
@@ -125,9 +148,8 @@ def test_new_items_get_a_prediction_beside_their_actual(spark, data_dir, series,
     assert_same_rows(result.where("yhat BETWEEN 0 AND 1e12").drop("yhat"), expected)
 
 
-def test_new_item_forecast_beats_the_median(spark):
-    larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    logs = np.log1p(challengers.new_item_forecast(spark, larger).dropna().toPandas())
+def test_new_item_forecast_beats_the_median(spark, larger_dir):
+    logs = np.log1p(challengers.new_item_forecast(spark, larger_dir).dropna().toPandas())
     assert len(logs) >= 100
     assert abs(logs.yhat - logs.actual).mean() < 0.75 * abs(logs.benchmark - logs.actual).mean()
 

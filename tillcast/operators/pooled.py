@@ -6,13 +6,14 @@ scaled by how those recent months compare with the same stretch then. It learns
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.operators.series import in_time_order, unpack
+from tillcast.functions.arrays import total
+from tillcast.operators.series import unpack
 from tillcast.timeline import MONTHS_PER_YEAR
 
 # How many recent months each pair of inputs looks at, and over how many earlier years.
@@ -25,42 +26,43 @@ _MIN_MONTHS_THEN = 3
 _MAX_GROWTH = 3.0
 
 
-def forecast_inputs(series: DataFrame, keys: Sequence[str], horizon: int, origins: int = 12) -> DataFrame:
-    """One row per series, ``horizon`` and origin month, with the ``inputs`` known at that origin.
+def forecast_inputs(series: DataFrame, horizon: int) -> DataFrame:
+    """One row per series, origin month and ``horizon``, with the ``inputs`` known at that origin.
 
-    The origins are the series' last month, where ``target`` is null, and the ``origins`` latest ones
-    whose target lies within the series.
+    Every month is an origin, and ``is_last`` marks the final one. ``target`` is null where it lies beyond
+    the series. The inputs are looked up in the packed row, so the months are neither sorted nor shuffled.
     """
-    months, position, ahead = in_time_order(keys), F.col("position"), F.col("horizon")
+    position, ahead = F.col("position"), F.col("horizon")
     years_seen = F.floor((position + 1 - _MIN_MONTHS_THEN) / MONTHS_PER_YEAR)
 
-    def mean_of_earlier_years(value: Callable[[int], Column]) -> Column:
-        terms = (F.when(years_seen >= year, value(MONTHS_PER_YEAR * year)).otherwise(0) for year in YEARS)
-        return F.when(years_seen >= 1, sum(terms) / F.least(years_seen, F.lit(len(YEARS))))
+    def recent_means(window: int) -> Column:
+        def up_to(_: Column, month: Column) -> Column:
+            length = F.least(month + 1, F.lit(window))
+            return total(F.slice("ys", month + 2 - length, length)) / length
+
+        return F.transform("ys", up_to).alias(f"means{window}")
 
-    def earlier(column: str) -> Column:
-        return mean_of_earlier_years(lambda lag: F.lag(column, lag).over(months))
+    def in_earlier_years(array: str, month: Column) -> Column:
+        terms = (F.when(years_seen >= y, F.get(array, month - MONTHS_PER_YEAR * y)).otherwise(0) for y in YEARS)
+        return F.when(years_seen >= 1, sum(terms) / F.least(years_seen, F.lit(len(YEARS))))
 
     def pair(window: int) -> tuple[Column, Column]:
-        now, then, season = F.col(f"now{window}"), F.col(f"then{window}"), F.col("season")
+        now, then = F.get(f"means{window}", position), in_earlier_years(f"means{window}", position)
+        season = F.col("season")
         cushion = 0.1 * (season + 1)
         return now, F.coalesce(season * F.least((now + cushion) / (then + cushion), F.lit(_MAX_GROWTH)), now)
 
-    within_year = position + (ahead - 1) % MONTHS_PER_YEAR + 1
-    same_month = mean_of_earlier_years(lambda lag: F.get("ys", within_year - lag))
+    same_month = in_earlier_years("ys", position + (ahead - 1) % MONTHS_PER_YEAR + 1)
     # An item that has sold nothing for a year has no season left to repeat.
-    is_alive = F.col(f"now{MONTHS_PER_YEAR}") > 0
-    months_left = F.col("n") - 1 - position
+    is_alive = F.get(f"means{MONTHS_PER_YEAR}", position) > 0
     return (
-        unpack(series)
-        .withColumns({f"now{w}": F.avg("y").over(months.rowsBetween(1 - w, 0)) for w in WINDOWS})
-        .withColumns({f"then{w}": earlier(f"now{w}") for w in WINDOWS})
+        unpack(series.select("*", *map(recent_means, WINDOWS)))
         .withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .where((months_left == 0) | (months_left - ahead).between(0, origins - 1))
         .withColumn("season", F.when(is_alive, same_month))
         .withColumns(
             {
                 "month_start": F.add_months("month_start", ahead),
+                "is_last": position == F.col("n") - 1,
                 "target": F.get("ys", position + ahead),
                 "inputs": F.array(*(value for window in WINDOWS for value in pair(window))),
             }

@@ -9,7 +9,6 @@ from tillcast.functions.arrays import mean, root_mean_square
 from tillcast.operators import cold_start, intermittent, pooled
 from tillcast.operators.evaluation import held_out_errors
 from tillcast.operators.profiling import numeric_summary
-from tillcast.operators.series import ITEM
 from tillcast.plans.stages import Stages
 from tillcast.session import run_together
 from tillcast.sources.warehouse import materialize
@@ -36,12 +35,17 @@ def pooled_forecast(
     spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:
     """Held-out forecasts from one model trained on all items, beside the actual and the last value."""
-    rows = pooled.forecast_inputs(Stages(spark, data_dir, timeline).training(), ITEM, timeline.horizon)
-    described = rows.withColumns({"actual": F.element_at("actuals", F.col("horizon")), "naive": F.col("y")})
-    columns = ("item_id", "month_start", "horizon", "actual", "naive")
-    stored = materialize(described.select(*columns, "inputs", "target"), "pooled_inputs")
-    blend = pooled.learn_blend(stored.where("target IS NOT NULL"))
-    return stored.where("target IS NULL").select(*columns, pooled.blended(blend).alias("yhat"))
+    training = materialize(Stages(spark, data_dir, timeline).training(), "training_series")
+    rows = pooled.forecast_inputs(training, timeline.horizon)
+    blend = pooled.learn_blend(rows.where("target IS NOT NULL"))
+    return rows.where("is_last").select(
+        "item_id",
+        "month_start",
+        "horizon",
+        F.element_at("actuals", F.col("horizon")).alias("actual"),
+        F.col("y").alias("naive"),
+        pooled.blended(blend).alias("yhat"),
+    )
 
 
 def new_item_forecast(
