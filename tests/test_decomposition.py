@@ -49,15 +49,31 @@ def test_a_missing_month_is_told_apart_from_a_month_without_sales(spark, tmp_pat
 def test_level_shifts_are_the_best_single_steps(spark, data_dir, components):
     expected = []
     for item, (months, y, seasonal, *_) in components.items():
-        t, steps = np.arange(len(y)), []
+        t, adjusted, steps, jumps = np.arange(len(y)), y - y[0] - seasonal, [], []
         for start in range(6, len(y) - 5):
             design = np.c_[t**0, t, t >= start]
-            (*_, shift), (unexplained,), *_ = np.linalg.lstsq(design, y - y[0] - seasonal)
+            (*_, shift), (unexplained,), *_ = np.linalg.lstsq(design, adjusted)
             variance = max(unexplained / (len(y) - 14), 1 / 12) * np.linalg.inv(design.T @ design)[2, 2]
-            steps.append((item, months[start], shift, abs(shift) / variance**0.5))
-        expected.append(max(steps, key=lambda step: step[-1]))
-    assert any(step[-1] >= 5 for step in expected)
-    assert_same_rows(exploration.level_shifts(spark, data_dir), [step for step in expected if step[-1] >= 5])
+            steps.append((abs(shift) / variance**0.5, months[start], shift, unexplained))
+            jumps.append(adjusted[start : start + 6].mean() - adjusted[start - 6 : start].mean())
+        score, month, shift, unexplained = max(steps)
+        off_curve = ((adjusted - np.polyval(np.polyfit(t, adjusted, 3), t)) ** 2).sum()
+        if score >= 5 and unexplained < off_curve and ((jumps - np.median(jumps)) / shift).min() > -0.5:
+            expected.append((item, month, shift, score))
+    assert expected
+    assert_same_rows(exploration.level_shifts(spark, data_dir), expected)
+
+
+def test_only_lasting_steps_are_level_shifts(spark, tmp_path):
+    t, noise = np.arange(60), np.random.default_rng(5)
+    steps = [500 + 150 * (t >= 24), 500 + 4 * t - 200 * (t >= 45)]
+    bumps = [500 + size * ((first <= t) & (t < first + 8)) for first, size in ((8, 150), (26, -200), (44, 400))]
+    shapes = [*steps, 500 + 0 * t, 500 * 1.03**t, 500 * 0.97**t, *bumps]
+    series = {100 * kind + n: noise.poisson(shape) for kind, shape in enumerate(shapes) for n in range(100)}
+    found = exploration.level_shifts(spark, write_series(tmp_path, series)).collect()
+    months = [[row["month_start"] for row in found if row["item_id"] // 100 == kind] for kind in range(8)]
+    assert months[0].count(months_of(t)[24]) >= 95 and months[1].count(months_of(t)[45]) >= 95
+    assert max(map(len, months[2:])) <= 5
 
 
 def test_exploration_job_stores_charts_and_reports(spark, data_dir, series, components, tmp_path):

@@ -77,7 +77,9 @@ def level_shifts(series: DataFrame, keys: Sequence[str], min_months: int = 6) ->
     """The one lasting step that best explains each seasonally adjusted series beyond a straight line.
 
     ``month_start`` is the first month on the new level, with ``min_months`` on either side, ``shift``
-    the least-squares size of the step, and ``score`` that size in standard errors.
+    the least-squares size of the step, and ``score`` that size in standard errors. A series has no
+    row if a smooth curve, a cubic, fits it better than the step. Nor has it one if its level ever jumps
+    the other way by half as much, since the step is then the start or the end of a passing phase.
     """
     whole, t, n, adjusted = Window.partitionBy(*keys), F.col("position"), F.col("n"), F.col("adjusted")
     line = F.regr_intercept(adjusted, t).over(whole) + F.regr_slope(adjusted, t).over(whole) * t
@@ -89,15 +91,25 @@ def level_shifts(series: DataFrame, keys: Sequence[str], min_months: int = 6) ->
     explained = square(F.col("shift")) * leverage
     # Line, step and season take 14 degrees of freedom. The floor keeps exact series from scoring.
     noise = F.greatest((F.col("spread") - explained) / (n - 14), F.lit(_ROUNDING_VARIANCE))
+    # These polynomials are orthogonal to the line and to each other, so each explains its own part.
+    centred, squared_length = t - (n - 1) / 2, square(n.cast("double"))
+    bends = [centred**2 - (squared_length - 1) / 12, centred**3 - centred * (3 * squared_length - 7) / 20]
+    curved = sum(square(F.sum(off_line * bend).over(whole)) / F.sum(square(bend)).over(whole) for bend in bends)
+    has_room, jump = t.between(min_months, n - min_months), F.col("jump")
+    after, before = (F.avg(adjusted).over(whole.orderBy(t).rowsBetween(k, k + min_months - 1)) for k in (0, -min_months))
+    opposite = F.when(F.col("shift") > 0, F.min(jump).over(whole)).otherwise(F.max(jump).over(whole))
+    # The median jump is the part of every jump that the trend brings.
+    lasts = 2 * F.abs(opposite - F.median(jump).over(whole)) < F.abs("shift")
     steps = (
         decompose(long_enough(series))
         .select(*keys, "month_start", "position", "n", (F.col("y") - F.col("seasonal")).alias("adjusted"))
-        .withColumn("off_line", adjusted - line)
+        .withColumns({"off_line": adjusted - line, "jump": F.when(has_room, after - before)})
         .withColumns({"shift": shift, "spread": F.sum(square(off_line)).over(whole)})
-        .where(t.between(min_months, n - min_months))
-        .select(*keys, "month_start", "shift", F.sqrt(explained / noise).alias("score"))
+        .withColumn("is_step", lasts & (explained > curved))
+        .where(has_room)
+        .select(*keys, "month_start", "shift", F.sqrt(explained / noise).alias("score"), "is_step")
     )
-    return last_per_key(steps, keys, ["score", "month_start"])
+    return last_per_key(steps, keys, ["score", "month_start"]).where("is_step").drop("is_step")
 
 
 def _unpack_components(decomposed: DataFrame, **monthly: str) -> DataFrame:
