@@ -16,6 +16,12 @@ PIECES_PER_PARTITION = 16
 # A few minutes of the costliest model search, which is all that a lost task should cost.
 SERIES_PER_TASK = 7000
 
+# Beyond this, the bookkeeping of a shuffle costs more than longer tasks do.
+MAX_FITTING_TASKS = 200_000
+
+# An estimate from here on is Spark's stand-in for a size that it does not know.
+_UNKNOWN_SIZE = 2**55
+
 # Roughly what five years of one item take up in Parquet, as sale records and as monthly sums.
 SALES_BYTES_PER_SERIES = 2400
 MONTHLY_BYTES_PER_SERIES = 200
@@ -49,11 +55,12 @@ def fitting_tasks(frame: DataFrame, bytes_per_series: int = SALES_BYTES_PER_SERI
     """How many tasks should share the model fits of the series that come from ``frame``.
 
     Adaptive execution sizes tasks by their bytes and would leave the fits to a few cores. This asks
-    for one task per core at least, and for more as the tables that ``frame`` reads grow.
+    for one task per core at least, and for more as the tables that ``frame`` reads grow. Where
+    Spark does not know their size, as for a database, it takes the number of shuffle partitions.
     """
-    spark = frame.sparkSession
-    wanted = _input_bytes(frame) // (bytes_per_series * SERIES_PER_TASK)
-    return max(min(wanted, _shuffle_partitions(spark)), spark.sparkContext.defaultParallelism)
+    spark, size = frame.sparkSession, _input_bytes(frame)
+    wanted = size // (bytes_per_series * SERIES_PER_TASK) if size < _UNKNOWN_SIZE else _shuffle_partitions(spark)
+    return max(min(wanted, MAX_FITTING_TASKS), spark.sparkContext.defaultParallelism)
 
 
 def _hot_keys(facts: DataFrame, key: str) -> DataFrame:

@@ -32,13 +32,18 @@ def quality_report(
 ) -> DataFrame:
     """One row of table sizes, date range, findings of the checks and rows left after cleaning.
 
-    A job that has already measured :func:`row_checks` passes that row as ``checked``; the report
-    then reads only the item ids of the sales.
+    The sales are scanned once. A job that has already measured :func:`row_checks` passes that row as
+    ``checked``; the report then reads only their item ids.
     """
-    unknown = _off_menu(typed.groupBy("item_id").count(), items)
+    per_item = typed.groupBy("item_id").agg(*row_checks()).join(_known(items), "item_id", "left")
+    findings = per_item.agg(
+        *(_sum_or_zero(name).alias(name) for name in ("n_rows", "null_dates", "invalid_item_count", "clean_rows")),
+        F.min("min_date").alias("min_date"),
+        F.max("max_date").alias("max_date"),
+        _sum_or_zero(F.when(F.col("known").isNull(), F.col("n_rows"))).alias("invalid_item_id"),
+    )
     parts = [
-        typed.agg(*row_checks()) if checked is None else checked,
-        unknown.agg(_sum_or_zero("count").alias("invalid_item_id")),
+        *([findings] if checked is None else [checked, findings.select("invalid_item_id")]),
         items.agg(F.count("*").alias("total_items")),
         stores.agg(F.count("*").alias("total_restaurants")),
     ]

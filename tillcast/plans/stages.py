@@ -16,9 +16,9 @@ from tillcast.sources.warehouse import Warehouse
 from tillcast.timeline import DEFAULT_TIMELINE, Timeline
 
 
-def item_series(monthly: DataFrame, timeline: Timeline) -> DataFrame:
+def item_series(monthly: DataFrame, timeline: Timeline, tasks: int | None = None) -> DataFrame:
     """The packed series of every item in a stored table of monthly units, with its store."""
-    tasks = fitting_tasks(monthly, MONTHLY_BYTES_PER_SERIES)
+    tasks = tasks or fitting_tasks(monthly, MONTHLY_BYTES_PER_SERIES)
     return pack(monthly, ITEM, timeline.last_month, ["store_id"], tasks)
 
 
@@ -74,11 +74,13 @@ class Stages:
 
         The menu is joined after packing: to one row per item, and on the same partitioning.
         """
+        tasks = None if self.item_id is None else 1
         if attributes is None:
             if self._starts_from_demand():
-                return item_series(self.monthly(), self.timeline)
+                return item_series(self.monthly(), self.timeline, tasks)
             attributes = self.items().select("item_id", "store_id")
-        return pack(monthly_totals(self.clean()), ITEM, self.timeline.last_month).join(attributes, "item_id")
+        packed = pack(monthly_totals(self.clean()), ITEM, self.timeline.last_month, tasks=tasks)
+        return packed.join(attributes, "item_id")
 
     def history(self) -> DataFrame:
         """The long form of :meth:`series`, with ``is_filled``."""
