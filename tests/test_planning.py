@@ -2,17 +2,29 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from datetime import date
+from collections import Counter, defaultdict
+from datetime import date, datetime
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests import brute_force
 from tests.brute_force import Z80, Z95
-from tests.support import assert_same_rows, close, fits_with_paths, rows_of, run_sql
+from tests.support import (
+    add_rows,
+    assert_same_rows,
+    close,
+    fits_with_paths,
+    months_of,
+    rows_of,
+    run_sql,
+    sales_of,
+    write_inputs,
+)
 from tillcast.definitions import sql_definition, with_definitions
 from tillcast.plans import evaluation, planning, publishing
+from tillcast.timeline import Timeline, add_months
 
 MONTHS = [date(2022, 1, 1), date(2022, 2, 1), date(2022, 3, 1)]
 
@@ -104,6 +116,46 @@ def test_chosen_model_plan(spark, data_dir, plans, stores):
     assert_same_rows(planning.chosen_model_plan(spark, data_dir), expected)
 
 
+def test_daily_plan(spark, data_dir, series, plans, stores):
+    query = "-- uses: clean_sales\nSELECT item_id, isodow(sale_date), sum(item_count)::BIGINT FROM clean_sales"
+    rows = rows_of(run_sql(data_dir, with_definitions(f"{query} WHERE year(sale_date) < 2022 GROUP BY ALL")))
+    sold, expected = {(item, weekday): units for item, weekday, units in rows}, []
+    for item, (_, path, _) in plans.items():
+        seen = Counter(pd.date_range(months_of(series[item])[0], "2021-12-31").weekday + 1)
+        for month, units in zip(MONTHS, path.clip(0)):
+            days = pd.date_range(month, add_months(month, 1), inclusive="left").date
+            means = np.array([sold.get((item, day.isoweekday()), 0) / seen[day.isoweekday()] for day in days])
+            shares = means / means.sum() if means.any() else np.full(len(days), 1 / len(days))
+            for day, mean, share in zip(days, means, shares):
+                expected.append((item, stores[item], day, day.isoweekday(), mean, share, share * units))
+    assert_same_rows(planning.daily_plan(spark, data_dir), expected)
+
+
+def test_plan_versions_know_only_their_past_and_never_change(spark, tmp_path):
+    ys = [30, 42, 35, 51, 44, 60]
+    just_in_time = ("2021-09-05", 1, "1", "9", datetime(2021, 11, 7, 23, 59, 59))
+    too_late = ("2021-10-05", 1, "1", "20", datetime(2021, 11, 8))
+    sales = [*sales_of({1: ys, 2: [4, 6]}), just_in_time, too_late]
+    data_dir, output = write_inputs(tmp_path, raw_sales=sales, menu_items=[(1, 1), (2, None)]), f"{tmp_path}/out"
+    publishing.monthly_plan_cycle(spark, data_dir, timeline=Timeline(date(2021, 11, 1)), closes=2, output_dir=output)
+    add_rows(tmp_path, "raw_sales", [("2021-07-05", 1, "1", "100", datetime(2021, 7, 6))])
+    known = {
+        10: {1: [30, 42, 44, 51]},
+        11: {1: [30, 42, 44, 71, 44], 2: [4]},
+        12: {1: [130, 42, 44, 71, 44, 60], 2: [4, 6]},
+    }
+    expected, before = [], {}
+    for number, items in known.items():
+        for item, y in items.items():
+            month, fit = date(2021, number, 1), brute_force.grid_fits(np.array(y, float)).get("ses")
+            alpha, yhat = (fit.weights[0], fit.yhat[0]) if fit else (None, y[-1])
+            for step in (1, 2, 3):
+                revision = yhat - before[item] if item in before and step < 3 else None
+                expected.append((month, item, add_months(month, step), step, len(y), sum(y), alpha, yhat, revision))
+            before[item] = yhat
+    assert_same_rows(publishing.monthly_plan_cycle(spark, data_dir, closes=2, output_dir=output), expected)
+
+
 def test_safety_stock(spark, data_dir, plans):
     expected = []
     for item, (model, path, fit) in plans.items():

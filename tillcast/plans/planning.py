@@ -27,6 +27,24 @@ def chosen_model_plan(
     return Warehouse.for_job(spark, "chosen_model_plan", output_dir).replace("plan", plan)
 
 
+def daily_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Break each item's monthly plan down to days by its weekday pattern, and store it as ``daily_plan``."""
+    stages = Stages(spark, data_dir)
+    by_weekday = demand.monthly_units(stages.clean(), stages.items(), [planning.weekday_units()])
+    monthly = materialize(by_weekday, "monthly_units")
+    plan = planning.plan_rows(planning.refit_chosen(item_series(monthly, timeline), ITEM, timeline.horizon))
+    days = planning.spread_over_days(plan, monthly, timeline.last_month).select(
+        "item_id", "store_id", "plan_date", "weekday", "weekday_mean", "day_share", "plan_units"
+    )
+    return Warehouse.for_job(spark, "daily_plan", output_dir).replace("daily_plan", days)
+
+
 def plan_vs_actual(
     spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE
 ) -> DataFrame:

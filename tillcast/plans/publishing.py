@@ -1,23 +1,32 @@
-"""The restartable run from raw tables to the published baseline plan."""
+"""Publishing the baseline plan: one restartable run from the raw tables, or a version at every close."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillcast.functions.arrays import total
+from tillcast.functions.months import month_of
 from tillcast.operators import demand, quality, smoothing
-from tillcast.operators.forecasts import forecast_rows
+from tillcast.operators.forecasts import forecast_rows, point_forecast_rows
 from tillcast.plans.preparation import store_clean_sales
 from tillcast.plans.stages import Stages, item_series
 from tillcast.session import run_together
 from tillcast.sources.upsert_table import UpsertTable
-from tillcast.sources.warehouse import Warehouse
-from tillcast.timeline import DEFAULT_TIMELINE, Timeline
+from tillcast.sources.warehouse import Warehouse, materialize
+from tillcast.timeline import DEFAULT_TIMELINE, MONTHS_PER_YEAR, Timeline, add_months
 
 PLAN_SCHEMA = (
     "item_id bigint, store_id bigint, store_name string, month_start date, horizon int, n int, "
     "status string, alpha double, level0 double, sse double, yhat double, "
     "lo80 double, hi80 double, lo95 double, hi95 double"
 )
+VERSION_SCHEMA = (
+    "last_month date, item_id bigint, month_start date, horizon int, n int, known_units bigint, "
+    "alpha double, yhat double, revision double"
+)
 
 _INPUT_TABLES = ("raw_sales", "menu_items", "restaurants")
 
@@ -54,6 +63,57 @@ def published_plan(spark: SparkSession, output_dir: str) -> DataFrame:
     return UpsertTable(Warehouse(spark, output_dir), "plan", PLAN_SCHEMA).read()
 
 
+def monthly_plan_cycle(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    timeline: Timeline = DEFAULT_TIMELINE,
+    closes: int = MONTHS_PER_YEAR,
+    grace_days: int = 7,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Issue a plan version for each of the ``closes`` months up to the last, and return all versions.
+
+    A version knows only the sales loaded within ``grace_days`` after its month. Its ``revision`` is the
+    change from the version before it. Each is a folder of ``plan_history`` that counts once it is
+    complete and is never written again, so closing a month twice changes nothing.
+    """
+    history = Warehouse.for_job(spark, "plan_cycle", output_dir).section("plan_history")
+    issued = history.complete_tables()
+    months = [add_months(timeline.last_month, step) for step in range(1 - closes, 1)]
+    if due := [month for month in months if str(month) not in issued]:
+        stages, loaded_for = Stages(spark, data_dir), month_of(F.date_sub(F.to_date("loaded_at"), grace_days))
+        known_from = F.greatest(loaded_for, F.lit(due[0])).alias("known_from")
+        monthly = materialize(demand.monthly_units(stages.clean(), stages.items(), by=[known_from]), "loads")
+        for month in due:
+            previous = _versions(history, sorted(name for name in issued if name < str(month))[-1:])
+            history.write(str(month), _new_version(monthly, Timeline(month, timeline.horizon), previous))
+            issued.append(str(month))
+    return _versions(history, issued)
+
+
+def _versions(history: Warehouse, names: list[str]) -> DataFrame:
+    return history.spark.read.schema(VERSION_SCHEMA).parquet(*map(history.path, names))
+
+
+def _new_version(monthly: DataFrame, timeline: Timeline, previous: DataFrame) -> DataFrame:
+    """Grid-tuned simple smoothing of what was known at a close; the last month again if that is too little."""
+    known = monthly.where(F.col("known_from") <= F.lit(timeline.last_month))
+    units = known.groupBy("item_id", "store_id", "month_start").agg(F.sum("units").alias("units"))
+    series = smoothing.with_models(item_series(units, timeline), [smoothing.SES])
+    rows = point_forecast_rows(smoothing.tune_on_grid(series, timeline.horizon))
+    before = previous.select("item_id", "month_start", F.col("yhat").alias("before"))
+    yhat = F.coalesce("yhat", F.element_at("ys", -1))
+    return rows.join(before, ["item_id", "month_start"], "left").select(
+        F.lit(timeline.last_month).alias("last_month"),
+        *("item_id", "month_start", "horizon", "n"),
+        total(F.col("ys")).cast("long").alias("known_units"),
+        "alpha",
+        yhat.alias("yhat"),
+        (yhat - F.col("before")).alias("revision"),
+    )
+
+
 def _prepare_and_fit(stages: Stages, run: Warehouse) -> DataFrame:
     """Complete the tables of a run, and return its models."""
     if run.is_complete("clean_sales"):
