@@ -24,6 +24,7 @@ from tillcast.plans import (
     planning,
     preparation,
     publishing,
+    quality,
     smoothing,
 )
 from tillcast.plans.stages import Stages
@@ -69,11 +70,13 @@ def test_one_huge_delivery_is_parsed_by_many_tasks(spark, like_large_data, tmp_p
     assert_matches_sql(imports.sales_csv_load(spark, data_dir), data_dir, sql_definition("sales_csv_load"))
 
 
-def test_fitting_tasks_grow_with_the_input_up_to_the_shuffle_partitions(spark, settings, sample_dir):
+def test_fitting_tasks_grow_with_the_input_beyond_the_shuffle_partitions(spark, settings, sample_dir):
     monthly = Stages(spark, sample_dir).monthly()
     settings("spark.sql.shuffle.partitions", "40")
     few, more, most = (fitting_tasks(monthly, bytes_per_series) for bytes_per_series in (2400, 5, 1))
-    assert spark.sparkContext.defaultParallelism == few < more < most == 40
+    assert spark.sparkContext.defaultParallelism == few < more < 40 < most
+    assert fitting_tasks(spark.createDataFrame([(1,)], "size_unknown int")) == 40
+    assert Stages(spark, sample_dir, item_id=25).series().rdd.getNumPartitions() == 1
 
 
 def test_ranks_and_quartiles_across_many_ranges(spark, like_large_data):
@@ -146,6 +149,7 @@ def test_a_search_keeps_its_tasks_and_shuffles_only_results(
         planning.quarter_safety_stock,
         planning.store_plan_value,
         planning.store_forecast,
+        quality.sales_quality_report,
     ],
 )
 def test_branches_of_a_plan_share_one_scan_of_the_sales(spark, odd_dir, job):
@@ -161,7 +165,9 @@ def test_branches_of_a_plan_share_one_scan_of_the_sales(spark, odd_dir, job):
         arima.arima_stepwise_search,
         arima.arima_summary,
         competition.baseline_selection,
+        competition.winning_model_plan,
         publishing.baseline_plan,
+        planning.daily_plan,
         planning.plan_vs_actual,
         planning.store_plan_value,
         planning.reconciled_forecast,

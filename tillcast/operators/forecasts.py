@@ -54,6 +54,16 @@ def bounds(level: int, multiple: Column | float) -> dict[str, Column]:
     return {f"lo{level}": yhat - margin, f"hi{level}": yhat + margin}
 
 
+def bound_paths(levels: Sequence[int] = LEVELS) -> list[Column]:
+    """The normal bounds of a fit as the arrays ``lo<level>`` and ``hi<level>``."""
+
+    def shifted(multiple: float) -> Column:
+        return F.zip_with("yhat_path", "se_path", lambda yhat, se: yhat + multiple * se)
+
+    sides = {"lo": -1, "hi": 1}.items()
+    return [shifted(sign * normal_multiple(n)).alias(f"{side}{n}") for n in levels for side, sign in sides]
+
+
 def per_horizon(array: str, prefix: str, horizon: int) -> list[Column]:
     """The entries of an array as the columns ``<prefix>_1`` to ``<prefix>_<horizon>``."""
     return [F.col(array)[step].alias(f"{prefix}_{step + 1}") for step in range(horizon)]

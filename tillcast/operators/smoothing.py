@@ -174,6 +174,17 @@ def advance(fits: DataFrame, y: Column) -> DataFrame:
     )
 
 
+def description(is_smoothing_fit: Column) -> list[Column]:
+    """Any fit as ``spec``, ``params`` and ``state0``, with nulls for what its form lacks."""
+    seasons = F.transform(indices(MONTHS_PER_YEAR), lambda month: F.get("season0", month))
+    parts = {
+        "spec": F.col("spec"),
+        "params": F.array("alpha", "beta", "gamma", "phi"),
+        "state0": F.concat(F.array("level0", "trend0"), seasons),
+    }
+    return [F.when(is_smoothing_fit, part).alias(name) for name, part in parts.items()]
+
+
 def n_weights() -> Column:
     """The number of smoothing and damping weights of a fit."""
     return 1 + _has_trend().cast("int") + _is_damped().cast("int") + _has_season().cast("int")

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.arrays import indices
 from tillcast.operators import smoothing
 from tillcast.operators.forecasts import BOUNDS, is_fitted, point_forecast_rows
 from tillcast.operators.series import ITEM, unpack
 from tillcast.plans.stages import Stages
-from tillcast.timeline import DEFAULT_TIMELINE, MONTHS_PER_YEAR, Timeline
+from tillcast.timeline import DEFAULT_TIMELINE, Timeline
 
 _FORECAST = ("item_id", "month_start", "horizon", "n", "status")
 
@@ -87,11 +86,4 @@ def _classic(stages: Stages, model: smoothing.SmoothingModel, *estimates: str) -
 
 
 def _ets_description() -> list[Column]:
-    """Any ETS fit in the same columns, with nulls for what its form lacks."""
-    seasons = F.transform(indices(MONTHS_PER_YEAR), lambda month: F.get("season0", month))
-    return [
-        F.col("spec"),
-        F.when(is_fitted(), F.array("alpha", "beta", "gamma", "phi")).alias("params"),
-        F.when(is_fitted(), F.concat(F.array("level0", "trend0"), seasons)).alias("state0"),
-        F.col("aicc"),
-    ]
+    return [*smoothing.description(is_fitted()), F.col("aicc")]
