@@ -47,3 +47,17 @@ def test_till_exports_become_input_tables(spark, tmp_path):
     assert_same_rows(stages.items(), menu)
     assert rows_of(stages.demand_table()) == [(2021, 5, 1, 4, 5)]
     assert stages.raw().where("loaded_at IS NULL").isEmpty()
+
+
+def test_one_large_sales_file_is_read_by_many_tasks(spark, settings, tmp_path):
+    settings("spark.sql.files.maxPartitionBytes", "64k")
+    sales = "".join(f"\r\n2021-05-01,{line},6.7,2" for line in range(20_000))
+    files = [f"date,item_id,price,item_count{sales}", 'id,store_id,name,kcal,cost\n1,4,"Two\nLines",,', "id,name"]
+    for number, text in enumerate(files):
+        (tmp_path / str(number)).write_bytes(text.encode())
+    output = str(tmp_path / "tables")
+    cli.main(["import_csv", *(str(tmp_path / str(number)) for number in range(3)), "--output-dir", output])
+    stages = Stages(spark, output)
+    assert len(stages.raw().inputFiles()) >= 7
+    assert_same_rows(stages.raw().select("item_id"), spark.range(20_000))
+    assert stages.items().first()["item_name"] == "Two\nLines"

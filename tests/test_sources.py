@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 import uuid
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests import odd_tables
-from tests.support import assert_same_rows, by_key, rows_of
-from tillcast import session
-from tillcast.plans import imports
+from tests.support import assert_same_rows, by_key, rows_of, write_inputs
+from tillcast import cli, session
+from tillcast.plans import competition, imports
 from tillcast.plans.stages import Stages
+from tillcast.sources import filesystem
 from tillcast.sources.csv_folders import read_csv, write_csv
 from tillcast.sources.database import Database
 from tillcast.sources.inputs import Inputs
@@ -24,6 +26,7 @@ from tillcast.sources.upsert_table import UpsertTable, totals_by
 from tillcast.sources.warehouse import Warehouse
 
 TOTALS = "year int, units bigint"
+BROKEN_RECORD = 'store_id,store_name\n1,"Two\nLines"'
 
 
 @pytest.fixture
@@ -64,6 +67,27 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, open_table):
     assert_same_rows(open_table().read(), [(2020, 2), (2021, 4)])
 
 
+def test_opening_a_table_looks_only_into_versions_after_the_last_index(spark, open_table, tmp_path, monkeypatch):
+    (tmp_path / "totals/v00000002_given_up").mkdir(parents=True)
+    for year in range(4):
+        open_table().merge(year, spark.createDataFrame([(year, 1)], TOTALS))
+    list_names, listed = filesystem.list_names, []
+    monkeypatch.setattr(filesystem, "list_names", lambda *place: listed.append(place[1]) or list_names(*place))
+    assert open_table().applied_batches() == ["0", "1", "2", "3"] and len(listed) == 1
+    filesystem.write_line(spark, str(next(tmp_path.glob("totals/v00000004_3/_*.json"))), '{"cut sho')
+    assert_same_rows(open_table().read(), [(year, 1) for year in range(4)])
+    assert len(listed) == 3
+
+
+def test_the_fingerprint_follows_the_files_and_not_their_folder(spark, tmp_path):
+    inputs = Inputs(spark, write_inputs(tmp_path))
+    before = inputs.fingerprint("raw_sales", "menu_items")
+    os.utime(tmp_path / "raw_sales.parquet", (1, 1))
+    assert inputs.fingerprint("raw_sales", "menu_items") == before
+    os.utime(next(tmp_path.glob("raw_sales.parquet/*")), (1, 1))
+    assert inputs.fingerprint("raw_sales", "menu_items") != before
+
+
 def test_a_batch_name_cannot_leave_the_table_folder(spark, open_table):
     with pytest.raises(ValueError, match="batch name"):
         open_table().merge("../elsewhere", spark.createDataFrame([], TOTALS))
@@ -87,11 +111,11 @@ def test_any_text_survives_csv(spark, tmp_path):
     rows = [(None, None), ("a", "b"), *zip(texts, reversed(texts))]
     frame = spark.createDataFrame(rows, "a string, b string")
     write_csv(frame, str(tmp_path / "csv"))
-    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), frame.schema, "\n"), rows)
+    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), frame.schema, "\n", has_line_breaks=True), rows)
 
 
-@pytest.mark.parametrize("text", ["store_id,store_name\none,First", "store_name,store_id\n1,2"])
-def test_a_wrong_value_or_header_stops_the_import(spark, tmp_path, text):
+@pytest.mark.parametrize("text", ["store_id,store_name\none,First", "store_name,store_id\n1,2", BROKEN_RECORD])
+def test_a_wrong_value_header_or_line_break_stops_the_import(spark, tmp_path, text):
     (tmp_path / "stores.csv").write_text(text)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path / "stores.csv"), RESTAURANTS).collect()
@@ -105,13 +129,13 @@ def test_imported_tables_equal_their_sources(spark, odd_dir, tmp_path):
     sizes = {name: len(rows) for name, rows in tables.items()}
     for _ in range(2):
         census = imports.import_csv_tables(
-            spark, paths, source_rows=sizes, line_ending="\n", output_dir=output
+            spark, paths, source_rows=sizes, line_ending="\n", line_breaks_in=tables, output_dir=output
         )
     for name, rows in tables.items():
         assert_same_rows(Inputs(spark, output).read(name), rows)
     assert by_key(census, "table_name", "column_name")["restaurants", "store_name"][2:] == (4, 1, 3, 11)
     with pytest.raises(imports.IncompleteImport, match="restaurants has 4 rows"):
-        imports.import_csv_tables(spark, paths, source_rows={"restaurants": 5}, output_dir=output)
+        imports.import_csv_tables(spark, paths, source_rows={"restaurants": 5}, line_breaks_in=tables)
 
 
 @pytest.mark.parametrize("source", ["odd_dir", "empty_dir"])
@@ -124,6 +148,22 @@ def test_demand_passes_through_a_database_unchanged(spark, database, source, req
     assert "not-a-real-password" not in repr(database) + fetched._jdf.queryExecution().toString()
 
 
+def test_forecasts_from_a_database_equal_those_from_parquet(spark, database, odd_dir, tmp_path):
+    demand, connection = Stages(spark, odd_dir).demand_table(), tmp_path / "connection.json"
+    database.replace_table("demand", demand)
+    connection.write_text(json.dumps({"url": database.url, "properties": database.properties}))
+    output, result = str(tmp_path / "out"), str(tmp_path / "result")
+    options = ["--table", "demand", "--output-dir", output, "--save-to", result]
+    cli.main(["forecast_from_database", str(connection), *options])
+    scores = competition.baseline_selection(spark, odd_dir)
+    assert_same_rows(Warehouse(spark, output).read("scores"), scores)
+
+    items, baseline = spark.read.parquet(result), ["item_id", "n", "model", "rmse", "yhat_1", "yhat_2", "yhat_3"]
+    assert_same_rows(items.where("n >= 3").select(baseline), scores.where("is_baseline").select(baseline))
+    totals = demand.groupBy("item_id", "store_id").agg(F.count("*"), F.sum("monthly_units_sold"))
+    assert_same_rows(items.where("(n < 3) = (model IS NULL)").select(items.columns[:4]), totals)
+
+
 def test_rows_that_a_retried_task_inserted_twice_do_not_stay(spark, database, monkeypatch):
     write, retried = DataFrameWriter.jdbc, iter([True])
 

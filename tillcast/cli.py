@@ -11,15 +11,19 @@ import logging
 import pkgutil
 from collections.abc import Callable, Iterator, Sequence
 from datetime import date, datetime
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
 from tillcast import plans, streaming
-from tillcast.plans.imports import TILL_HEADERS, import_csv_tables
+from tillcast.plans.arima import report_models
+from tillcast.plans.competition import forecast_from_database
+from tillcast.plans.imports import TABLES_WITH_LINE_BREAKS, TILL_HEADERS, import_csv_tables
 from tillcast.session import build_session
+from tillcast.sources.database import Database
 from tillcast.streaming.runner import Pace
-from tillcast.timeline import Timeline
+from tillcast.timeline import DEFAULT_TIMELINE, Timeline
 
 
 def _find_jobs() -> Iterator[tuple[str, Callable[..., DataFrame]]]:
@@ -38,45 +42,68 @@ JOBS = dict(sorted(_find_jobs()))
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and show or save its result."""
     options = vars(_parser().parse_args(arguments))
-    name, save_to = options.pop("job"), options.pop("save_to", None)
+    run, save_to = options.pop("run"), options.pop("save_to")
     logging.basicConfig()
     logging.getLogger("tillcast").setLevel(logging.INFO)
-    result = _run_job(JOBS[name], **options) if name in JOBS else _import_csv(**options)
+    result = run(**options)
     if save_to:
         result.write.parquet(save_to)
     else:
         result.show()
 
 
-def _run_job(job: Callable[..., DataFrame], data_dir: str, **options) -> DataFrame:
-    if "horizon" in options:
+def _run_job(job: Callable[..., DataFrame], source: str | Database, **options) -> DataFrame:
+    if "last_month" in options:
         last_month, train_end, horizon = map(options.pop, ("last_month", "train_end", "horizon"))
         options["timeline"] = (
             Timeline.trained_through(train_end, horizon) if train_end else Timeline(last_month, horizon)
         )
     if "interval" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
-    return job(build_session(), data_dir, **options)
+    return job(build_session(), source, **options)
 
 
-def _import_csv(output_dir: str, **csv_paths: str) -> DataFrame:
-    return import_csv_tables(build_session(), csv_paths, headers=TILL_HEADERS, output_dir=output_dir)
+def _import_csv(output_dir: str, line_breaks_in: Sequence[str], **csv_paths: str) -> DataFrame:
+    return import_csv_tables(
+        build_session(), csv_paths, headers=TILL_HEADERS, line_breaks_in=line_breaks_in, output_dir=output_dir
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillcast", description="Demand forecasting jobs on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    importer = commands.add_parser("import_csv", help="Build a data folder from the tills' CSV exports.")
-    for table, header in TILL_HEADERS.items():
-        importer.add_argument(table, help=f"a CSV file or folder with the header {','.join(header)}")
-    importer.add_argument("--output-dir", required=True, help="the data folder to build")
-    for name, job in JOBS.items():
-        text = inspect.getdoc(job)
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+
+    def add_command(name: str, text: str, run: Callable[..., DataFrame]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=text.split("\n\n")[0].replace("%", "%%"), description=text)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save-to", help="write the result to this new folder instead of showing it")
+        command.set_defaults(run=run)
+        return command
+
+    def add_job(name: str, job: Callable[..., DataFrame], **source) -> argparse.ArgumentParser:
+        command = add_command(name, inspect.getdoc(job), partial(_run_job, job))
+        command.add_argument("source", **source)
         for option, default in (job.__kwdefaults__ or {}).items():
             _add_option(command, option, default)
+        return command
+
+    importer = add_command("import_csv", "Build a data folder from the tills' CSV exports.", _import_csv)
+    for table, header in TILL_HEADERS.items():
+        importer.add_argument(table, help=f"a CSV file or folder with the header {','.join(header)}")
+    importer.add_argument("--output-dir", required=True, help="the data folder to build")
+    importer.add_argument(
+        "--line-breaks-in",
+        nargs="*",
+        default=TABLES_WITH_LINE_BREAKS,
+        choices=TILL_HEADERS,
+        help="the tables whose quoted fields may span lines; each of their files is read by one task",
+    )
+    reporter = add_job("report_models", report_models, metavar="models_dir", help="the output of auto_arima")
+    reporter.add_argument("--horizon", type=int, default=DEFAULT_TIMELINE.horizon, metavar="MONTHS")
+    connection = {"metavar": "connection", "help": "a JSON file with the url and the properties, such as user"}
+    forecaster = add_job("forecast_from_database", forecast_from_database, type=Database.from_file, **connection)
+    forecaster.add_argument("--table", default="monthly_demand")
+    for name, job in JOBS.items():
+        add_job(name, job, metavar="data_dir", help="the folder that holds the input tables")
     return parser
 
 

@@ -32,20 +32,22 @@ def read_csv(
     schema: StructType,
     line_ending: str | None = None,
     header: Sequence[str] | None = None,
+    has_line_breaks: bool = False,
 ) -> DataFrame:
     """Read CSV files under ``schema``. A header or a value that does not fit stops the job.
 
     ``header`` gives the files' own names for the first columns of the schema, if they differ; the
     result then has only those columns.
 
-    An empty field is null and ``""`` is empty text. Quoted fields may hold line breaks, so each
-    file is read by one task. Without ``line_ending`` it is detected per file, and line breaks of
-    that kind inside fields become LF.
+    An empty field is null and ``""`` is empty text. Each line is a record, so many tasks share a large
+    file, and a record that is broken across lines stops the job. If quoted fields may hold line breaks,
+    say so with ``has_line_breaks``; each file is then read by one task. Without ``line_ending`` it is
+    detected, and line breaks of that kind inside fields become LF.
     """
     columns = [StructField(name, field.dataType) for name, field in zip(header or schema.names, schema)]
     reader = spark.read.schema(StructType(columns)).options(
         **_DIALECT,
-        multiLine=True,
+        multiLine=has_line_breaks,
         enforceSchema=False,
         mode="FAILFAST",
         # Spark nulls every field equal to this marker, quoted or not, so it must never occur.
