@@ -222,11 +222,11 @@ def _character_kinds() -> np.ndarray:
     own library splits texts with.
     """
     kinds = np.zeros(sys.maxunicode + 1, np.uint8)
-    everything = "".join(map(chr, range(len(kinds)))).encode(errors="ignore").decode()
-    for number, kind in enumerate(CHARACTER_KINDS, 1):
-        members = NormalizedString(everything)
-        members.replace(Regex(f"[^{kind}]+"), "")
-        kinds[list(map(ord, members.normalized))] = number
+    for block in np.split(np.arange(len(kinds)), 64):
+        characters = "".join(map(chr, block.tolist())).encode(errors="ignore").decode()
+        for number, kind in enumerate(CHARACTER_KINDS, 1):
+            for run in NormalizedString(characters).split(Regex(f"[^{kind}]+"), "removed"):
+                kinds[list(map(ord, run.normalized))] = number
     return kinds
 
 
