@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import subprocess
+import sys
 from hashlib import sha256
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import assert_replaced_only, documents, prose, stored_rows, with_clashes
@@ -73,6 +76,12 @@ def test_empty_tables_and_clashing_columns(spark, vocabulary):
     assert_replaced_only(bpe.encode_and_decode(docs, vocabulary), ["token_ids", "decoded"], ["_fields"])
 
 
+def test_the_encoder_loads_where_the_package_is_not_installed(vocabulary, tmp_path):
+    loader = "import pickle, sys; sys.modules['tillcast'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps([bpe._encode, bpe._decode, vocabulary])
+    subprocess.run([sys.executable, "-c", loader], input=shipped, cwd=tmp_path, check=True, timeout=120)
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="byte-level"):
         bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))

@@ -73,11 +73,11 @@ def test_unmarked_templates_are_deleted_per_host(spark, settings, trust_markup,
         ("<ul><li><a>Home</a><li><a>News</a></ul><p>See <a>this</a> for more.", "See this for more."),
         ("<ul><li class=ad>buy<li>kept</ul><table><tr><td class=menu>m<td>cell</table>", "kept cell"),
         ("<article><pre>x <span class=comment># why</span></pre></article>", "x # why"),
-        ("</div></p>a<![odd]>b<p", "ab<p"),
+        ("</div></p>a<![odd]>b", "ab"),
     ],
 )
 def test_markup(page, text):
-    assert shown(page).removesuffix("<p") == text.removesuffix("<p")
+    assert shown(page) == text
 
 
 def test_very_deep_and_very_long_pages_stay_whole():

@@ -161,7 +161,8 @@ def drop_near_duplicates(
     """
     narrow = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     kept = find_groups(narrow, minhash, "id").where("kept")
-    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), F.xxhash64(whole_text(text)).alias("version"))
+    version = F.xxhash64(whole_text(text)).alias("version")
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).alias("id"), version)
     number = F.row_number().over(Window.partitionBy("id").orderBy("version"))
     firsts = rows.join(kept, "id", "left_semi").withColumn("number", number).where("number = 1")
     return firsts.select("row.*").union(docs.where(F.col(key).isNull()))
