@@ -23,7 +23,9 @@ from tests.support import (
     write_inputs,
 )
 from tillcast.definitions import sql_definition, with_definitions
-from tillcast.plans import evaluation, planning, publishing
+from tillcast.operators.evaluation import align, coverage
+from tillcast.plans import evaluation, planning, publishing, smoothing
+from tillcast.plans.stages import Stages
 from tillcast.timeline import Timeline, add_months
 
 MONTHS = [date(2022, 1, 1), date(2022, 2, 1), date(2022, 3, 1)]
@@ -75,7 +77,7 @@ def test_backtest_retunes_at_every_cutoff(spark, data_dir, series):
 def test_calibrated_bounds_hold_the_stated_share_of_past_errors(spark, data_dir, training):
     scores = defaultdict(list)
     for y in training.values():
-        for known in range(max(len(y) - 14, 1), len(y) - 2):
+        for known in range(max(len(y) - 13, 1), len(y) - 10):
             for model, fit in brute_force.grid_fits(y[:known]).items():
                 for step in np.flatnonzero(fit.se > 1e-6):
                     scores[model, step + 1].append(abs(y[known + step] - fit.yhat[step]) / fit.se[step])
@@ -89,6 +91,16 @@ def test_calibrated_bounds_hold_the_stated_share_of_past_errors(spark, data_dir,
             assert (past <= multiple + 1e-6).mean() >= share - 0.001
 
 
+def test_calibrated_bounds_beat_normal_ones_on_held_out_months(spark, larger_dir):
+    history = Stages(spark, larger_dir).history()
+
+    def misses(job):
+        by_horizon = coverage(align(job(spark, larger_dir), history, ["item_id"])).toPandas()
+        return abs(by_horizon.groupby("model")[["coverage80", "coverage95"]].mean() - [0.8, 0.95])
+
+    assert (misses(evaluation.calibrated_intervals) <= misses(smoothing.prediction_intervals)).sum().sum() == 6
+
+
 def test_baseline_plan(spark, data_dir, series, stores):
     names = dict(rows_of(run_sql(data_dir, "SELECT * FROM restaurants")))
     fits = fits_with_paths(publishing.baseline_plan(spark, data_dir), MONTHS[0])

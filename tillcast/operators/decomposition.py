@@ -96,7 +96,8 @@ def level_shifts(series: DataFrame, keys: Sequence[str], min_months: int = 6) ->
     bends = [centred**2 - (squared_length - 1) / 12, centred**3 - centred * (3 * squared_length - 7) / 20]
     curved = sum(square(F.sum(off_line * bend).over(whole)) / F.sum(square(bend)).over(whole) for bend in bends)
     has_room, jump = t.between(min_months, n - min_months), F.col("jump")
-    after, before = (F.avg(adjusted).over(whole.orderBy(t).rowsBetween(k, k + min_months - 1)) for k in (0, -min_months))
+    after = F.avg(adjusted).over(whole.orderBy(t).rowsBetween(0, min_months - 1))
+    before = F.avg(adjusted).over(whole.orderBy(t).rowsBetween(-min_months, -1))
     opposite = F.when(F.col("shift") > 0, F.min(jump).over(whole)).otherwise(F.max(jump).over(whole))
     # The median jump is the part of every jump that the trend brings.
     lasts = 2 * F.abs(opposite - F.median(jump).over(whole)) < F.abs("shift")

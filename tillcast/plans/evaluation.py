@@ -92,15 +92,16 @@ def rolling_origin_backtest(
 
 
 def calibrated_intervals(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    timeline: Timeline = DEFAULT_TIMELINE,
-    origins: int = MONTHS_PER_YEAR,
+    spark: SparkSession, data_dir: str, *, timeline: Timeline = DEFAULT_TIMELINE, reach: int = 1
 ) -> DataFrame:
-    """Held-out forecasts with bounds sized by backtests within the training months, not by theory."""
-    stages = Stages(spark, data_dir, timeline)
-    past_fits = planning.backtest_fits(stages.training(), timeline.horizon, origins)
+    """Held-out forecasts with bounds sized by backtests within the training months, not by theory.
+
+    Errors are larger in some seasons than in others. So the backtests forecast the same months of the
+    year before, and those up to ``reach`` months to either side.
+    """
+    stages, horizon = Stages(spark, data_dir, timeline), timeline.horizon
+    skipped = -(horizon + reach) % MONTHS_PER_YEAR
+    past_fits = planning.backtest_fits(stages.training(), horizon, 2 * reach + 1, skipped)
     past_fits = smoothing.with_standard_errors(past_fits)
     rows = evaluation.with_calibrated_bounds(stages.grid_forecasts(), past_fits)
     return rows.select(*_FIT, "month_start", "horizon", "yhat", "se", "z80", "z95", *BOUNDS)
