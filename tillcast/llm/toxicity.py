@@ -37,7 +37,8 @@ EVEN_ODDS_WEIGHT = 8.0
 _STEPS = 400
 
 # Each step hides the terms of this share of a toxic document's sentences. Otherwise one insult would
-# explain the label, and the others beside it would never be learned.
+# explain the label, and the others beside it would never be learned. A hidden insult still counts a
+# little, so that harmless words are not blamed in its place.
 _DROPOUT = 0.3
 
 
@@ -183,6 +184,8 @@ def _train(bags: pa.Table, terms: dict[str, float], penalty: float) -> tuple[flo
         evidence = np.append(np.bincount(sentence_of, values[term_of], len(bag_of)), values[-1])
         hazards, rises = _hazards(evidence), 1 / (1 + np.exp(EVEN_ODDS_WEIGHT - evidence))
         totals = np.bincount(bag_of, shown * hazards[:-1], len(toxic)) + hazards[-1]
+        hidden = np.bincount(bag_of, ~shown * hazards[:-1], len(toxic))
+        totals += _DROPOUT * np.minimum(hidden, 1)
         by_total = np.where(toxic, -1 / np.expm1(np.clip(totals, 1e-6, 50)), 1)
         by_sentence = shown * by_total[bag_of] * rises[:-1]
         by_term = np.bincount(term_of, by_sentence[sentence_of], len(terms)) + costs
