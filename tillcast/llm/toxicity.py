@@ -5,14 +5,19 @@ from its terms, which are its words and their stems, and noisy-or combines the s
 P(document) = 1 - (1 - leak) prod(1 - P(sentence)). The model is trained through that formula, so it needs
 only document labels and still tells which sentences offend. A sentence without a known term scores 0, and
 the leak stands for toxicity that no term explains, so length alone never makes a document toxic.
+
+Some terms offend wherever they stand. Others also have harmless uses, which any long text meets now and
+then. So a term has a second weight, which counts in proportion to its density in the document.
 """
 
 from __future__ import annotations
 
 import functools
 import re
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,9 +36,17 @@ STEM_LENGTHS = range(3, 9)
 _SPAN = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
 _VERDICT = pa.struct({"score": pa.float64(), "offending": pa.list_(_SPAN)})
 
+# A bag lists those sentences of a document that use a known term.
+_USE = pa.struct({"term": pa.int32(), "density": pa.float64()})
+_BAG = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "uses": pa.list_(_USE)}))
+_BAG_TYPE = "array<struct<start: int, end: int, uses: array<struct<term: int, density: double>>>>"
+
 # A sentence whose terms weigh this much in all is as likely toxic as not.
 EVEN_ODDS_WEIGHT = 8.0
 
+# A term that comes once in this many words has the density 1/2.
+WORDS_AT_HALF_DENSITY = 200
+
 _STEPS = 400
 
 # Each step hides the terms of this share of a toxic document's sentences. Otherwise one insult would
@@ -44,10 +57,28 @@ _DROPOUT = 0.3
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds rise by the ``weights`` of its terms. A stem ends in ``*``."""
+    """Each term raises a sentence's log-odds by its weight, plus its density weight times its density.
+
+    Terms are case-folded, a stem ends in ``*``, and a term that is not listed weighs nothing.
+    """
 
     leak: float
     weights: Mapping[str, float]
+    density_weights: Mapping[str, float] = field(default_factory=dict)
+
+
+class _Instances(NamedTuple):
+    """Bags as flat vectors: the bag of each sentence, and the sentence, term and density of each use."""
+
+    bag_of: np.ndarray
+    sentence_of: np.ndarray
+    term_of: np.ndarray
+    densities: np.ndarray
+
+    def evidence(self, weights: np.ndarray, density_weights: np.ndarray) -> np.ndarray:
+        """What the terms of each sentence weigh together."""
+        per_use = weights[self.term_of] + density_weights[self.term_of] * self.densities
+        return np.bincount(self.sentence_of, per_use, len(self.bag_of))
 
 
 def fit(
@@ -58,7 +89,7 @@ def fit(
     text: str = "text",
     max_rows: int = 10_000,
     max_chars: int = 50_000_000,
-    max_terms: int = 2000,
+    max_terms: int = 500,
     penalty: float = 0.03,
 ) -> ToxicityModel:
     """Learn from a sample of at most ``max_rows`` labelled documents with ``max_chars`` in all.
@@ -76,8 +107,12 @@ def fit(
         return ToxicityModel(0.0, {})
     sample = sample.where(F.col("draw") <= int(sizes.draw.max()))
     terms = _suspect_terms(sample, int(sizes.label.sum()), len(sizes), max_terms)
-    leak, weights = _train(_bags(sample, list(terms)), terms, penalty)
-    return ToxicityModel(leak, {term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0})
+
+    def find_terms(texts: pa.Array) -> pa.Array:
+        return _bags(texts, terms)
+
+    examples = sample.select("draw", "label", map_slices(find_terms, _BAG_TYPE, F.col("text")).alias("bag"))
+    return _train(examples.toArrow().sort_by("draw"), terms, penalty)
 
 
 def score(
@@ -94,23 +129,23 @@ def score(
     the highest-scoring ones. A null or empty text has no sentence and scores the leak. Every row is scored on
     its own, so repeated rows stay repeated and an empty table stays empty.
     """
+    terms = sorted({*model.weights, *model.density_weights})
+    weights = [np.array([table.get(term, 0.0) for term in terms]) for table in (model.weights, model.density_weights)]
 
     def score_sentences(texts: pa.Array) -> pa.Array:
-        @functools.cache
-        def weight(word: str) -> float:
-            return sum(model.weights.get(term, 0) for term in _terms(word)) if word[:3] in openings else 0
-
-        verdicts = []
-        for whole in texts.to_pylist():
-            sentences = list(SENTENCE.finditer(whole))
-            evidence = np.array([sum(map(weight, _words(sentence[0]))) for sentence in sentences])
-            hazards = _hazards(evidence)
-            scores, total = -np.expm1(-hazards), 1 - (1 - model.leak) * np.exp(-hazards.sum())
-            bar = min(sentence_threshold, scores.max()) if total >= threshold and scores.any() else sentence_threshold
-            verdicts.append((total, [(*sentences[i].span(), scores[i]) for i in np.flatnonzero(scores >= bar)]))
-        return pa.array(verdicts, _VERDICT)
-
-    openings = {term[:3] for term in model.weights}
+        bags = _bags(texts, terms)
+        instances = _instances(bags)
+        bag_of, hazards = instances.bag_of, _hazards(instances.evidence(*weights))
+        scores, highest = -np.expm1(-hazards), np.zeros(len(bags))
+        totals = 1 - (1 - model.leak) * np.exp(-np.bincount(bag_of, hazards, len(bags)))
+        np.maximum.at(highest, bag_of, scores)
+        bars = np.where(totals >= threshold, np.minimum(highest, sentence_threshold), sentence_threshold)
+        offends = scores >= bars[bag_of]
+        starts, ends, _ = bags.flatten().filter(offends).flatten()
+        spans = pa.StructArray.from_arrays([starts, ends, scores[offends]], fields=list(_SPAN))
+        offsets = bag_of[offends].searchsorted(np.arange(len(bags) + 1)).astype(np.int32)
+        return pa.StructArray.from_arrays([totals, pa.ListArray.from_arrays(offsets, spans)], fields=list(_VERDICT))
+
     result_type = "score double, offending array<struct<start: int, end: int, score: double>>"
     scored = with_fields(docs, map_slices(score_sentences, result_type, whole_text(text)))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -122,31 +157,46 @@ def _hazards(evidence: np.ndarray) -> np.ndarray:
 
 
 def _words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    return WORD.findall(text.casefold())
 
 
 def _terms(word: str) -> list[str]:
     return [word, *[word[:length] + "*" for length in STEM_LENGTHS if length <= len(word)]]
 
 
+def _term_counts(words: Counter[str], terms_of: Callable[[str], Iterable[Hashable]]) -> dict:
+    counts: dict = {}
+    for word, uses in words.items():
+        for term in terms_of(word):
+            counts[term] = counts.get(term, 0) + uses
+    return counts
+
+
 def _suspect_terms(sample: DataFrame, toxic_docs: int, all_docs: int, limit: int) -> dict[str, float]:
-    """The terms at least twice as common in toxic documents as in clean ones, with their log-likelihood ratio."""
+    """The terms that toxic documents use, or dwell on, at least twice as often as clean ones.
 
-    def distinct_terms(text: str) -> list[str]:
-        return list({term for word in set(_words(text)) for term in _terms(word)})
+    Each comes with its log-likelihood ratio. A document dwells on a term that it repeats and has densely.
+    """
+
+    def used_and_dwelt_on(text: str) -> list[list[str]]:
+        words = Counter(_words(text))
+        counts, often = _term_counts(words, _terms), max(2, words.total() / WORDS_AT_HALF_DENSITY)
+        return [list(counts), [term for term, uses in counts.items() if uses >= often]]
 
     def log_likelihood(hits: Column, trials: Column) -> Column:
         return sum(F.when(n > 0, n * F.log(n / trials)).otherwise(0) for n in (hits, trials - hits))
 
     toxic, seen = F.col("toxic"), F.col("seen")
     apart = log_likelihood(toxic, seen) + log_likelihood(toxic_docs - toxic, all_docs - seen)
-    terms = F.explode_outer(map_values(distinct_terms, "array<string>", F.col("text")))
+    manners = F.posexplode_outer(map_values(used_and_dwelt_on, "array<array<string>>", F.col("text")))
     best = (
-        sample.select(terms.alias("term"), "label")
-        .groupBy("term")
+        sample.select(manners.alias("manner", "terms"), "label")
+        .select("manner", F.explode_outer("terms").alias("term"), "label")
+        .groupBy("term", "manner")
         .agg(F.sum("label").alias("toxic"), F.count("term").alias("seen"))
         .where((seen >= 2) & (toxic >= 2) & (toxic * (all_docs - toxic_docs) >= 2 * (seen - toxic) * toxic_docs))
-        .select("term", (apart - log_likelihood(F.lit(toxic_docs), F.lit(all_docs))).alias("ratio"))
+        .groupBy("term")
+        .agg(F.max(apart - log_likelihood(F.lit(toxic_docs), F.lit(all_docs))).alias("ratio"))
         .where("ratio > 1e-6")
         .orderBy(F.desc("ratio"), "term")
         .limit(limit)
@@ -154,42 +204,61 @@ def _suspect_terms(sample: DataFrame, toxic_docs: int, all_docs: int, limit: int
     return dict(best.collect())
 
 
-def _bags(sample: DataFrame, terms: list[str]) -> pa.Table:
-    """Per document, its ``label`` and the term numbers of those ``sentences`` that hold any."""
+def _bags(texts: pa.Array, terms: Iterable[str]) -> pa.Array:
+    """The bag of each text, in which ``terms`` are numbered in their order."""
     numbers = {term: number for number, term in enumerate(terms)}
+    openings = {term[: STEM_LENGTHS.start] for term in numbers}
+
+    @functools.cache
+    def known_terms(word: str) -> tuple[int, ...]:
+        if word[: STEM_LENGTHS.start] not in openings:
+            return ()
+        return tuple(numbers[term] for term in _terms(word) if term in numbers)
+
+    def bag(text: str) -> list[tuple]:
+        words = Counter(_words(text))
+        counts, usual = _term_counts(words, known_terms), words.total() / WORDS_AT_HALF_DENSITY
+        uses = {term: (term, count / (count + usual)) for term, count in counts.items()}
+        return [
+            (*sentence.span(), found)
+            for sentence in (SENTENCE.finditer(text) if uses else ())
+            if (found := [uses[term] for word in _words(sentence[0]) for term in known_terms(word)])
+        ]
 
-    def bag(text: str) -> list[list[int]]:
-        found = {word: [numbers[t] for t in _terms(word) if t in numbers] for word in set(_words(text))}
-        sentences = ([n for word in _words(part) for n in found.get(word, ())] for part in SENTENCE.findall(text))
-        return list(filter(None, sentences))
+    return pa.array([bag(text) for text in texts.to_pylist()], _BAG)
 
-    sentences = map_values(bag, "array<array<int>>", F.col("text")).alias("sentences")
-    return sample.select("draw", "label", sentences).toArrow().sort_by("draw")
 
+def _instances(bags: pa.Array) -> _Instances:
+    uses = bags.flatten().field("uses")
+    columns = pc.list_parent_indices(bags), pc.list_parent_indices(uses), *uses.flatten().flatten()
+    return _Instances(*(column.to_numpy() for column in columns))
 
-def _train(bags: pa.Table, terms: dict[str, float], penalty: float) -> tuple[float, np.ndarray]:
-    """The leak and weights that maximise the penalised likelihood of the labels, by projected Adam steps."""
-    sentences, toxic = bags["sentences"].combine_chunks(), bags["label"].to_numpy()
-    bag_of = pc.list_parent_indices(sentences).to_numpy()
-    sentence_of = pc.list_parent_indices(sentences.flatten()).to_numpy()
-    term_of = sentences.flatten().flatten().to_numpy()
+
+def _train(examples: pa.Table, terms: dict[str, float], penalty: float) -> ToxicityModel:
+    """The model that maximises the penalised likelihood of the labels, by projected Adam steps."""
+    instances, toxic = _instances(examples["bag"].combine_chunks()), examples["label"].to_numpy()
+    bag_of, sentence_of, term_of, densities = instances
     # Of a word and its stems, which often occur together, the most specific costs least.
     costs = np.array([(1 + term.endswith("*") / len(term)) / ratio for term, ratio in terms.items()])
     costs *= penalty * max(terms.values(), default=0)
     random = np.random.default_rng(0)
-    # The last value is the evidence of a sentence that every document is taken to have: the leak.
-    values, drift, spread = np.full(len(terms) + 1, EVEN_ODDS_WEIGHT / 4), 0, 0
+    # The weights, the density weights, and the evidence of a sentence that every document is taken to have: the leak.
+    values = np.repeat([EVEN_ODDS_WEIGHT / 4, 0, EVEN_ODDS_WEIGHT / 4], [len(terms), len(terms), 1])
+    drift, spread = 0, 0
     for step in range(_STEPS):
         shown = random.random(len(bag_of)) >= _DROPOUT * toxic[bag_of]
-        evidence = np.append(np.bincount(sentence_of, values[term_of], len(bag_of)), values[-1])
+        evidence = np.append(instances.evidence(*np.split(values[:-1], 2)), values[-1])
         hazards, rises = _hazards(evidence), 1 / (1 + np.exp(EVEN_ODDS_WEIGHT - evidence))
         totals = np.bincount(bag_of, shown * hazards[:-1], len(toxic)) + hazards[-1]
         hidden = np.bincount(bag_of, ~shown * hazards[:-1], len(toxic))
         totals += _DROPOUT * np.minimum(hidden, 1)
         by_total = np.where(toxic, -1 / np.expm1(np.clip(totals, 1e-6, 50)), 1)
-        by_sentence = shown * by_total[bag_of] * rises[:-1]
-        by_term = np.bincount(term_of, by_sentence[sentence_of], len(terms)) + costs
-        slope = np.append(by_term, (by_total.sum() + 1) * rises[-1])
+        by_use = (shown * by_total[bag_of] * rises[:-1])[sentence_of]
+        by_weights = [np.bincount(term_of, by_use * factor, len(terms)) + costs for factor in (1, densities)]
+        slope = np.append(by_weights, (by_total.sum() + 1) * rises[-1])
         drift, spread = 0.8 * drift + 0.2 * slope, 0.9 * spread + 0.1 * slope**2
         values = np.maximum(values - 0.4 * (1 - step / _STEPS) * drift / (np.sqrt(spread) + 1e-3), 0)
-    return float(-np.expm1(-_hazards(values[-1]))), values[:-1]
+    weights, density_weights = (
+        {term: weight for term, weight in zip(terms, half.tolist()) if weight > 0} for half in np.split(values[:-1], 2)
+    )
+    return ToxicityModel(float(-np.expm1(-_hazards(values[-1]))), weights, density_weights)
