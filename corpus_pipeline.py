@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import bpe, jobs, language, mixing, near_duplicates, toxicity
 from tillcast.llm.columns import word_count
+from tillcast.sources import filesystem
+from tillcast.sources.inputs import Inputs
 from tillcast.sources.warehouse import Warehouse
 
+# The file in a finished stage's table that holds the fingerprint of the corpus it was made from.
+INPUTS_RECEIPT = "_made_from"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are in none of the corpus's languages, among them null and letterless texts."""
@@ -55,12 +60,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each is stored as a Parquet table, which the next one reads."""
+def run(spark: SparkSession, sf_dir: str, *, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to ``documents``. Each is stored as a Parquet table, which the next one reads.
+
+    With ``resume``, the leading stages that an earlier run completed in ``output_dir`` are not done again,
+    provided that the files of ``documents`` and ``labels`` have not changed since.
+    """
     tables = Warehouse.for_job(spark, "corpus_pipeline", output_dir)
     docs = jobs.read_table(spark, sf_dir, "documents")
+    inputs = Inputs(spark, sf_dir).fingerprint("documents", "labels") if output_dir else ""
     for name, stage in STAGES:
-        docs = tables.replace(name, stage(spark, docs, sf_dir))
+        receipt = f"{tables.path(name)}/{INPUTS_RECEIPT}"
+        if resume := resume and filesystem.read_line(spark, receipt) == inputs:
+            docs = tables.read(name)
+        else:
+            docs = tables.replace(name, stage(spark, docs, sf_dir))
+            filesystem.write_line(spark, receipt, inputs)
     return docs
 
 

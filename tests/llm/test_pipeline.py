@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 from hashlib import sha256
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, prose, with_clashes
 from tillcast.session import local_frame
@@ -44,5 +46,31 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
     assert all(row["decoded_sha256"] == digests[row[0]] and row["n_tokens"] == len(row["token_ids"]) for row in tokens)
 
 
+def test_a_stopped_run_resumes_unless_the_corpus_has_changed(spark, tmp_path, monkeypatch):
+    done = []
+
+    def first(spark, docs, sf_dir):
+        done.append("first")
+        return docs.where("id > 0")
+
+    def second(spark, docs, sf_dir):
+        done.append("second")
+        if len(done) == 2:
+            raise InterruptedError
+        return docs.where("id > 1")
+
+    def run(resume: bool = True) -> int:
+        return corpus_pipeline.run(spark, str(tmp_path), output_dir=f"{tmp_path}/out", resume=resume).count()
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+    for table in ("documents", "labels"):
+        spark.range(5).write.parquet(f"{tmp_path}/{table}.parquet")
+    with pytest.raises(InterruptedError):
+        run()
+    assert (run(), run(), done) == (3, 3, ["first", "second", "second"])
+    spark.range(5, 7).write.parquet(f"{tmp_path}/documents.parquet", mode="append")
+    assert (run(), run(resume=False), done[3:]) == (5, 5, ["first", "second"] * 2)
+
+
 def test_empty_tables_pass_through(spark, tmp_path):
     assert run_on(spark, tmp_path, [], []) == ([],) * 6
