@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm import (
     bpe,
+    fingerprints,
     language,
     main_text,
     mixing,
@@ -118,6 +119,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, *, shingle_words:
     return near_duplicates.find_groups(docs, near_duplicates.MinHash(shingle_words))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str, *, chunk_bytes: int = 32) -> DataFrame:
+    """The ``chunks`` of every document, by which later versions can be compared with it without its text."""
+    chunks = fingerprints.fingerprint("text", chunk_bytes).alias("chunks")
+    return read_table(spark, data_dir, "documents").select("doc_id", chunks)
+
+
 def source_mix(spark: SparkSession, data_dir: str, *, seed: int = 0) -> DataFrame:
     """How many words of each document go into a mix as large as the corpus, none over three times."""
     docs = read_table(spark, data_dir, "documents")
