@@ -96,3 +96,10 @@ def test_empty_tables_and_clashing_columns(spark):
     assert main_text.extract(local_frame(spark, [], PAGES)).collect() == []
     pages = with_clashes(local_frame(spark, [(None, "http://a.test", "<p>x")], PAGES), "text", "host", "page")
     assert_replaced_only(main_text.extract(pages), ["text"], ["host", "page"])
+
+
+def test_counting_finds_the_menu_of_every_section_of_a_large_site(spark):
+    rows = [(n, f"https://large.example/{n}", f"<div>Section {n % 80}</div><p>{prose(n)}</p>") for n in range(400)]
+    pages = local_frame(spark, rows, "page_id long, url string, html string")
+    extracted = main_text.extract(pages, trust_markup=False).select("page_id", "text")
+    assert dict(extracted.collect()) == {n: prose(n) for n in range(400)}

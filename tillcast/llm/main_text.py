@@ -27,17 +27,18 @@ def site_templates(
     url: str = "url",
     html: str = "html",
     min_pages: int = 3,
-    box_share: float = 0.05,
+    box_share: float = 0.005,
     prose_share: float = 0.5,
     trust_markup: bool = True,
 ) -> DataFrame:
     """One row per ``host`` with the digests of its recurring subtrees: ``common`` and ``ubiquitous``.
 
     A subtree is common on at least ``min_pages`` pages and ``box_share`` of the host's pages. That makes
-    a box part of the template. Articles quote each other, so what may be article text must be ubiquitous:
-    on ``prose_share`` of the pages plus ``min_pages``. Pages with the same text count as one, so a
-    republished article is no template. Pages without a host are not counted. A list has at most
-    1 / ``box_share`` times as many digests as the host's average page, however large the host.
+    a box part of the template; the share is low because each section of a large site has its own menus.
+    Articles quote each other, so what may be article text must be ubiquitous: on ``prose_share`` of the
+    pages plus ``min_pages``. Pages with the same text count as one, so a republished article is no
+    template. Pages without a host are not counted. A list has at most 1 / ``box_share`` times as many
+    digests as the host's average page, however large the host.
     """
     hosted = pages.select(host_of(url).alias("host"), F.col(html).alias("html")).where("host <> ''")
     distinct_pages = materialize(
