@@ -193,6 +193,12 @@ def test_a_batch_of_one_item_rewrites_few_stored_rows(spark, tmp_path, job, tabl
         stored, rewritten = (dataset(version).count_rows() for version in sorted(tmp_path.glob(f"out/{table}/v*")))
         assert 0 < rewritten <= stored / 15
 
+    # These items lie in nearly all partitions, and still only their own rows are written.
+    add_rows(tmp_path / "in", "raw_sales", [("2021-12-03", item, "1", "8", LATER) for item in range(100)])
+    result = job(spark, data_dir, output_dir=str(tmp_path / "out"))
+    assert {dataset(max(tmp_path.glob(f"out/{table}/v*"))).count_rows() for table in tables} == {100}
+    assert_same_rows(result, job(spark, data_dir).collect())
+
 
 def test_a_file_that_arrives_later_can_move_the_start_of_a_series(spark, scattered_dir, tmp_path):
     output = str(tmp_path / "out")

@@ -79,6 +79,29 @@ def test_opening_a_table_looks_only_into_versions_after_the_last_index(spark, op
     assert len(listed) == 3
 
 
+def test_appended_layers_are_combined_on_reading_and_folded_in_time(spark, tmp_path):
+    def reopened() -> UpsertTable:
+        warehouse = Warehouse(spark, str(tmp_path))
+        return UpsertTable(warehouse, "totals", TOTALS, totals_by(["year"]), F.col("year") % 2, layers=3)
+
+    batches = [[(2018, 1), (2020, 1)], [(2020, 2), (2021, 2), (2021, 2)], [], [(2020, 4)], [(2020, 8)], [(2021, 16)]]
+    expected, superseded = {}, []
+    for batch, changes in enumerate(batches):
+        for _ in range(2):
+            reopened().merge(batch, session.local_frame(spark, changes, TOTALS))
+        for year, units in changes:
+            expected[year] = expected.get(year, 0) + units
+        assert_same_rows(reopened().read(), expected.items())
+        superseded.append(len(reopened().superseded_paths()))
+    assert superseded == [0, 0, 0, 0, 3, 3]
+
+    # The indexes are cut short for the test, as if every writer had stopped in the middle of its own.
+    for index in tmp_path.glob("totals/v*/_*.json"):
+        filesystem.write_line(spark, str(index), "{")
+    assert_same_rows(reopened().read(), expected.items())
+    assert_same_rows(reopened().read_touched(session.local_frame(spark, [(2020, 0)], TOTALS), ["year"]), [(2020, 15)])
+
+
 def test_the_fingerprint_follows_the_files_and_not_their_folder(spark, tmp_path):
     inputs = Inputs(spark, write_inputs(tmp_path))
     before = inputs.fingerprint("raw_sales", "menu_items")

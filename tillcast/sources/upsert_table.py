@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +18,12 @@ from tillcast.sources.warehouse import Warehouse
 
 Combine = Callable[[DataFrame], DataFrame]
 
-_VERSION_FOLDER = re.compile(r"v(?P<number>\d{8})_(?P<batch>[\w.-]+)")
+# The folders that make up each partition: its last whole copy, and the changes appended since.
+Layers = dict[str, list[str]]
+
+_VERSION_FOLDER = re.compile(r"v(?P<number>\d{8})(?P<appended>-changes)?_(?P<batch>[\w.-]+)")
 _PARTITION = "part"
-_INDEX = "_newest_copies.json"
+_INDEX = "_current_layers.json"
 
 
 def totals_by(keys: Sequence[str], **others: Callable[[str], Column]) -> Combine:
@@ -45,6 +49,10 @@ class UpsertTable:
     ``combine`` folds the stored rows and the changes, given as one frame, into one row per key.
     ``partition`` is a non-null integer with few values that depends on the key alone, such as a
     month.
+
+    Where small batches touch most partitions, allow several ``layers``. A merge then writes only its
+    changes, and readers combine them with the last copy. Once a partition has that many layers, the
+    next merge folds them into one. ``combine`` must give the same result in one step as in several.
     """
 
     def __init__(
@@ -54,13 +62,15 @@ class UpsertTable:
         schema: str,
         combine: Combine = DataFrame.distinct,
         partition: Column | None = None,
+        layers: int = 1,
     ) -> None:
         self._versions = warehouse.section(name)
         self._schema = StructType.fromDDL(schema)
         self._combine = combine
         self._partition = partition
+        self._max_layers = layers
         self._folders = self._complete_versions()
-        self._newest = self._newest_copies()
+        self._layers = self._current_layers()
 
     def applied_batches(self) -> list[str]:
         """The batches that the table holds, in the order in which they were merged."""
@@ -72,15 +82,15 @@ class UpsertTable:
     def superseded_paths(self) -> list[str]:
         """Copies of partitions that are no longer part of the table."""
         copies = (copy for folder in self._folders.values() for copy in self._copies_in(folder).items())
-        return [self._versions.path(copy) for partition, copy in copies if copy != self._newest[partition]]
+        return [self._versions.path(copy) for partition, copy in copies if copy not in self._layers[partition]]
 
     def read(self) -> DataFrame:
         """The table as it is now. Later merges do not change the frame."""
-        return self._read(self._newest)
+        return self._read(self._layers.keys())
 
-    def read_touched(self, changes: DataFrame) -> DataFrame:
-        """Only the partitions in which the rows of ``changes`` belong."""
-        return self._read(self._touched_by(changes))
+    def read_touched(self, changes: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+        """Only the partitions in which the rows of ``changes`` belong, and there only their ``keys``, if named."""
+        return self._read(self._touched_by(changes), changes.select(*keys) if keys else None)
 
     def merge(self, batch: object, changes: DataFrame) -> None:
         """Merge ``changes`` unless ``batch`` was applied before.
@@ -89,16 +99,19 @@ class UpsertTable:
         """
         if self.has_applied(batch):
             return
-        rows = changes.select(*self._schema.names)
-        if touched := self._touched_by(changes):
-            rows = rows.unionByName(self._read(touched))
-        self.rewrite(batch, self._combine(rows))
+        rows, touched = changes.select(*self._schema.names), self._touched_by(changes)
+        append = 0 < self._depth(touched) < self._max_layers
+        if touched and not append:
+            rows = rows.unionByName(self._scan(touched))
+        self._add_version(batch, self._combine(rows), append)
 
     def rewrite(self, batch: object, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of their partitions, unless ``batch`` was applied before."""
-        if self.has_applied(batch):
-            return
-        folder = f"v{len(self._folders) + 1:08d}_{batch}"
+        if not self.has_applied(batch):
+            self._add_version(batch, rows, append=False)
+
+    def _add_version(self, batch: object, rows: DataFrame, append: bool) -> None:
+        folder = f"v{len(self._folders) + 1:08d}{'-changes' if append else ''}_{batch}"
         if not _VERSION_FOLDER.fullmatch(folder):
             raise ValueError(f"A batch name may hold letters, digits, '_', '.' and '-': {batch!r}")
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
@@ -109,19 +122,28 @@ class UpsertTable:
             gathered = typed.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
             self._versions.write(folder, gathered, [_PARTITION])
         self._folders[str(batch)] = folder
-        self._newest |= self._copies_in(folder)
-        filesystem.write_line(self._versions.spark, self._index_of(folder), json.dumps(self._newest))
+        self._layers = self._after(self._layers, folder)
+        filesystem.write_line(self._versions.spark, self._index_of(folder), json.dumps(self._layers))
 
     def _touched_by(self, changes: DataFrame) -> set[str]:
-        if self._partition is None or not self._newest:
-            return set(self._newest)
+        if self._partition is None or not self._layers:
+            return set(self._layers)
         values = changes.select(self._partition).distinct().collect()
-        return self._newest.keys() & {f"{_PARTITION}={value}" for (value,) in values}
+        return self._layers.keys() & {f"{_PARTITION}={value}" for (value,) in values}
+
+    def _depth(self, partitions: Collection[str]) -> int:
+        return max((len(self._layers[partition]) for partition in partitions), default=0)
 
-    def _read(self, partitions: Iterable[str]) -> DataFrame:
-        paths = [self._versions.path(self._newest[partition]) for partition in partitions]
+    def _scan(self, partitions: Collection[str]) -> DataFrame:
+        paths = [self._versions.path(layer) for partition in partitions for layer in self._layers[partition]]
         return self._versions.spark.read.schema(self._schema).parquet(*paths)
 
+    def _read(self, partitions: Collection[str], keys: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(partitions)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        return (self._combine(rows) if self._depth(partitions) > 1 else rows).select(*self._schema.names)
+
     def _complete_versions(self) -> dict[str, str]:
         """The folder of each applied batch. Only the last number, or one used twice, can have failed."""
         names = filesystem.list_names(self._versions.spark, self._versions.root)
@@ -133,14 +155,19 @@ class UpsertTable:
             if uses[version["number"]] == 1 or self._versions.is_complete(version[0])
         }
 
-    def _newest_copies(self) -> dict[str, str]:
+    def _current_layers(self) -> Layers:
         """From the latest index. A version whose writer stopped before finishing its own is listed."""
-        later: dict[str, str] = {}
+        indexed, later = {}, []
         for folder in reversed(self._folders.values()):
             with suppress(json.JSONDecodeError):
-                return json.loads(filesystem.read_line(self._versions.spark, self._index_of(folder)) or "") | later
-            later = self._copies_in(folder) | later
-        return later
+                indexed = json.loads(filesystem.read_line(self._versions.spark, self._index_of(folder)) or "")
+                break
+            later.append(folder)
+        return reduce(self._after, reversed(later), indexed)
+
+    def _after(self, layers: Layers, folder: str) -> Layers:
+        below = layers if _VERSION_FOLDER.fullmatch(folder)["appended"] else {}
+        return layers | {name: [*below.get(name, ()), copy] for name, copy in self._copies_in(folder).items()}
 
     def _copies_in(self, folder: str) -> dict[str, str]:
         if self._partition is None:

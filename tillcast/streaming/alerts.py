@@ -16,6 +16,7 @@ from tillcast.streaming.demand import clean_sales_stream
 from tillcast.streaming.runner import (
     CATCH_UP,
     ITEM_BUCKETS,
+    STATE_LAYERS,
     Pace,
     cached,
     item_bucket,
@@ -39,8 +40,8 @@ def stream_forecast_alerts(
 
     The bounds come from grid-tuned simple exponential smoothing and are fixed in ``limits`` by the
     first run. Units are kept per moment of loading in ``loads``, so that a file which is processed
-    out of order moves an alert to the right day. A micro-batch reads and rewrites only the partitions
-    of its own months and items.
+    out of order moves an alert to the right day. A micro-batch reads only the partitions of its own
+    months and items, and appends only the loads and alerts that it changes.
     """
     stages = Stages(spark, data_dir, timeline)
     warehouse = Warehouse.for_job(spark, "alert_stream", output_dir)
@@ -52,6 +53,7 @@ def stream_forecast_alerts(
         "item_id bigint, month_start date, loaded_at timestamp_ntz, units bigint",
         totals_by([*_MONTH, "loaded_at"]),
         partition=month_and_items,
+        layers=STATE_LAYERS,
     )
     alerts = UpsertTable(
         warehouse,
@@ -60,6 +62,7 @@ def stream_forecast_alerts(
         "alert_day date, units_at_alert bigint, final_units bigint, batch bigint",
         latest_batch_by(_MONTH),
         partition=month_and_items,
+        layers=STATE_LAYERS,
     )
 
     def take_in(sales: DataFrame, batch: int) -> None:
@@ -67,7 +70,7 @@ def stream_forecast_alerts(
         with cached(arrived) as changes:
             loads.merge(batch, changes)
             watched = limits.join(changes.select(*_MONTH).distinct(), _MONTH)
-            their_loads = loads.read_touched(changes).join(watched, _MONTH, "left_semi")
+            their_loads = loads.read_touched(changes, _MONTH)
             with cached(first_crossings(their_loads, watched)) as crossings:
                 alerts.merge(batch, crossings.withColumn("batch", F.lit(batch)))
 

@@ -15,7 +15,7 @@ from tillcast.session import run_together
 from tillcast.sources.inputs import Inputs
 from tillcast.sources.upsert_table import UpsertTable, totals_by
 from tillcast.sources.warehouse import Warehouse
-from tillcast.streaming.runner import CATCH_UP, Pace, cached, item_bucket, latest_batch_by, run_stream
+from tillcast.streaming.runner import CATCH_UP, STATE_LAYERS, Pace, cached, item_bucket, latest_batch_by, run_stream
 from tillcast.timeline import DEFAULT_TIMELINE, Timeline
 
 
@@ -35,6 +35,7 @@ def stream_monthly_demand(
         "year int, month int, item_id bigint, store_id bigint, n_rows bigint, units bigint",
         totals_by(["year", "month", "item_id", "store_id"]),
         partition=month_code(month_from_parts("year", "month")),
+        layers=STATE_LAYERS,
     )
 
     def take_in(sales: DataFrame, batch: int) -> None:
@@ -66,6 +67,7 @@ def stream_month_close(
         "item_id bigint, month_start date, closed_units bigint, late_units bigint, late_rows bigint",
         totals_by(["item_id", "month_start"]),
         partition=month_code("month_start"),
+        layers=STATE_LAYERS,
     )
     is_late = F.col("loaded_at").cast("date") > F.date_add(F.last_day("sale_date"), grace_days)
 
@@ -104,6 +106,7 @@ def stream_ses_level(
 
     A late row can change any past month or start the series earlier. So ``monthly_units`` is kept
     too, and the items that got new rows are smoothed again from it. Both tables are partitioned by item.
+    A batch appends only the months and forecasts that it changes; see ``STATE_LAYERS``.
     """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.for_job(spark, "level_stream", output_dir)
     months = UpsertTable(
@@ -112,6 +115,7 @@ def stream_ses_level(
         "item_id bigint, month_start date, units bigint",
         totals_by(["item_id", "month_start"]),
         partition=item_bucket(),
+        layers=STATE_LAYERS,
     )
     forecasts = UpsertTable(
         warehouse,
@@ -119,12 +123,13 @@ def stream_ses_level(
         "item_id bigint, first_month date, n int, units bigint, sse double, yhat double, batch bigint",
         latest_batch_by(ITEM),
         partition=item_bucket(),
+        layers=STATE_LAYERS,
     )
 
     def take_in(sales: DataFrame, batch: int) -> None:
         with cached(monthly_units(sales, inputs.read("menu_items"))) as changes:
             months.merge(batch, changes)
-            revised = months.read_touched(changes).join(changes, "item_id", "left_semi")
+            revised = months.read_touched(changes, ["item_id"])
             fresh = smooth_level(pack(revised, ITEM, timeline.last_month), alpha).withColumns(
                 {"units": total(F.col("ys")), "yhat": F.col("level"), "batch": F.lit(batch)}
             )

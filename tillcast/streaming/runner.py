@@ -22,6 +22,9 @@ from tillcast.sources.warehouse import Warehouse
 # Per-item state is stored in this many partitions. Stored tables depend on the number.
 ITEM_BUCKETS = 32
 
+# A table that every batch touches everywhere is rewritten once in this many batches. The others append to it.
+STATE_LAYERS = 16
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -52,7 +55,7 @@ def run_stream(
 
 
 def item_bucket() -> Column:
-    """The partition of an item's state. A micro-batch reads and rewrites only those of its own items."""
+    """The partition of an item's state. A micro-batch reads only those of its own items."""
     return F.pmod(F.xxhash64("item_id"), F.lit(ITEM_BUCKETS))
 
 
