@@ -50,6 +50,11 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _RANDOM_NAME = re.compile(r"\b[a-zA-Z]*\d+[a-zA-Z]\w*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Most tags have no attribute that matters here and hold ordinary markup. Runs of them and of the plain text
+# between them are read without the general tokenizer.
+_ORDINARY_TAGS = BLOCK_TAGS | {"a", "b", "br", "code", "em", "head", "i", "span", "strong"}
+_PLAIN_TAG = re.compile(r'<(/?)([a-z][a-z0-9]*)(?: (?:href|lang)="[^"<>]*")?>(?:([^<&]+)(?=<))?')
+
 
 class Subtree(NamedTuple):
     """An element that holds the blocks ``first`` to ``end`` - 1. ``is_prose`` if it may be article text."""
@@ -133,6 +138,16 @@ class _Parser(HTMLParser):
     def parse_marked_section(self, position: int, report: int = 1) -> int:
         return self.parse_bogus_comment(position, report)
 
+    def parse_starttag(self, position: int) -> int:
+        return self._read_plain_tags(position) or super().parse_starttag(position)
+
+    def parse_endtag(self, position: int) -> int:
+        return self._read_plain_tags(position) or super().parse_endtag(position)
+
+    def updatepos(self, start: int, end: int) -> int:
+        """Lines are not counted, since nothing asks for them."""
+        return end
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
@@ -143,9 +158,11 @@ class _Parser(HTMLParser):
         if tag in VOID_TAGS:
             return
         element, attributes = self._open[-1][1], dict(attrs)
-        named = tag in FURNITURE_TAGS or _names_furniture(attributes)
-        hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
-        silent = tag in SILENT_TAGS or bool(hidden and tag not in ("html", "body"))
+        named, silent = tag in FURNITURE_TAGS, tag in SILENT_TAGS
+        if attributes:
+            hidden = "hidden" in attributes or _INVISIBLE.search(attributes.get("style") or "")
+            named = named or _names_furniture(attributes)
+            silent = silent or bool(hidden and tag not in ("html", "body"))
         # Code listings name their own parts, such as comments, and those are text.
         named = named and not (self._open_tags["pre"] or self._open_tags["code"])
         if tag in BLOCK_TAGS or named or silent:
@@ -170,6 +187,20 @@ class _Parser(HTMLParser):
             self._parts.append(data)
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
 
+    def _read_plain_tags(self, position: int) -> int:
+        """Where the run of plain tags from ``position`` ends; 0 if there is none."""
+        end = 0
+        while (match := _PLAIN_TAG.match(self.rawdata, end or position)) and match[2] in _ORDINARY_TAGS:
+            closes, tag, text = match.groups()
+            if closes:
+                self.handle_endtag(tag)
+            else:
+                self.handle_starttag(tag, [])
+            if text:
+                self.handle_data(text)
+            end = match.end()
+        return end
+
     def _pop(self) -> str:
         tag, element = self._open[-1]
         if tag in BLOCK_TAGS and not element.is_silent:
