@@ -103,3 +103,43 @@ def test_counting_finds_the_menu_of_every_section_of_a_large_site(spark):
     pages = local_frame(spark, rows, "page_id long, url string, html string")
     extracted = main_text.extract(pages, trust_markup=False).select("page_id", "text")
     assert dict(extracted.collect()) == {n: prose(n) for n in range(400)}
+
+
+def extracted_by_counting(spark, sites: dict[str, list[str]]) -> dict[str, list[str]]:
+    rows = [(n, f"https://{host}/{n}", page) for host, pages in sites.items() for n, page in enumerate(pages)]
+    result = main_text.extract(local_frame(spark, rows, PAGES), trust_markup=False)
+    texts = dict(result.select("url", "text").collect())
+    return {host: [texts[f"https://{host}/{n}"] for n in range(len(pages))] for host, pages in sites.items()}
+
+
+def test_boxes_whose_text_differs_on_every_page_go_by_their_frame(spark):
+    stories = [prose(n, 3 if n < 4 else 200) for n in range(30)]
+
+    def page(n: int) -> str:
+        replies = "".join(f"<div><p>{prose(1000 * n + k + 500, 8)}</p></div>" for k in range(1 + n % 3))
+        story = f"<div><h1>Day {n}</h1><p>{stories[n]}</p><ul><li>Fact {n}</ul></div>"
+        return f"<div>{prose(100 + n, 20)}</div><div>{story}<div>{replies}</div></div><div>{prose(200 + n, 20)}</div>"
+
+    found = extracted_by_counting(spark, {"news.test": [page(n) for n in range(30)]})
+    assert found == {"news.test": [f"Day {n} {story} Fact {n}" for n, story in enumerate(stories)]}
+
+
+def test_frames_never_take_a_part_of_the_story(spark):
+    layouts = {
+        "lead.test": "<div><div><h1>{}</h1></div><div>{}</div><div>{}</div></div>",
+        "untitled.test": "<div>{}</div><div>{}</div><div>{}</div>",
+        "cells.test": "<table><tr><td><h1>{}</h1><td><div>{}</div><tr><td><div>{}</div></table>",
+    }
+    parts = [(f"Day {n}", prose(n, 20), prose(100 + n, 200)) for n in range(20)]
+    sites = {host: [layout.format(*texts) for texts in parts] for host, layout in layouts.items()}
+    # On the first page the advert is missing, so the story moves into its place.
+    story = "<div><h1>{}</h1><div>{}</div><div>{}</div></div>"
+    sites["moved.test"] = [f"<div>Offer {n}</div>" * (n > 0) + story.format(*texts) for n, texts in enumerate(parts)]
+    assert extracted_by_counting(spark, sites) == dict.fromkeys(sites, [" ".join(texts) for texts in parts])
+
+
+def test_counting_alone_finds_nearly_all_articles_of_the_sample(spark, larger_dir):
+    pages = jobs.read_table(spark, larger_dir, "pages")
+    rows = main_text.extract(pages, trust_markup=False).select("html", "text").collect()
+    assert all(shown(page) in text for page, text in rows)
+    assert sum(shown(page) == text for page, text in rows) >= 0.95 * len(rows)

@@ -1,8 +1,9 @@
 """The main text of web pages, by removing each site's template.
 
 Every element subtree is hashed, Spark counts the pages of each host that share a hash, and subtrees that
-recur on many of them are deleted. Counting cannot see furniture that differs on every page, such as reader
-comments, nor the template of a host with a page or two. For these the page's own markup is used as well.
+recur on many of them are deleted. Adverts, teasers and reader comments differ from page to page, so a box
+is also hashed without its text, as a frame, and goes if that frame stands beside the story on most pages.
+Counting cannot see the template of a host with a few pages. For these the page's own markup is used as well.
 
 Only hashes are shuffled for the count. Pages are parsed a second time for their text, which costs less
 than storing them parsed.
@@ -19,7 +20,8 @@ from tillcast.llm.url_filter import host_of
 from tillcast.operators.partitioning import lookup
 from tillcast.sources.warehouse import materialize
 
-_OUTLINE = "blocks array<string>, subtrees array<struct<digest: long, is_prose: boolean, first: int, end: int>>"
+_SUBTREE = "struct<digest: long, is_prose: boolean, first: int, end: int, frame: long, is_aside: boolean>"
+_OUTLINE = f"blocks array<string>, subtrees array<{_SUBTREE}>"
 
 
 def site_templates(
@@ -36,14 +38,18 @@ def site_templates(
     A subtree is common on at least ``min_pages`` pages and ``box_share`` of the host's pages. That makes
     a box part of the template; the share is low because each section of a large site has its own menus.
     Articles quote each other, so what may be article text must be ubiquitous: on ``prose_share`` of the
-    pages plus ``min_pages``. Pages with the same text count as one, so a republished article is no
-    template. Pages without a host are not counted. A list has at most 1 / ``box_share`` times as many
-    digests as the host's average page, however large the host.
+    pages plus ``min_pages``. So must a frame, which counts only where it stands beside the story.
+
+    Pages with the same text count as one, so a republished article is no template. Pages without a host
+    are not counted. A list has at most 1 / ``box_share`` times as many digests as the host's average page,
+    however large the host.
     """
+    frames = F.filter("subtrees", lambda subtree: subtree["is_aside"])["frame"]
+    digests = F.array_union("subtrees.digest", frames)
     hosted = pages.select(host_of(url).alias("host"), F.col(html).alias("html")).where("host <> ''")
     distinct_pages = materialize(
         with_fields(hosted, _outline("html", trust_markup))
-        .select("host", F.xxhash64("blocks").alias("content"), F.array_distinct("subtrees.digest").alias("digests"))
+        .select("host", F.xxhash64("blocks").alias("content"), digests.alias("digests"))
         .groupBy("host", "content")
         .agg(F.min("digests").alias("digests")),
         "page_subtrees",
@@ -90,7 +96,7 @@ def extract(
 
     def is_template(subtree: Column) -> Column:
         listed = F.when(subtree["is_prose"], F.col("ubiquitous")).otherwise(F.col("common"))
-        return F.array_contains(listed, subtree["digest"])
+        return F.array_contains("ubiquitous", subtree["frame"]) | F.array_contains(listed, subtree["digest"])
 
     def stays(_: Column, position: Column) -> Column:
         return ~F.exists("deleted", lambda subtree: (subtree["first"] <= position) & (position < subtree["end"]))

@@ -25,6 +25,7 @@ CONTAINER_TAGS = frozenset(
     "summary table tbody tfoot thead tr ul".split()
 )
 BLOCK_TAGS = PROSE_TAGS | FURNITURE_TAGS | CONTAINER_TAGS
+_TAG_BITS = {tag: 1 << number for number, tag in enumerate(sorted(BLOCK_TAGS))}
 
 # Words in a class, id or role that name page furniture.
 FURNITURE_NAMES = frozenset(
@@ -57,12 +58,19 @@ _PLAIN_TAG = re.compile(r'<(/?)([a-z][a-z0-9]*)(?: (?:href|lang)="[^"<>]*")?>(?:
 
 
 class Subtree(NamedTuple):
-    """An element that holds the blocks ``first`` to ``end`` - 1. ``is_prose`` if it may be article text."""
+    """An element that holds the blocks ``first`` to ``end`` - 1. ``is_prose`` if it may be article text.
+
+    Any other is a box. It also has a ``frame``, a digest of its place in the page and of the kinds of
+    tags in it, which stays the same while its text changes. ``is_aside`` if it stands beside the story:
+    the innermost element that holds a title and most of the page's text.
+    """
 
     digest: int
     is_prose: bool
     first: int
     end: int
+    frame: int | None
+    is_aside: bool
 
 
 def outline(html: str, trust_markup: bool = True) -> tuple[list[str | None], list[Subtree]]:
@@ -83,16 +91,10 @@ def outline(html: str, trust_markup: bool = True) -> tuple[list[str | None], lis
         in_place = block.element.in_article if has_article else 2 * block.link_chars <= len(block.text)
         return not trust_markup or (in_place and not block.element.in_furniture)
 
-    subtrees = []
-    for element in page.elements:
-        if element.tag in BLOCK_TAGS and element.chars:
-            is_most = 2 * element.chars > page.elements[0].chars
-            is_prose = element.tag in PROSE_TAGS or element.in_article or bool(element.holds) or is_most
-            subtrees.append(Subtree(element.hasher.intdigest() >> 1, is_prose, element.first, element.end))
-    return [block.text if is_wanted(block) else None for block in page.blocks], subtrees
+    return [block.text if is_wanted(block) else None for block in page.blocks], _subtrees(page.elements)
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
     tag: str
     parent: _Element | None
@@ -102,6 +104,8 @@ class _Element:
     is_silent: bool = False
     end: int = 0
     chars: int = 0
+    # One bit for each block-level tag that the element is or contains.
+    tag_bits: int = 0
     in_furniture: bool = False
     in_article: bool = False
     # Which of h1, article and main the element is or contains.
@@ -208,6 +212,8 @@ class _Parser(HTMLParser):
             element.end = len(self.blocks)
             element.hasher.update(f"</{tag}>".encode())
             element.parent.hasher.update(element.hasher.digest())
+            element.tag_bits |= _TAG_BITS[tag]
+            element.parent.tag_bits |= element.tag_bits
             element.parent.chars += element.chars
             element.parent.holds |= element.holds
         self._open.pop()
@@ -225,6 +231,28 @@ class _Parser(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
+def _subtrees(elements: list[_Element]) -> list[Subtree]:
+    """The block-level elements with text. A place is a path of tags, each numbered among its like siblings."""
+    root, shown = elements[0], [element for element in elements if element.chars and element.tag in BLOCK_TAGS]
+    most = [element for element in shown if 2 * element.chars > root.chars]
+    around_story = {element.parent for element in most if "h1" in element.holds and element.tag != "h1"}
+    places, siblings, subtrees = {root: 0}, Counter(), []
+    for element in shown:
+        frame = None
+        if element.tag not in PROSE_TAGS or element.tag_bits != _TAG_BITS[element.tag]:
+            siblings[element.parent, element.tag] += 1
+            step = f"{element.tag} {siblings[element.parent, element.tag]}"
+            places[element] = xxhash.xxh3_64_intdigest(step.encode(), places[element.parent])
+        is_most = 2 * element.chars > root.chars
+        is_prose = element.tag in PROSE_TAGS or element.in_article or bool(element.holds) or is_most
+        if not is_prose:
+            frame = xxhash.xxh3_64_intdigest(b"%d" % element.tag_bits, places[element]) >> 1
+        is_aside = not is_prose and element.parent in around_story
+        digest = element.hasher.intdigest() >> 1
+        subtrees.append(Subtree(digest, is_prose, element.first, element.end, frame, is_aside))
+    return subtrees
+
+
 def _names_furniture(attributes: dict[str, str | None]) -> bool:
     names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
     words = _NAME_PART.findall(_RANDOM_NAME.sub("", _DESCRIPTIVE_NAME.sub("", names))) if names else ()
