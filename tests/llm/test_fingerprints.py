@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import assert_replaced_only, prose, with_clashes
-from tests.support import by_key
-from tillcast.llm import fingerprints
+from tests.support import by_key, physical_plan
+from tillcast.llm import columns, fingerprints
 from tillcast.session import local_frame
 
 PAIRS = "name string, text string, other string"
@@ -59,6 +60,17 @@ def test_containment(spark):
     assert rows["empty"]["printed"] == "" and len(rows["repetitive"]["chunks"]) < 9
 
 
+def test_all_texts_of_a_row_share_one_python_worker(spark):
+    pairs = local_frame(spark, [("one", "two", "three")], PAIRS)
+    assert physical_plan(fingerprints.compare(pairs, {"a": "name", "b": "other"})).count("ArrowEvalPython") == 1
+
+
+def test_rows_of_several_texts_are_sliced_by_their_bytes(monkeypatch):
+    monkeypatch.setattr(columns, "SLICE_BYTES", 10)
+    rows = pa.array([[b"skipped"], [b"abc", b"d"], [b"", b"efgh"], [b"i" * 30, b"j"], [b"", b""], [b"klm", b"n"]])
+    assert [len(part) for part in columns.slices(rows[1:])] == [2, 2, 1]
+
+
 def test_empty_tables_repeated_rows_and_clashing_columns(spark):
     assert fingerprints.compare(local_frame(spark, [], PAIRS), {"b": "other"}).collect() == []
     pairs = with_clashes(local_frame(spark, [(None, "one", "two")], PAIRS), "chunks", "near_b", "near")

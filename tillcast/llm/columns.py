@@ -85,9 +85,16 @@ def map_values(function: Callable, result_type: str, column: Column) -> Column:
 
 def slices(values: pa.Array) -> Iterator[pa.Array]:
     """Consecutive parts of about ``SLICE_BYTES``. A larger value is never cut."""
-    is_list = pa.types.is_list(values.type)
-    sizes = 4 * pc.list_value_length(values).to_numpy() if is_list else pc.binary_length(values).to_numpy()
-    parts = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    parts = np.cumsum(_sizes(values), dtype=np.int64) // SLICE_BYTES
     starts = np.flatnonzero(np.diff(parts, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield values[start:end]
+
+
+def _sizes(values: pa.Array) -> np.ndarray:
+    """The bytes of each text, list of numbers or list of texts."""
+    if not pa.types.is_list(values.type):
+        return pc.binary_length(values).to_numpy()
+    if pa.types.is_primitive(values.type.value_type):
+        return values.type.value_type.byte_width * pc.list_value_length(values).to_numpy()
+    return np.bincount(pc.list_parent_indices(values).to_numpy(), _sizes(values.flatten()), len(values))

@@ -8,14 +8,14 @@ number: 47 bits of its digest and 16 bits for its length in bytes.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.llm.columns import map_values, whole_text
+from tillcast.llm.columns import map_values, whole_text, with_fields
 
 _LENGTH_MASK = 0xFFFF
 _DIGEST_MASK = 2**63 - 1 - _LENGTH_MASK
@@ -28,16 +28,7 @@ def fingerprint(text: str, chunk_bytes: int = 32) -> Column:
     Chunks have about ``chunk_bytes``, at most four times as many and, but for the last, at least a
     quarter. Equal texts have equal fingerprints.
     """
-    if not 8 <= chunk_bytes <= 8192:
-        raise ValueError("The normal chunk size must lie between 8 and 8192 bytes")
-
-    def chunk_digests(data: bytes) -> np.ndarray:
-        cuts = chunk_boundaries(data, chunk_bytes)
-        digests = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(cuts, cuts[1:])]
-        chunks = np.sort(np.array(digests, np.uint64).view(np.int64) & _DIGEST_MASK | np.diff(cuts))
-        return np.delete(chunks, np.flatnonzero(chunks[1:] == chunks[:-1]))
-
-    return map_values(chunk_digests, "array<long>", whole_text(text).cast("binary"))
+    return _fingerprints([text], chunk_bytes)[0]
 
 
 def containment(chunks: Column, other: Column) -> Column:
@@ -66,7 +57,8 @@ def compare(docs: DataFrame, others: Mapping[str, str], text: str = "text", chun
     repeated rows stay repeated and an empty table stays empty.
     """
     texts = {"chunks": text} | {f"{name}_chunks": column for name, column in others.items()}
-    chunked = docs.withColumns({name: fingerprint(column, chunk_bytes) for name, column in texts.items()})
+    found = _fingerprints(texts.values(), chunk_bytes)
+    chunked = with_fields(docs, F.struct(*(found[place].alias(name) for place, name in enumerate(texts))))
     shares = {f"near_{name}": containment(F.col("chunks"), F.col(f"{name}_chunks")) for name in others}
     return chunked.withColumns(shares)
 
@@ -87,3 +79,20 @@ def chunk_boundaries(data: bytes, normal: int) -> list[int]:
         )
         cuts.append(start)
     return cuts
+
+
+def _fingerprints(texts: Iterable[str], chunk_bytes: int) -> Column:
+    """An array with the fingerprint of each text column. They share one Python worker per task."""
+    if not 8 <= chunk_bytes <= 8192:
+        raise ValueError("The normal chunk size must lie between 8 and 8192 bytes")
+
+    def chunk_digests(data: bytes) -> np.ndarray:
+        cuts = chunk_boundaries(data, chunk_bytes)
+        digests = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(cuts, cuts[1:])]
+        chunks = np.sort(np.array(digests, np.uint64).view(np.int64) & _DIGEST_MASK | np.diff(cuts))
+        return np.delete(chunks, np.flatnonzero(chunks[1:] == chunks[:-1]))
+
+    def chunk_texts(row: list[bytes]) -> list[np.ndarray]:
+        return [chunk_digests(data) for data in row]
+
+    return map_values(chunk_texts, "array<array<long>>", F.array(*(whole_text(text).cast("binary") for text in texts)))
