@@ -6,12 +6,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import LOADED, assert_matches_sql, assert_same_rows, physical_plan, rows_of, write_inputs
+from tests.support import LOADED, assert_matches_sql, assert_same_rows, packed, physical_plan, rows_of, write_inputs
 from tillcast.definitions import sql_definition
+from tillcast.functions.reuse import fields_once
+from tillcast.kernels.batches import apply_kernel
 from tillcast.operators import deliveries
 from tillcast.operators.partitioning import fitting_tasks, lookup
 from tillcast.operators.profiling import numeric_summary
 from tillcast.operators.ranking import rank_rows
+from tillcast.operators.search import best_candidate
 from tillcast.plans import (
     arima,
     catalogue,
@@ -79,6 +82,19 @@ def test_fitting_tasks_grow_with_the_input_beyond_the_shuffle_partitions(spark,
     assert Stages(spark, sample_dir, item_id=25).series().rdd.getNumPartitions() == 1
 
 
+def test_like_candidates_share_a_batch_and_ties_still_go_to_the_earlier_one(spark, settings):
+    def count_kinds(values, lengths, candidates):
+        return {"kinds": np.full(len(values), float(len(set(candidates))))}
+
+    def fit(trials):
+        return trials.select("*", fields_once(apply_kernel(count_kinds, "kinds double", "ys", "candidate")))
+
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    series = packed(spark, dict.fromkeys(range(4), [1, 2])).coalesce(1)
+    best = best_candidate(series, ["item_id"], F.lit([3, 1, 2]), fit, F.col("kinds"))
+    assert_same_rows(best.select("item_id", "n", "candidate", "kinds"), [(item, 2, 3, 1) for item in range(4)])
+
+
 def test_ranks_and_quartiles_across_many_ranges(spark, like_large_data):
     values = np.random.default_rng(4).integers(0, 500, 3001) * (np.arange(3001) % 3 > 0)
     frame = spark.createDataFrame(list(enumerate(values.tolist())), "id long, value long")
