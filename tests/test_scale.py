@@ -82,6 +82,12 @@ def test_fitting_tasks_grow_with_the_input_beyond_the_shuffle_partitions(spark,
     assert Stages(spark, sample_dir, item_id=25).series().rdd.getNumPartitions() == 1
 
 
+def test_no_core_waits_for_a_few_leftover_fitting_tasks(spark, sample_dir):
+    monthly, cores = Stages(spark, sample_dir).monthly(), spark.sparkContext.defaultParallelism
+    counts = {fitting_tasks(monthly, bytes_per_series) for bytes_per_series in range(5, 25)}
+    assert len(counts) > 2 and {count % cores for count in counts} == {0}
+
+
 def test_like_candidates_share_a_batch_and_ties_still_go_to_the_earlier_one(spark, settings):
     def count_kinds(values, lengths, candidates):
         return {"kinds": np.full(len(values), float(len(set(candidates))))}
