@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import subprocess
 import sys
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from pyspark import cloudpickle
 from tests.support import by_key
 from tillcast.kernels import arma, smoothing
 from tillcast.kernels.batches import apply_kernel
-from tillcast.kernels.least_squares import minimise
+from tillcast.kernels.least_squares import aligned, minimise
 
 
 def test_each_row_finds_its_own_bounded_minimum_even_beside_a_broken_one():
@@ -32,6 +33,38 @@ def test_each_row_finds_its_own_bounded_minimum_even_beside_a_broken_one():
     assert at_rest.all()
 
 
+def test_estimating_a_mean_takes_memory_for_one_more_series_and_no_more_scratch():
+    models, months = 2000, 57
+    values, m = np.random.default_rng(1).normal(size=(models, months)), np.full(models, months)
+    factors = arma._from_coefficients([np.full((order, models), 0.1) for order in (1, 3, 0, 1)])
+
+    def peak_bytes(has_mean):
+        tracemalloc.start()
+        try:
+            arma._whiten(values, m, factors, np.full(models, has_mean))
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak_bytes(True) - peak_bytes(False) < 1.05 * values.nbytes
+
+
+@pytest.mark.parametrize("months", [1, 5, 12, 13, 57])
+def test_a_lag_polynomial_reaches_across_years(months):
+    values, filtered = np.random.default_rng(2).normal(size=(months, 2)), np.empty((months, 2))
+    polynomials = np.zeros((15, 2))
+    polynomials[[0, 1, 12, 14]] = [[1, 1], [-0.5, 0], [0.3, -0.8], [0, 0.2]]
+    arma._filter(values, polynomials, out=filtered)
+    for found, series, polynomial in zip(filtered.T, values.T, polynomials.T):
+        assert found == pytest.approx(np.convolve(series, polynomial)[:months])
+
+
+def test_working_arrays_start_on_a_cache_line():
+    for shape in [(1,), (3, 8), (2, 57, 4104)]:
+        array = aligned(*shape)
+        assert (array.shape, array.ctypes.data % 64) == (shape, 0)
+
+
 def test_rows_keep_their_place_across_lengths_and_nulls(spark):
     def describe(values, lengths):
         return {"total": values.sum(axis=1), "large": np.where(values > 1, values, np.nan)}
