@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
+from tests.brute_force import Arma
 from tests.support import by_key
 from tillcast.kernels import arma, smoothing
 from tillcast.kernels.batches import apply_kernel
@@ -33,6 +34,50 @@ def test_each_row_finds_its_own_bounded_minimum_even_beside_a_broken_one():
     assert at_rest.all()
 
 
+def test_the_last_rows_take_one_call_per_step_and_end_where_they_would_in_a_crowd():
+    def descend(count):
+        sizes = []
+
+        def valley(points, rows):
+            x, y = points.T
+            sizes.append(len(rows))
+            return np.column_stack([10 * (y - x**2), 1 - x, 3 + x * y])
+
+        start = np.tile([-1.2, 1.0], (count, 1))
+        return minimise(valley, start, start - 5, start + 5)[0], sizes
+
+    (alone, sizes), (crowded, _) = descend(1), descend(3000)
+    assert set(sizes) == {3}
+    assert (crowded == alone).all()
+
+
+def whitening_work(monkeypatch, operation: str, months: int, **coefficients) -> int:
+    """How many values a NumPy ``operation`` works out for one model's residuals, which must be right."""
+    values, sizes, original = np.random.default_rng(3).normal(size=(1, months)), [], getattr(np, operation)
+    factors = arma._from_coefficients([np.reshape(coefficients.get(name, []), (-1, 1)) for name in arma.FACTORS])
+
+    def counted(*operands, out):
+        sizes.append(out.size)
+        return original(*operands, out=out)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, operation, counted)
+        errors, _, _ = arma._whiten(values, np.array([months]), factors)
+    assert errors[:, 0] == pytest.approx(Arma(**coefficients).whiten(values[0], None)[0])
+    return sum(sizes)
+
+
+@pytest.mark.parametrize(("ar", "ma"), [([], [0.5]), ([0.6], []), ([0.3, -0.2], [0.5]), ([0.3], [0.5, 0.2])])
+def test_yearly_terms_cost_no_more_than_monthly_ones(monkeypatch, ar, ma):
+    yearly = whitening_work(monkeypatch, "multiply", 57, sar=ar, sma=ma)
+    assert yearly <= 1.2 * whitening_work(monkeypatch, "multiply", 57, ar=ar, ma=ma)
+
+
+def test_the_recursion_of_an_autoregression_ends_once_it_has_settled(monkeypatch):
+    short, long = (whitening_work(monkeypatch, "subtract", months, ar=[0.4], sar=[0.3]) for months in (30, 300))
+    assert long == short
+
+
 def test_estimating_a_mean_takes_memory_for_one_more_series_and_no_more_scratch():
     models, months = 2000, 57
     values, m = np.random.default_rng(1).normal(size=(models, months)), np.full(models, months)
