@@ -14,7 +14,7 @@ from tests.brute_force import Arma
 from tests.support import by_key
 from tillcast.kernels import arma, smoothing
 from tillcast.kernels.batches import apply_kernel
-from tillcast.kernels.least_squares import aligned, minimise
+from tillcast.kernels.least_squares import aligned, linear_step, minimise
 
 
 def test_each_row_finds_its_own_bounded_minimum_even_beside_a_broken_one():
@@ -51,6 +51,21 @@ def test_the_last_rows_take_one_call_per_step_and_end_where_they_would_in_a_crow
     assert (crowded == alone).all()
 
 
+@pytest.mark.parametrize(("spec", "states"), [(smoothing.HOLT, 2), (smoothing.HOLT_WINTERS, 13)])
+def test_the_equations_for_starting_states_leave_the_weights_out(monkeypatch, spec, states):
+    line, unknowns = 20 + 0.5 * np.arange(1, 49), set()
+
+    def counted(residuals, points, rows, free):
+        unknowns.add(points.shape[1])
+        return linear_step(residuals, points, rows, free)
+
+    monkeypatch.setattr(smoothing, "linear_step", counted)
+    with np.errstate(all="ignore"):
+        fit = smoothing.fit_by_likelihood(line[None], np.array([len(line)]), np.array([spec]))
+    assert (fit["level0"][0], fit["trend0"][0]) == pytest.approx((20, 0.5))
+    assert unknowns == {states}
+
+
 def whitening_work(monkeypatch, operation: str, months: int, **coefficients) -> int:
     """How many values a NumPy ``operation`` works out for one model's residuals, which must be right."""
     values, sizes, original = np.random.default_rng(3).normal(size=(1, months)), [], getattr(np, operation)
