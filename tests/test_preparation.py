@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support import LOADED, assert_matches_sql, assert_same_rows, rows_of, write_inputs, write_series
 from tillcast.definitions import sql_definition
+from tillcast.operators.quality import repeats_by_month
 from tillcast.plans import exploration, preparation, quality
+from tillcast.plans.stages import Stages
 from tillcast.sources.warehouse import Warehouse
 
 # Made up for the test: a repeated row, a half unit, and one row of each kind that is dropped.
@@ -59,6 +61,24 @@ def test_another_job_cannot_overwrite_the_prepared_tables(spark, tmp_path):
     assert demand.count() == 3
 
 
+@pytest.mark.parametrize("other_items", [0, 2000], ids=["best sellers", "ordinary items"])
+def test_copies_are_equal_in_all_typed_columns(spark, tmp_path, other_items):
+    # Made up for the test: three copies without a price, and rows that differ from them in one column.
+    copies = [("2021-03-01", 3, None, "3"), (" 2021-03-01", 3, "free", "3.0"), ("2021-03-01", 3, "", "2.5")]
+    near_copies = [("2021-03-02", 3, None, "3"), ("2021-03-01", 3, "0", "3"), ("2021-03-01", 3, None, "4")]
+    others = [("2021-03-01", 100 + item, None, "3") for item in range(other_items)]
+    sales = [(*sale, LOADED) for sale in (*SALES, *SALES[4:], *copies, *near_copies, *others)]
+    data_dir = write_inputs(tmp_path, raw_sales=[*sales, (*copies[0], LOADED + timedelta(microseconds=1))])
+    expected = [
+        (1, date(2020, 11, 1), 3, 7, 1, 2),
+        (2, date(2021, 1, 1), 2, 0, 1, 0),
+        (3, date(2021, 3, 1), 7, 22, 2, 6),
+        (99, date(2021, 1, 1), 2, 10, 1, 5),
+    ]
+    assert_same_rows(quality.repeated_sales(spark, data_dir), expected)
+    assert_same_rows(repeats_by_month(Stages(spark, data_dir).clean()), expected)
+
+
 def test_a_series_starts_in_its_own_first_month_and_gaps_do_not_shift_it(spark, tmp_path):
     months = exploration.regular_series(spark, inputs_with(tmp_path, SALES)).where("item_id = 1 AND t <= 3")
     assert_same_rows(

@@ -11,7 +11,7 @@ from tillcast.definitions import sql_definition
 from tillcast.functions.reuse import fields_once
 from tillcast.kernels.batches import apply_kernel
 from tillcast.operators import deliveries
-from tillcast.operators.partitioning import fitting_tasks, lookup
+from tillcast.operators.partitioning import fitting_tasks, has_hot_key, lookup
 from tillcast.operators.profiling import numeric_summary
 from tillcast.operators.ranking import rank_rows
 from tillcast.operators.search import best_candidate
@@ -50,6 +50,17 @@ def final_plan(frame) -> str:
     return physical_plan(frame)
 
 
+def shuffled_rows(frame, partitioning: str) -> list[int]:
+    """After an action on ``frame``, the rows that each of its shuffles of that kind has moved."""
+    stages = frame._jdf.queryExecution().executedPlan().context().stageCache().values().toList()
+    shuffles = [stages.apply(index).plan() for index in range(stages.size())]
+    return [
+        shuffle.metrics().apply("shuffleRecordsWritten").value()
+        for shuffle in shuffles
+        if shuffle.outputPartitioning().toString().startswith(partitioning)
+    ]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_spreads_identical_rows_of_hot_and_null_keys(spark, like_large_data, how):
     row = F.col("id")
@@ -63,6 +74,36 @@ def test_lookup_spreads_identical_rows_of_hot_and_null_keys(spark, like_large_da
     assert max(sizes) < 1.6 * np.mean(sizes)
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_hot_key_is_told_from_the_many_ordinary_ones(spark, hot_key):
+    key = F.when(F.col("id") % 5 == 0, F.lit(hot_key)).otherwise(F.col("id") + 100)
+    rows = spark.range(10_000).select(key.alias("key"))
+    ordinary = rows.where(~has_hot_key(rows, "key"))
+    assert ordinary.where(F.col("key").eqNullSafe(hot_key)).isEmpty()
+    assert ordinary.count() > 7800
+
+
+def test_repeats_of_ordinary_items_take_one_shuffle_and_one_sort(spark, like_large_data, tmp_path):
+    sales = [(f"2021-03-0{day}", item, "2.50", "1", LOADED) for item in range(1000) for day in (1, 2, 2)]
+    data_dir = write_inputs(tmp_path, raw_sales=sales)
+    repeats = quality.repeated_sales(spark, data_dir)
+    plan = final_plan(repeats)
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+    assert_matches_sql(repeats, data_dir, sql_definition("repeated_sales"))
+
+
+@pytest.mark.parametrize("prices", [1, 2000])
+def test_no_task_gathers_the_month_of_a_best_seller(spark, like_large_data, tmp_path, prices):
+    sales = [("2021-03-01", item, "2.50", "1", LOADED) for item in range(100, 1100) for _ in range(2)]
+    sales += [("2021-03-01", 7, str(row % prices), "1", LOADED) for row in range(4000)]
+    data_dir = write_inputs(tmp_path, raw_sales=sales)
+    repeats = quality.repeated_sales(spark, data_dir)
+    repeats.collect()
+    assert max(shuffled_rows(repeats, "hashpartitioning(item_id")) <= 2000
+    assert sum(shuffled_rows(repeats, "hashpartitioning(sale_date")) < prices + 50
+    assert_matches_sql(repeats, data_dir, sql_definition("repeated_sales"))
+
+
 def test_one_huge_delivery_is_parsed_by_many_tasks(spark, like_large_data, tmp_path):
     # A made-up file with both line endings, empty lines and a lone carriage return at its end.
     endings = ["\n", "\r\n", "\n\n"]

Shuffle ordinary items only once in repeated_sales

Symptom: repeated_sales shuffled 311 MB for 74 MB of sales (15.1 million rows).
Evidence: The first shuffle (187 MB) went by all five columns and scattered each item month over all tasks, so the monthly sums shuffled 8.4 of 13.0 million rows again (125 MB).
Fix: Shuffle ordinary items once, by item and month, and find their copies by sorting. Best sellers, found by a count over item_id, keep the two-step aggregate so that none of them overloads a task.
Effect: at 1 GB of input CPU 808 -> 583 s, shuffle 3.50 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 1.79 GB, longest task 25 -> 13 s, peak JVM execution memory of a task 872 -> 470 MB; at 6 GB of input CPU 3944 -> 2787 s, shuffle 21.69 -> 9.44 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 10.71 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 906 -> 369 MB; with hot keys, at 1 GB of input CPU 669 -> 704 s, shuffle 3.23 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.70 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 839 -> 436 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,9 @@ from tillcast.session import local_frame
 # Hot keys are cut into pieces this many times smaller than a shuffle partition's fair share.
 PIECES_PER_PARTITION = 16
 
+# The rows of a key may be gathered in one task while they fill at most this part of its fair share.
+MAX_GATHERED_SHARE = 0.25
+
 # About two minutes of the costliest model search, and a few hundred megabytes of trials to sort.
 SERIES_PER_TASK = 4000
 
@@ -51,6 +54,19 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     return salted.join(replicated, [key, "_salt"], how).drop("_salt")
 
 
+def has_hot_key(rows: DataFrame, key: str) -> Column:
+    """Whether a row's ``key`` is too frequent in ``rows`` to be gathered in one task. Never null.
+
+    Rows are counted per hash bucket of the key, which shuffles far less than a count per key. Keys
+    that share a bucket with a hot one count as hot too.
+    """
+    partitions = _shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.hash(key), PIECES_PER_PARTITION * partitions)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = MAX_GATHERED_SHARE * sum(sizes.values()) / partitions
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
 def fitting_tasks(frame: DataFrame, bytes_per_series: int = SALES_BYTES_PER_SERIES) -> int:
     """How many tasks should share the model fits of the series that come from ``frame``.
 

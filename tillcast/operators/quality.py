@@ -7,12 +7,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions.months import month_number, month_of
 from tillcast.operators.cleaning import PARSERS, has_invalid_count, is_clean, is_unreadable
-from tillcast.operators.partitioning import lookup
+from tillcast.operators.partitioning import has_hot_key, lookup
 
 
 def row_checks() -> list[Column]:
@@ -142,8 +142,37 @@ def outcomes_by_load_month(typed: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def repeats_by_month(clean: DataFrame) -> DataFrame:
-    """The item months that hold copies of a row, and the rows and units beyond the first copy."""
+def repeats_by_month(clean: DataFrame, raw: DataFrame | None = None) -> DataFrame:
+    """The item months that hold copies of a row, and the rows and units beyond the first copy.
+
+    Copies share their item and month, so one shuffle by those serves all items but the best sellers,
+    whose months would overload a task. Passing the ``raw`` sales lets these be found without parsing text.
+    """
+    is_hot = has_hot_key(clean if raw is None else raw, "item_id")
+    return _gathered_repeats(clean.where(~is_hot)).unionByName(_spread_repeats(clean.where(is_hot)))
+
+
+def _gathered_repeats(clean: DataFrame) -> DataFrame:
+    """Repeats in one shuffle. All steps share one sort, which takes less memory than grouping the rows."""
+    in_order = Window.partitionBy("item_id", "month_start").orderBy(*clean.drop("item_id").columns)
+    whole_month = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows, units = F.count("*").over(whole_month), F.sum("item_count").over(whole_month)
+    position = F.row_number().over(in_order)
+    return (
+        # The month becomes a column only after the shuffle, which keeps the shuffled rows narrow.
+        clean.repartition("item_id", month_of("sale_date"))
+        .withColumn("month_start", month_of("sale_date"))
+        # Copies tie, so they all have the rank of the first.
+        .withColumns({"n_rows": rows, "units": units, "is_surplus": position > F.rank().over(in_order)})
+        .where("is_surplus")
+        .withColumns({"surplus_rows": rows, "surplus_units": units, "is_first": position == 1})
+        .where("is_first")
+        .select("item_id", "month_start", "n_rows", "units", "surplus_rows", "surplus_units")
+    )
+
+
+def _spread_repeats(clean: DataFrame) -> DataFrame:
+    """Repeats in two shuffles. Copies are counted before the first, which spreads a month over all tasks."""
     copies, count = F.col("copies"), F.col("item_count")
     return (
         clean.groupBy(*clean.columns)

@@ -39,7 +39,8 @@ def units_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each monthly total comes from repeated rows, which cleaning keeps."""
-    return quality.repeats_by_month(Stages(spark, data_dir).clean())
+    stages = Stages(spark, data_dir)
+    return quality.repeats_by_month(stages.clean(), stages.raw())
 
 
 def misdated_sales(spark: SparkSession, data_dir: str, *, max_delay_days: int = 365) -> DataFrame:
